@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.joins import bounded_broadcast
+from corvid.session import ship_package
 
 
 def drop_stop_words(words: DataFrame, stop_words: DataFrame, word_col: str = "word",
@@ -134,6 +135,7 @@ def approx_top_words(words: DataFrame, n: int = 10, relative_error: float = 0.00
     import math
 
     capacity = int(math.ceil(1.0 / relative_error)) + 1
+    ship_package(words.sparkSession)
     summaries = words.select(F.col(word_col).alias("word")).mapInArrow(
         _misra_gries_partition(capacity), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("total"))

@@ -46,3 +46,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"corvid-{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``corvid`` importable in the Python workers of this session.
+
+    Python UDFs and Arrow batch functions are pickled by reference to their
+    module, so executors must be able to import the package.  It is zipped once
+    per session and added with ``addPyFile``, which Spark copies to every
+    executor.
+    """
+    import importlib.util
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="corvid-pkg-")
+    archive = os.path.join(out_dir, "corvid.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+    assert importlib.util.find_spec("corvid") is not None
