@@ -14,7 +14,7 @@ def lit_array(values: Sequence[float]) -> Column:
 
 def dot(arr: Column, weights: Sequence[float], bias: float | None = None) -> Column:
     """Sum of arr[i] * weights[i] (+ bias), unrolled so it compiles to plain arithmetic."""
-    terms = [arr[i] * F.lit(float(w)) for i, w in enumerate(weights)]
+    terms = [F.get(arr, i) * F.lit(float(w)) for i, w in enumerate(weights)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
@@ -22,7 +22,7 @@ def dot(arr: Column, weights: Sequence[float], bias: float | None = None) -> Col
 
 
 def sq_distance(arr: Column, point: Sequence[float]) -> Column:
-    terms = [(arr[i] - F.lit(float(p))) * (arr[i] - F.lit(float(p))) for i, p in enumerate(point)]
+    terms = [(F.get(arr, i) - F.lit(float(p))) * (F.get(arr, i) - F.lit(float(p))) for i, p in enumerate(point)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t

@@ -45,7 +45,7 @@ def _gram_exprs(z: Column, d: int, weight: Column | None = None) -> list[Column]
     out = []
     for i in range(d):
         for j in range(i, d):
-            out.append(F.sum(w * z[i] * z[j]))
+            out.append(F.sum(w * F.get(z, i) * F.get(z, j)))
     return out
 
 
@@ -68,7 +68,7 @@ def moments(df: DataFrame, design: Column, label: Column, d: int, group: Column
     staged = df.select(design.alias("_z"), label.cast("double").alias("_y"),
                        *([group.alias("_g")] if group is not None else []))
     z, y = F.col("_z"), F.col("_y")
-    exprs = [F.count(F.lit(1))] + _gram_exprs(z, d) + [F.sum(z[i] * y) for i in range(d)] + [F.sum(y * y)]
+    exprs = [F.count(F.lit(1))] + _gram_exprs(z, d) + [F.sum(F.get(z, i) * y) for i in range(d)] + [F.sum(y * y)]
     exprs = [e.alias(f"c{k}") for k, e in enumerate(exprs)]
     ntri = d * (d + 1) // 2
 
@@ -116,14 +116,14 @@ def linear_cost_gradient(df: DataFrame, design: Column, label: Column, theta, la
     th = [float(t) for t in theta]
     h = F.lit(0.0)
     for i, t in enumerate(th):
-        h = h + design[i] * F.lit(t)
+        h = h + F.get(design, i) * F.lit(t)
     r = h - label.cast("double")
     m = F.count(F.lit(1)).cast("double")
     pen = sum(t * t for t in th[1:])
     cost = F.sum(r * r) / (F.lit(2.0) * m) + F.lit(lam * pen / 2.0) / m
     grads = []
     for i, t in enumerate(th):
-        g = F.sum(r * design[i]) / m
+        g = F.sum(r * F.get(design, i)) / m
         if i > 0:
             g = g + F.lit(lam * t) / m
         grads.append(g)
@@ -136,7 +136,7 @@ def logistic_cost_gradient(df: DataFrame, design: Column, label: Column, theta,
     th = [float(t) for t in theta]
     z = F.lit(0.0)
     for i, t in enumerate(th):
-        z = z + design[i] * F.lit(t)
+        z = z + F.get(design, i) * F.lit(t)
     y = label.cast("double")
     m = F.count(F.lit(1)).cast("double")
     pen = sum(t * t for t in th[1:])
@@ -144,7 +144,7 @@ def logistic_cost_gradient(df: DataFrame, design: Column, label: Column, theta,
     p = sigmoid(z)
     grads = []
     for i, t in enumerate(th):
-        g = F.sum((p - y) * design[i]) / m
+        g = F.sum((p - y) * F.get(design, i)) / m
         if i > 0:
             g = g + F.lit(lam * t) / m
         grads.append(g)

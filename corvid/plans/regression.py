@@ -32,13 +32,13 @@ def _intercept(arr) -> F.Column:
 
 def power_features(spark: SparkSession, root: str, degree: int = DAM_DEGREE) -> DataFrame:
     """The dam water level expanded to its powers 1..degree."""
-    return _rows(spark, root, "dam", 1).select("point_id", powers(F.col("features")[0], degree).alias("features"))
+    return _rows(spark, root, "dam", 1).select("point_id", powers(F.get(F.col("features"), 0), degree).alias("features"))
 
 
 def cross_features(spark: SparkSession, root: str, degree: int = 6) -> DataFrame:
     """All monomials of the two microchip results up to ``degree``, constant first."""
     f = F.col("features")
-    return _rows(spark, root, "microchips", 2).select("point_id", monomials(f[0], f[1], degree).alias("features"))
+    return _rows(spark, root, "microchips", 2).select("point_id", monomials(F.get(f, 0), F.get(f, 1), degree).alias("features"))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +67,8 @@ def sample_rows(spark: SparkSession, root: str, k: int = 100, seed: int = 0) ->
 def _dam_design(spark, root):
     """Scaled powers of the dam level with an intercept, scaled by training statistics."""
     train = _rows(spark, root, "dam", 1, "train", labelled=True)
-    scaler = FT.fit_scaler(train.select(powers(F.col("features")[0], DAM_DEGREE).alias("features")))
-    design = _intercept(scaler.apply(powers(F.col("features")[0], DAM_DEGREE)))
+    scaler = FT.fit_scaler(train.select(powers(F.get(F.col("features"), 0), DAM_DEGREE).alias("features")))
+    design = _intercept(scaler.apply(powers(F.get(F.col("features"), 0), DAM_DEGREE)))
     return scaler, design
 
 
@@ -146,7 +146,7 @@ def linear_predict(spark: SparkSession, root: str, lam: float = 1.0) -> DataFram
     theta, design = _ridge(spark, root, lam)
     pred = F.lit(0.0)
     for i, t in enumerate(theta):
-        pred = pred + design[i] * F.lit(float(t))
+        pred = pred + F.get(design, i) * F.lit(float(t))
     return _rows(spark, root, "dam", 1).select("point_id", "split", pred.alias("prediction"))
 
 
@@ -244,7 +244,7 @@ def logistic_cost_gradient(spark: SparkSession, root: str, theta=(-24.0, 0.2, 0.
 
 def _admit_prob(theta=ADMIT_THETA):
     f = F.col("features")
-    return sigmoid(F.lit(theta[0]) + F.lit(theta[1]) * f[0] + F.lit(theta[2]) * f[1])
+    return sigmoid(F.lit(theta[0]) + F.lit(theta[1]) * F.get(f, 0) + F.lit(theta[2]) * F.get(f, 1))
 
 
 def logistic_predict(spark: SparkSession, root: str, theta=ADMIT_THETA) -> DataFrame:
@@ -275,5 +275,5 @@ def microchip_logistic(spark: SparkSession, root: str, lam: float = 1.0) -> Data
     """Regularized logistic fit on the 28 degree-6 monomials of two test results."""
     rows = _rows(spark, root, "microchips", 2, labelled=True)
     f = F.col("features")
-    theta = LN.logistic_newton(rows, monomials(f[0], f[1], 6), F.col("label"), 28, lam)
+    theta = LN.logistic_newton(rows, monomials(F.get(f, 0), F.get(f, 1), 6), F.col("label"), 28, lam)
     return spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(theta)], "term int, theta double")

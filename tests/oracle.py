@@ -21,7 +21,10 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        if v == 0 or math.isinf(v):
+            return v + 0.0
+        # Compare to ``digits`` significant digits, not decimal places.
+        return round(v, digits - 1 - int(math.floor(math.log10(abs(v))))) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -29,16 +32,16 @@ def _norm(v, digits):
     return v
 
 
-def rows_of_spark(df, digits=6):
+def rows_of_spark(df, digits=9):
     return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
 
 
-def rows_of_sql(root, sql, digits=6):
+def rows_of_sql(root, sql, digits=9):
     con = duck(root)
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, root, sql, digits=6):
+def assert_same(df, root, sql, digits=9):
     got = rows_of_spark(df, digits)
     want = rows_of_sql(root, sql, digits)
     assert len(got) == len(want), (len(got), len(want))
