@@ -73,6 +73,7 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
     table (group, cluster, features...).
     """
     spark = points.sparkSession
+    points = points.persist()
     distinct = points.select(group, *features).distinct()
     h = F.xxhash64(F.lit(int(seed)), F.col(group), *[F.col(c) for c in features])
     w = Window.partitionBy(group).orderBy(h, *features)
@@ -80,13 +81,15 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
         .where(F.col("cluster") <= k)
     checkpoint_root(spark)
     cents = cents.persist().checkpoint()
-    for _ in range(rounds):
+    for r in range(1, rounds + 1):
         assigned = assign_in_group(points, cents, group, features)
         means = assigned.groupBy(group, "cluster").agg(*[F.avg(c).alias(c) for c in features])
         nxt = cents.alias("o").join(means.alias("n"), [group, "cluster"], "left").select(
             group, "cluster", *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in features])
         old = cents
-        cents = nxt.persist().checkpoint()
+        # Centroid tables are small; cache each round, cut lineage every third.
+        cents = nxt.persist().checkpoint() if r % 3 == 0 else nxt.persist()
+        cents.count()
         old.unpersist()
     return cents
 

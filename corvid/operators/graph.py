@@ -52,6 +52,18 @@ def _small_star(adj: DataFrame) -> DataFrame:
     return _undirected(spokes.union(hubs))
 
 
+# Rounds between reliable checkpoints.  A round reads the previous state more
+# than once, so an uncut plan doubles in size every round: keep this at 1.
+CHECKPOINT_EVERY = 1
+
+
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """Cache this round's state; every CHECKPOINT_EVERY rounds also cut its lineage."""
+    if round_no % CHECKPOINT_EVERY == 0:
+        return _cut(df)
+    return df.persist()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each vertex with the smallest vertex id of its (undirected) component.
 
@@ -62,12 +74,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     smallest id.  A vertex without links is its own component.
     """
     adj = _cut(_undirected(edges))
-    for _ in range(max_rounds):
-        after = _cut(_small_star(_large_star(adj)))
+    size = adj.count()
+    for round_no in range(1, max_rounds + 1):
+        after = _keep(_small_star(_large_star(adj)), round_no)
+        new_size = after.count()
         # Both are duplicate-free, so equal sizes plus inclusion means no change.
-        changed = after.count() != adj.count() or \
-            after.join(adj, ["u", "v"], "left_anti").limit(1).count() > 0
-        adj = after
+        changed = new_size != size or after.join(adj, ["u", "v"], "left_anti").limit(1).count() > 0
+        adj.unpersist()
+        adj, size = after, new_size
         if not changed:
             break
     else:
@@ -80,21 +94,32 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Hop distance along directed links from ``source``; null when unreachable.
 
-    Breadth-first: each round joins the frontier to the (deduplicated) links and
-    removes already-reached pages.  Rounds equal the source's eccentricity.
+    Breadth-first: each round joins the pages reached in the previous round to
+    the (deduplicated) links and keeps the targets not reached yet.  The links
+    are hash-partitioned by source page once and checkpointed, so a round
+    shuffles only the frontier; the reached table is checkpointed every round,
+    so every round's plan has the same small size.  Rounds equal the source's
+    eccentricity.
     """
-    links = _cut(edges.select("src", "dst").distinct())
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _cut(edges.select("src", "dst").distinct().repartition(parts, "src"))
     reached = _cut(vertices.where(F.col("page_id") == F.lit(source)).select(
         "page_id", F.lit(0).cast("long").alias("distance")))
-    frontier = reached
+    size = reached.count()
     for depth in range(1, max_rounds + 1):
-        step = frontier.join(links, F.col("page_id") == F.col("src")).select(F.col("dst").alias("page_id")).distinct()
-        new = _cut(step.join(reached, "page_id", "left_anti").select(
-            "page_id", F.lit(depth).cast("long").alias("distance")))
-        if new.limit(1).count() == 0:
+        frontier = reached.where(F.col("distance") == depth - 1).select("page_id")
+        step = frontier.repartition(parts, "page_id").join(links, F.col("page_id") == F.col("src")) \
+            .select(F.col("dst").alias("page_id")).distinct()
+        new = step.join(reached.select("page_id"), "page_id", "left_anti") \
+            .select("page_id", F.lit(depth).cast("long").alias("distance"))
+        grown = _cut(reached.union(new))
+        new_size = grown.count()
+        reached.unpersist()
+        reached = grown
+        if new_size == size:
             break
-        reached = _cut(reached.union(new))
-        frontier = new
+        size = new_size
     else:
         raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
     return vertices.select("page_id").join(reached, "page_id", "left").select("page_id", "distance")

@@ -135,7 +135,7 @@ def _hash_normal(id_col: Column, rank: int, seed: int) -> Column:
     return F.array(*vals)
 
 
-def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, sweeps: int = 8, seed: int = 0,
+def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, sweeps: int = 6, seed: int = 0,
                 value: str = "centered"):
     """ALS on 1/2 sum (x.t - v)^2 + lam/2 (|X|^2 + |T|^2) over observed cells.
 
@@ -148,18 +148,24 @@ def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, sweeps: i
     cells = centred.select("user_id", "item_id", F.col(value).alias("v")).persist()
     items = cells.select("item_id").distinct().select("item_id", _hash_normal(F.col("item_id"), rank, seed)
                                                        .alias("factors")).persist().checkpoint()
+    # The item side is bounded by the catalogue; broadcast it when its size allows.
+    small_items = items.count() <= 5_000_000
     users = None
-    for _ in range(sweeps):
-        joined = cells.join(bounded_broadcast(items, 5_000_000), "item_id")
+    for sweep in range(1, sweeps + 1):
+        cut = sweep % 3 == 0 or sweep == sweeps
+        side = F.broadcast(items) if small_items else items
+        joined = cells.join(side, "item_id")
         new_users = _solve_batches(_normal_sums(joined, "user_id", "factors", "v", rank), "user_id", lam, rank)
         old = users
-        users = new_users.persist().checkpoint()
+        users = new_users.persist().checkpoint() if cut else new_users.persist()
+        users.count()
         if old is not None:
             old.unpersist()
         joined = cells.join(users, "user_id")
         new_items = _solve_batches(_normal_sums(joined, "item_id", "factors", "v", rank), "item_id", lam, rank)
         old = items
-        items = new_items.persist().checkpoint()
+        items = new_items.persist().checkpoint() if cut else new_items.persist()
+        items.count()
         old.unpersist()
     return items, users
 

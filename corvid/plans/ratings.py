@@ -108,7 +108,7 @@ def _exclude_rated(observed, users, ids, fac, bias, k):
     return top.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int = 8, seed: int = 0,
+def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int = 6, seed: int = 0,
                out: str | None = None) -> DataFrame:
     """Rank-10 item and user factors learned from mean-centred observed ratings."""
     centred = RC.center(_observed(spark, root))
@@ -121,7 +121,7 @@ def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int =
 
 
 def movie_recommendations(spark: SparkSession, root: str, k: int = 10, lam: float = 10.0,
-                          sweeps: int = 8, seed: int = 0) -> DataFrame:
+                          sweeps: int = 6, seed: int = 0) -> DataFrame:
     """Learn factors from centred ratings, then each user's top ``k`` items (score + item mean)."""
     centred = RC.center(_observed(spark, root))
     items, users = RC.fit_factors(centred, RANK, lam, sweeps, seed)

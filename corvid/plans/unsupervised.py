@@ -77,6 +77,7 @@ def image_compression(spark: SparkSession, root: str, colours: int = 16, rounds:
     px = read_table(spark, root, "image_pixels").dropDuplicates(["image_id", "y", "x"]).select(
         "image_id", "y", "x", (F.col("red") / 255.0).alias("r"), (F.col("green") / 255.0).alias("g"),
         (F.col("blue") / 255.0).alias("b"))
+    px = px.persist()
     cents = KM.grouped_kmeans(px, "image_id", ["r", "g", "b"], colours, rounds, seed)
     final = KM.assign_in_group(px.select("image_id", "y", "x", "r", "g", "b"), cents, "image_id", ["r", "g", "b"])
     colour = cents.select("image_id", "cluster", F.col("r").alias("red"), F.col("g").alias("green"),
