@@ -199,3 +199,72 @@ def logistic_newton(df: DataFrame, design: Column, label: Column, d: int, lam: f
         return theta
     finally:
         data.unpersist()
+
+
+SVM_SMOOTHING = (1.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-8, 1e-10)
+
+
+def svm_primal(df: DataFrame, design: Column, label01: Column, d: int, c: float,
+               smoothing=SVM_SMOOTHING, max_steps: int = 200) -> np.ndarray:
+    """Soft-margin linear SVM: minimize C * sum(max(0, 1 - y (theta . z))) + |theta[1:]|^2 / 2.
+
+    ``design`` starts with the intercept column (unpenalized); labels 1/0 become
+    +1/-1.  The hinge is replaced by a Huber-smoothed hinge whose quadratic zone
+    (width h) shrinks towards 0, each level warm-started from the last
+    (Chapelle, "Training a support vector machine in the primal", 2007).  The
+    intercept has no curvature once few rows sit in the quadratic zone, so
+    every step tries a ladder of damped Newton steps (H + mu I) and of pure
+    intercept moves, and keeps the best.  All candidates are scored in one pass
+    of per-batch NumPy sums, so a step costs one Spark job.
+    """
+    data = df.select(design.alias("_z"), (label01.cast("double") * 2 - 1).alias("_y")).persist()
+    width = 1 + d + d * d
+    pen = np.eye(d)
+    pen[0, 0] = 0.0
+    mus = [0.0] + [10.0 ** k for k in range(-10, 9)]
+    nudges = [s * 10.0 ** k for k in range(-12, 2) for s in (-1.0, 1.0)]
+    try:
+        def evaluate(thetas: np.ndarray, h: float):
+            def stats(z, y, thetas=thetas, h=h):
+                out = []
+                for th in thetas:
+                    zeta = 1 - y * (z @ th)
+                    quad = (zeta > 0) & (zeta <= h)
+                    lin = zeta > h
+                    loss = np.sum(zeta[quad] ** 2) / (2 * h) + np.sum(zeta[lin] - h / 2)
+                    dl = np.where(quad, zeta / h, 0.0) + lin
+                    zq = z[quad]
+                    out.append(np.concatenate([[loss], -(z * (dl * y)[:, None]).sum(0), ((zq.T @ zq) / h).ravel()]))
+                return np.concatenate(out)
+
+            v = batch_sums(data, ["_z", "_y"], stats, len(thetas) * width).reshape(len(thetas), width)
+            res = []
+            for th, row in zip(thetas, v):
+                res.append((c * row[0] + 0.5 * th @ pen @ th, c * row[1:1 + d] + pen @ th,
+                            c * row[1 + d:].reshape(d, d) + pen))
+            return res
+
+        theta = np.zeros(d)
+        for h in smoothing:
+            f, g, hm = evaluate(theta[None, :], h)[0]
+            for _ in range(max_steps):
+                cands = []
+                for mu in mus:
+                    try:
+                        cands.append(theta - np.linalg.solve(hm + mu * np.eye(d), g))
+                    except np.linalg.LinAlgError:
+                        continue
+                for step in nudges:
+                    e = np.zeros(d)
+                    e[0] = step
+                    cands.append(theta + e)
+                cands = np.array(cands)
+                res = evaluate(cands, h)
+                best = int(np.argmin([r[0] for r in res]))
+                if res[best][0] >= f - 1e-15 * abs(f):
+                    break
+                theta = cands[best]
+                f, g, hm = res[best]
+        return theta
+    finally:
+        data.unpersist()

@@ -159,3 +159,35 @@ def test_als_lowers_objective(spark):
     items, users = RC.fit_factors(centred, rank=3, lam=1.0, sweeps=4)
     zero_obj = 0.5 * centred.agg(F.sum(F.col("centered") ** 2)).first()[0]
     assert RC.objective(centred, items, users, 1.0, rank=3) < zero_obj
+
+
+def _svm_dual_reference(z, y, c, iters=20000):
+    """Maximal-violating-pair coordinate ascent on the SVM dual (a small brute-force reference)."""
+    k = z[:, 1:] @ z[:, 1:].T
+    q = k * np.outer(y, y)
+    a = np.zeros(len(y))
+    for _ in range(iters):
+        grad = 1 - q @ a
+        up = ((y > 0) & (a < c)) | ((y < 0) & (a > 0))
+        lo = ((y > 0) & (a > 0)) | ((y < 0) & (a < c))
+        v = y * grad
+        i = np.where(up)[0][np.argmax(v[up])]
+        j = np.where(lo)[0][np.argmin(v[lo])]
+        if v[i] - v[j] < 1e-13:
+            break
+        t = (v[i] - v[j]) / max(k[i, i] + k[j, j] - 2 * k[i, j], 1e-15)
+        t = min(t, (c - a[i]) if y[i] > 0 else a[i], a[j] if y[j] > 0 else (c - a[j]))
+        a[i] += y[i] * t
+        a[j] -= y[j] * t
+    return (a * y) @ z[:, 1:]
+
+
+def test_svm_primal_matches_dual(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(60, 2)) * [3.0, 1.0]
+    y01 = (x @ [1.0, -2.0] + rng.normal(size=60) > 0.5).astype(float)
+    df = _frame(spark, x, y01)
+    theta = LN.svm_primal(df, F.concat(F.array(F.lit(1.0)), F.col("features")), F.col("label"), 3, 1.0)
+    z = np.hstack([np.ones((60, 1)), x])
+    w = _svm_dual_reference(z, y01 * 2 - 1, 1.0)
+    assert np.allclose(theta[1:], w, atol=1e-6)
