@@ -68,7 +68,7 @@ def fit_scaler(df: DataFrame, features: str = "features") -> Scaler:
 
 def one_hot(label: Column, classes: int) -> Column:
     """Ten 0/1 integers with a 1 at the 1-based position ``label``."""
-    return F.transform(F.sequence(F.lit(1), F.lit(classes)), lambda c: (c == label.cast("int")).cast("int"))
+    return F.array(*[(label.cast("int") == F.lit(c)).cast("int") for c in range(1, classes + 1)])
 
 
 def sample_without_replacement(df: DataFrame, k: int, seed: int, key: str) -> DataFrame:

@@ -48,10 +48,9 @@ def center(observed: DataFrame) -> DataFrame:
 
 def formula_factors(id_col: Column, rank: int, kind: str) -> Column:
     """Fixed test factors: items sin(i + k)/4, users cos((u mod 1000) + k)/4, k = 1..rank."""
-    ks = F.sequence(F.lit(1), F.lit(rank))
     if kind == "item":
-        return F.transform(ks, lambda k: F.sin(id_col + k) / 4)
-    return F.transform(ks, lambda k: F.cos(F.pmod(id_col, F.lit(1000)) + k) / 4)
+        return F.array(*[F.sin(id_col + F.lit(k)) / 4 for k in range(1, rank + 1)])
+    return F.array(*[F.cos(F.pmod(id_col, F.lit(1000)) + F.lit(k)) / 4 for k in range(1, rank + 1)])
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -77,10 +76,9 @@ def cost_gradient(observed: DataFrame, item_f: DataFrame, user_f: DataFrame, lam
 
     def grads(key: str, other: str, own: DataFrame) -> DataFrame:
         sums = cells.groupBy(key).agg(*[F.sum(F.col("e") * F.get(F.col(other), k)).alias(f"g{k}") for k in range(rank)])
-        g = own.join(sums, key, "left").select(key, F.transform(
-            F.sequence(F.lit(0), F.lit(rank - 1)),
-            lambda k: F.coalesce(F.get(F.array(*[F.col(f"g{j}") for j in range(rank)]), k), F.lit(0.0))
-            + F.lit(lam) * F.get(F.col("factors"), k)).alias("gradient"))
+        g = own.join(sums, key, "left").select(key, F.array(*[
+            F.coalesce(F.col(f"g{k}"), F.lit(0.0)) + F.lit(lam) * F.get(F.col("factors"), k)
+            for k in range(rank)]).alias("gradient"))
         return g
 
     return cost, grads("item_id", "t", item_f), grads("user_id", "x", user_f)

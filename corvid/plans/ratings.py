@@ -161,3 +161,24 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, ite
 SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank, r.item_id, t.title, r.score
 FROM r JOIN item_titles t USING (item_id) WHERE r.rank <= 10
 """
+
+FACTOR_COST_GRADIENT_SQL = f"""
+WITH o AS ({OBSERVED_SQL}),
+xf AS (SELECT item_id, list_transform(range(1, 11), lambda k: sin(item_id + k) / 4) AS x
+       FROM (SELECT DISTINCT item_id FROM item_titles)),
+tf AS (SELECT user_id, list_transform(range(1, 11), lambda k: cos((user_id % 1000) + k) / 4) AS t
+       FROM (SELECT DISTINCT user_id FROM o)),
+cells AS (SELECT o.user_id, o.item_id, x, t, list_dot_product(x, t) - rating AS e
+          FROM o JOIN xf USING (item_id) JOIN tf USING (user_id)),
+cost AS (SELECT 0.5 * (SELECT coalesce(sum(e * e), 0) FROM cells)
+              + 0.75 * ((SELECT sum(list_dot_product(x, x)) FROM xf) + (SELECT sum(list_dot_product(t, t)) FROM tf)) AS cost),
+gi AS (SELECT item_id, k, sum(e * t[k]) AS s FROM cells, range(1, 11) r(k) GROUP BY item_id, k),
+gu AS (SELECT user_id, k, sum(e * x[k]) AS s FROM cells, range(1, 11) r(k) GROUP BY user_id, k),
+items AS (SELECT 'item' AS kind, xf.item_id AS id, list(coalesce(gi.s, 0) + 1.5 * x[r.k] ORDER BY r.k) AS gradient
+          FROM xf CROSS JOIN range(1, 11) r(k) LEFT JOIN gi ON gi.item_id = xf.item_id AND gi.k = r.k
+          GROUP BY xf.item_id),
+users AS (SELECT 'user' AS kind, tf.user_id AS id, list(coalesce(gu.s, 0) + 1.5 * t[r.k] ORDER BY r.k) AS gradient
+          FROM tf CROSS JOIN range(1, 11) r(k) LEFT JOIN gu ON gu.user_id = tf.user_id AND gu.k = r.k
+          GROUP BY tf.user_id)
+SELECT kind, id, gradient, cost FROM (SELECT * FROM items UNION ALL SELECT * FROM users), cost
+"""

@@ -277,3 +277,93 @@ def microchip_logistic(spark: SparkSession, root: str, lam: float = 1.0) -> Data
     f = F.col("features")
     theta = LN.logistic_newton(rows, monomials(F.get(f, 0), F.get(f, 1), 6), F.col("label"), 28, lam)
     return spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(theta)], "term int, theta double")
+
+
+def _sql_rows(dataset: str, width: int, extra: str = "") -> str:
+    """Rows of one data set whose features are exactly ``width`` non-null numbers."""
+    return (f"SELECT * FROM points WHERE dataset = '{dataset}' AND len(features) = {width} "
+            f"AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL)) {extra}")
+
+
+POWER_FEATURES_SQL = f"""
+SELECT point_id, list_transform(range(1, 9), lambda p: pow(features[1], p)) AS features
+FROM ({_sql_rows('dam', 1)})
+"""
+
+CROSS_FEATURES_SQL = f"""
+SELECT point_id, flatten(list_transform(range(0, 7), lambda i: list_transform(range(0, i + 1),
+         lambda j: pow(features[1], i - j) * pow(features[2], j)))) AS features
+FROM ({_sql_rows('microchips', 2)})
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT point_id, split, list_concat([1.0], features) AS features,
+       list_transform(range(1, 11), lambda c: CAST(c = CAST(label AS INTEGER) AS INTEGER)) AS target
+FROM ({_sql_rows('digits', 400, 'AND label BETWEEN 1 AND 10')})
+"""
+
+STANDARDIZE_SQL = f"""
+WITH r AS ({_sql_rows('clinic', 8)}),
+u AS (SELECT generate_subscripts(features, 1) AS k, unnest(features) AS x FROM r WHERE split = 'train'),
+s AS (SELECT k, avg(x) AS mu, stddev_samp(x) AS sd FROM u GROUP BY k),
+e AS (SELECT point_id, split, generate_subscripts(features, 1) AS k, unnest(features) AS x FROM r)
+SELECT point_id, split, list(CASE WHEN sd > 0 THEN (x - mu) / sd ELSE 0.0 END ORDER BY k) AS features
+FROM e JOIN s USING (k) GROUP BY point_id, split
+"""
+
+LINEAR_COST_GRADIENT_SQL = f"""
+WITH r AS (SELECT features[1] AS x, label AS y, 1.0 + features[1] - label AS e
+           FROM ({_sql_rows('dam', 1, "AND split = 'train' AND label IS NOT NULL")}))
+SELECT sum(e * e) / (2 * count(*)) + 1.0 / (2 * count(*)) AS cost,
+       sum(e) / count(*) AS grad0, sum(e * x) / count(*) + 1.0 / count(*) AS grad1
+FROM r
+"""
+
+COST_SURFACE_SQL = f"""
+WITH r AS (SELECT features[1] AS x, label AS y FROM ({_sql_rows('profit', 1, 'AND label IS NOT NULL')})),
+g AS (SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, -10 + 20 * i / 99.0 AS t0, -1 + 5 * j / 99.0 AS t1
+      FROM range(0, 100) a(i), range(0, 100) b(j))
+SELECT i, j, t0 AS theta0, t1 AS theta1, sum((t0 + t1 * x - y) * (t0 + t1 * x - y)) / (2 * count(*)) AS cost
+FROM g, r GROUP BY i, j, t0, t1
+"""
+
+PROFIT_DESCENT_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT count(*) * 1.0 AS n, sum(features[1]) AS sx, sum(features[1] * features[1]) AS sxx,
+         sum(label) AS sy, sum(features[1] * label) AS sxy, sum(label * label) AS syy
+  FROM ({_sql_rows('profit', 1, 'AND label IS NOT NULL')})
+),
+d(step, t0, t1) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT step + 1,
+         t0 - 0.01 / n * (n * t0 + sx * t1 - sy),
+         t1 - 0.01 / n * (sx * t0 + sxx * t1 - sxy)
+  FROM d, m WHERE step < 1500
+)
+SELECT CAST(step AS INTEGER) AS step,
+       (t0 * t0 * n + 2 * t0 * t1 * sx + t1 * t1 * sxx - 2 * (t0 * sy + t1 * sxy) + syy) / (2 * n) AS cost,
+       t0 AS theta0, t1 AS theta1
+FROM d, m WHERE step > 0
+"""
+
+LOGISTIC_COST_GRADIENT_SQL = f"""
+WITH r AS (SELECT features[1] AS a, features[2] AS b, label AS y, -24 + 0.2 * features[1] + 0.2 * features[2] AS z
+           FROM ({_sql_rows('admissions', 2, 'AND label IS NOT NULL')})),
+p AS (SELECT *, 1 / (1 + exp(-z)) AS p FROM r)
+SELECT avg(greatest(z, 0) + ln(1 + exp(-abs(z))) - y * z) AS cost,
+       [avg(p - y), avg((p - y) * a), avg((p - y) * b)] AS grad
+FROM p
+"""
+
+LOGISTIC_PREDICT_SQL = f"""
+WITH p AS (SELECT point_id, 1 / (1 + exp(-(-25.16 + 0.206 * features[1] + 0.201 * features[2]))) AS probability
+           FROM ({_sql_rows('admissions', 2)}))
+SELECT point_id, probability, CAST(probability >= 0.5 AS INTEGER) AS prediction FROM p
+"""
+
+ACCURACY_SQL = f"""
+WITH p AS (SELECT label, CAST(1 / (1 + exp(-(-25.16 + 0.206 * features[1] + 0.201 * features[2]))) >= 0.5 AS DOUBLE) AS pred
+           FROM ({_sql_rows('admissions', 2, 'AND label IS NOT NULL')}))
+SELECT 100 * avg(CAST(pred = label AS DOUBLE)) AS accuracy_pct, 1 - avg(CAST(pred = label AS DOUBLE)) AS error_rate FROM p
+"""

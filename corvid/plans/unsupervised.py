@@ -193,3 +193,74 @@ u AS (SELECT point_id, split, CAST(generate_subscripts(features, 1) AS INTEGER)
 SELECT point_id, split, sum(-ln(2 * pi() * variance) / 2 - (x - mean) * (x - mean) / (2 * variance)) AS log_density
 FROM u JOIN g USING (feature) GROUP BY point_id, split
 """
+
+
+def _sql_rows(dataset: str, width: int, extra: str = "") -> str:
+    return (f"SELECT * FROM points WHERE dataset = '{dataset}' AND len(features) = {width} "
+            f"AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL)) {extra}")
+
+
+KMEANS_LLOYD_SQL = f"""
+WITH RECURSIVE r AS (SELECT point_id, features[1] AS x, features[2] AS y FROM ({_sql_rows('servers', 2)})),
+c(round, p1x, p1y, p2x, p2y, p3x, p3y) AS (
+  SELECT 0, 5.0::DOUBLE, 25.0::DOUBLE, 4.0::DOUBLE, 20.0::DOUBLE, 10.0::DOUBLE, 30.0::DOUBLE
+  UNION ALL
+  SELECT round + 1,
+    coalesce(avg(x) FILTER (WHERE k = 1), any_value(p1x)), coalesce(avg(y) FILTER (WHERE k = 1), any_value(p1y)),
+    coalesce(avg(x) FILTER (WHERE k = 2), any_value(p2x)), coalesce(avg(y) FILTER (WHERE k = 2), any_value(p2y)),
+    coalesce(avg(x) FILTER (WHERE k = 3), any_value(p3x)), coalesce(avg(y) FILTER (WHERE k = 3), any_value(p3y))
+  FROM (
+    SELECT c.*, r.x, r.y,
+      CASE WHEN (x - p1x) * (x - p1x) + (y - p1y) * (y - p1y) <= (x - p2x) * (x - p2x) + (y - p2y) * (y - p2y)
+                AND (x - p1x) * (x - p1x) + (y - p1y) * (y - p1y) <= (x - p3x) * (x - p3x) + (y - p3y) * (y - p3y) THEN 1
+           WHEN (x - p2x) * (x - p2x) + (y - p2y) * (y - p2y) <= (x - p3x) * (x - p3x) + (y - p3y) * (y - p3y) THEN 2
+           ELSE 3 END AS k
+    FROM c, r WHERE c.round < 10
+  ) GROUP BY round
+),
+f AS (SELECT * FROM c WHERE round = 10),
+a AS (
+  SELECT point_id, f.*,
+    CASE WHEN (x - p1x) * (x - p1x) + (y - p1y) * (y - p1y) <= (x - p2x) * (x - p2x) + (y - p2y) * (y - p2y)
+              AND (x - p1x) * (x - p1x) + (y - p1y) * (y - p1y) <= (x - p3x) * (x - p3x) + (y - p3y) * (y - p3y) THEN 1
+         WHEN (x - p2x) * (x - p2x) + (y - p2y) * (y - p2y) <= (x - p3x) * (x - p3x) + (y - p3y) * (y - p3y) THEN 2
+         ELSE 3 END AS k
+  FROM r, f
+)
+SELECT point_id, CAST(k AS INTEGER) AS cluster,
+  CASE k WHEN 1 THEN [p1x, p1y] WHEN 2 THEN [p2x, p2y] ELSE [p3x, p3y] END AS centroid
+FROM a
+"""
+
+
+def _threshold_sql(dataset: str, width: int) -> str:
+    return f"""
+WITH tr AS ({_sql_rows(dataset, width, "AND split = 'train'")}),
+g AS (SELECT k, avg(v) AS mu, var_pop(v) AS var
+      FROM (SELECT generate_subscripts(features, 1) AS k, unnest(features) AS v FROM tr) GROUP BY k),
+rows_ AS (SELECT point_id, split, label, generate_subscripts(features, 1) AS k, unnest(features) AS v
+          FROM ({_sql_rows(dataset, width)})),
+dens AS (SELECT point_id, split, any_value(label) AS label,
+                product(1 / sqrt(2 * pi() * var) * exp(-(v - mu) * (v - mu) / (2 * var))) AS p
+         FROM rows_ JOIN g USING (k) GROUP BY point_id, split),
+val AS (SELECT p, label FROM dens WHERE split = 'validation' AND label IS NOT NULL),
+lohi AS (SELECT min(p) AS lo, max(p) AS hi FROM val),
+eps AS (SELECT k, lo + k * (hi - lo) / 1000 AS e FROM lohi, range(0, 1001) r(k)),
+cnt AS (SELECT k, e, sum(CASE WHEN p < e AND label = 1 THEN 1 ELSE 0 END) AS tp,
+               sum(CASE WHEN p < e AND label <> 1 THEN 1 ELSE 0 END) AS fp,
+               sum(CASE WHEN p >= e AND label = 1 THEN 1 ELSE 0 END) AS fn
+        FROM eps, val GROUP BY k, e),
+f AS (SELECT k, e, 2.0 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn))) AS f1
+      FROM cnt WHERE tp > 0),
+best AS (SELECT e, f1 FROM f ORDER BY f1 DESC, k LIMIT 1),
+chosen AS (SELECT coalesce((SELECT e FROM best), 0.0) AS epsilon, coalesce((SELECT f1 FROM best), 0.0) AS f1)
+"""
+
+
+SELECT_THRESHOLD_SQL = _threshold_sql("servers_wide", 11) + """
+SELECT epsilon, f1, (SELECT count(*) FROM dens WHERE split = 'train' AND p < epsilon) AS outliers FROM chosen
+"""
+
+SERVER_ANOMALIES_SQL = _threshold_sql("servers", 2) + """
+SELECT point_id, p AS density FROM dens, chosen WHERE split = 'train' AND p < epsilon
+"""
