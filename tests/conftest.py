@@ -38,8 +38,8 @@ def sf0001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
 
 
 @pytest.fixture()
