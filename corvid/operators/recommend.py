@@ -174,49 +174,83 @@ def objective(centred: DataFrame, items: DataFrame, users: DataFrame, lam: float
     return cost
 
 
-def top_k(users: DataFrame, item_ids: np.ndarray, item_factors: np.ndarray, item_bias: np.ndarray, k: int,
-          user_factors: Column | None = None, rank: int = 10) -> DataFrame:
+def _collect_block(items: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = items.select("item_id", "factors", "bias").orderBy("item_id").collect()
+    ids = np.array([r[0] for r in rows], dtype=np.int64)
+    fac = np.array([r[1] for r in rows], dtype=float).reshape(len(rows), -1)
+    bias = np.array([r[2] for r in rows], dtype=float)
+    return ids, fac, bias
+
+
+def item_blocks(items: DataFrame, block: int | None = None):
+    """Yield the candidate items as driver arrays of at most ``block`` items each.
+
+    The item count is checked first; beyond one block, items get exact global
+    positions (by item id) and each block is fetched on its own, so the driver
+    never holds more than one block.
+    """
+    block = block or ITEM_BLOCK
+    items = items.select("item_id", "factors", "bias").persist()
+    n = items.count()
+    if n <= block:
+        yield _collect_block(items)
+        return
+    from corvid.functions.ordering import with_positions
+
+    ranked = with_positions(items, "item_id").withColumn("_b", ((F.col("position") - 1) / block).cast("long"))
+    for b in range((n + block - 1) // block):
+        yield _collect_block(ranked.where(F.col("_b") == b))
+
+
+def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | None = None,
+          extra: str | None = None) -> DataFrame:
     """Each user's ``k`` best items by factor dot product plus item bias, ties to the lower item id.
 
     ``users`` has ``user_id`` (and ``factors`` unless ``user_factors`` gives an
-    expression).  Item blocks are broadcast one at a time; inside a task each
-    user's scores against a block are cut to the top ``k`` at once, and blocks
-    are merged with a per-user window over at most k x blocks rows.
+    expression); ``items`` has (item_id, factors, bias).  With ``extra``, a
+    user column of additional candidates to keep (e.g. the user's rating count,
+    so that rated items can be removed afterwards).  Item blocks are broadcast
+    one at a time; inside a task each user's scores against a block are cut to
+    the user's top candidates at once, and blocks are merged with a per-user
+    window.  No (user, item) pair outside a user's top list becomes a row.
     """
     spark = users.sparkSession
     ship_package(spark)
-    ufac = users.select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"))
-    order = np.argsort(item_ids, kind="stable")
-    item_ids, item_factors, item_bias = item_ids[order], item_factors[order], item_bias[order]
+    ufac = users.select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"),
+                        (F.col(extra) if extra else F.lit(0)).cast("long").alias("_extra"))
     parts = []
-    for start in range(0, len(item_ids), ITEM_BLOCK):
-        block = spark.sparkContext.broadcast((item_ids[start:start + ITEM_BLOCK],
-                                              item_factors[start:start + ITEM_BLOCK],
-                                              item_bias[start:start + ITEM_BLOCK]))
+    for ids, fac, bias in item_blocks(items):
+        block = spark.sparkContext.broadcast((ids, fac, bias))
 
         def run(batches, block=block):
             ids, fac, bias = block.value
-            kk = min(k, len(ids))
             for b in batches:
                 n = b.num_rows
-                if n == 0 or kk == 0:
+                if n == 0 or len(ids) == 0:
                     continue
                 t = column_to_numpy(b.column(1))
+                want = np.minimum(k + column_to_numpy(b.column(2)).astype(np.int64), len(ids))
                 scores = t @ fac.T + bias
                 # ids are ascending, so a stable sort on -score breaks ties to the lower id.
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-                sel = np.take_along_axis(scores, best, axis=1)
-                users_rep = np.repeat(column_to_numpy(b.column(0)).astype(np.int64), kk)
-                ranks = np.tile(np.arange(1, kk + 1, dtype=np.int32), n)
+                order = np.argsort(-scores, axis=1, kind="stable")
+                users_col = column_to_numpy(b.column(0)).astype(np.int64)
+                rows_u, rows_i, rows_s, rows_r = [], [], [], []
+                for r in range(n):
+                    top = order[r, :want[r]]
+                    rows_u.append(np.full(len(top), users_col[r], dtype=np.int64))
+                    rows_i.append(ids[top])
+                    rows_s.append(scores[r, top])
+                    rows_r.append(np.arange(1, len(top) + 1, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(users_rep), pa.array(ids[best].ravel().astype(np.int64)), pa.array(sel.ravel()),
-                     pa.array(ranks)], names=["user_id", "item_id", "score", "rank"])
+                    [pa.array(np.concatenate(rows_u)), pa.array(np.concatenate(rows_i)),
+                     pa.array(np.concatenate(rows_s)), pa.array(np.concatenate(rows_r))],
+                    names=["user_id", "item_id", "score", "rank"])
 
         parts.append(ufac.mapInArrow(run, "user_id long, item_id long, score double, rank int"))
-    if len(parts) == 1:
+    if len(parts) == 1 and not extra:
         return parts[0]
     merged = parts[0].drop("rank")
     for p in parts[1:]:
         merged = merged.unionByName(p.drop("rank"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return merged.withColumn("rank", F.row_number().over(w).cast("int"))

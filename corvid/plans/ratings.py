@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from corvid.functions.joins import bounded_broadcast
 from corvid.operators import recommend as RC
@@ -69,43 +69,33 @@ def factor_cost_gradient(spark: SparkSession, root: str, lam: float = 1.5) -> Da
         .withColumn("cost", F.lit(float(cost)))
 
 
-def _item_block(df: DataFrame, factors_col: str):
-    rows = df.select("item_id", factors_col, "item_mean").collect()
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    fac = np.array([r[1] for r in rows], dtype=float).reshape(len(rows), -1) if rows else np.zeros((0, RANK))
-    bias = np.array([r[2] for r in rows], dtype=float)
-    return ids, fac, bias
-
-
 def _with_titles(spark, root, top: DataFrame) -> DataFrame:
     titles = bounded_broadcast(read_table(spark, root, "item_titles").select("item_id", "title"))
     return top.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "score")
 
 
 def recommend(spark: SparkSession, root: str, k: int = 10, exclude_rated: bool = False) -> DataFrame:
-    """Every user's top ``k`` items at the fixed test factors, score plus item mean, with titles."""
+    """Every user's top ``k`` items at the fixed test factors, score plus item mean, with titles.
+
+    With ``exclude_rated`` the user's rated items are left out: each user keeps
+    k + (their rating count) candidates, the rated ones are anti-joined away
+    and the rest re-ranked.
+    """
     observed = _observed(spark, root)
     means = RC.item_means(observed)
-    cands = means.select("item_id", RC.formula_factors(F.col("item_id"), RANK, "item").alias("f"), "item_mean")
-    ids, fac, bias = _item_block(cands, "f")
-    users = observed.select("user_id").distinct()
-    top = RC.top_k(users, ids, fac, bias, k if not exclude_rated else k, RC.formula_factors(F.col("user_id"), RANK, "user"))
-    if exclude_rated:
-        top = _exclude_rated(observed, users, ids, fac, bias, k)
-    return _with_titles(spark, root, top)
-
-
-def _exclude_rated(observed, users, ids, fac, bias, k):
-    """Top ``k`` among items the user has not rated: score k + (user's rating count)
-    candidates, anti-join the rated ones, keep the best k."""
-    from pyspark.sql.window import Window
-
-    counts = observed.groupBy("user_id").count()
-    widest = counts.agg(F.max("count")).first()[0] or 0
-    top = RC.top_k(users, ids, fac, bias, k + int(widest), RC.formula_factors(F.col("user_id"), RANK, "user"))
+    cands = means.select("item_id", RC.formula_factors(F.col("item_id"), RANK, "item").alias("factors"),
+                         F.col("item_mean").alias("bias"))
+    ufac = RC.formula_factors(F.col("user_id"), RANK, "user")
+    if not exclude_rated:
+        users = observed.select("user_id").distinct()
+        top = RC.top_k(users, cands, k, ufac).where(F.col("rank") <= k)
+        return _with_titles(spark, root, top)
+    users = observed.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated"))
+    top = RC.top_k(users, cands, k, ufac, extra="rated").drop("rank")
     top = top.join(observed.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return top.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    top = top.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return _with_titles(spark, root, top)
 
 
 def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int = 6, seed: int = 0,
@@ -126,8 +116,8 @@ def movie_recommendations(spark: SparkSession, root: str, k: int = 10, lam: floa
     centred = RC.center(_observed(spark, root))
     items, users = RC.fit_factors(centred, RANK, lam, sweeps, seed)
     means = RC.item_means(centred.select("user_id", "item_id", "rating"))
-    ids, fac, bias = _item_block(items.join(means, "item_id"), "factors")
-    top = RC.top_k(users, ids, fac, bias, k)
+    cands = items.join(means, "item_id").select("item_id", "factors", F.col("item_mean").alias("bias"))
+    top = RC.top_k(users, cands, k).where(F.col("rank") <= k)
     return _with_titles(spark, root, top)
 
 

@@ -142,7 +142,16 @@ def test_top_k_matches_brute_force(spark):
     bias = np.round(rng.normal(size=40), 1)
     fac[5] = fac[6]
     bias[5] = bias[6]
-    got = RC.top_k(users, ids, fac, bias, 5).collect()
+    items = spark.createDataFrame([(int(i), f.tolist(), float(b)) for i, f, b in zip(ids, fac, bias)],
+                                  "item_id long, factors array<double>, bias double")
+    got = RC.top_k(users, items, 5).where(F.col("rank") <= 5).collect()
+    old_block = RC.ITEM_BLOCK
+    RC.ITEM_BLOCK = 7
+    try:
+        blocked = RC.top_k(users, items, 5).where(F.col("rank") <= 5).collect()
+    finally:
+        RC.ITEM_BLOCK = old_block
+    assert sorted(map(tuple, got)) == sorted(map(tuple, blocked))
     ufac = {r.user_id: np.array(r.factors) for r in users.collect()}
     for u, t in ufac.items():
         s = fac @ t + bias
