@@ -122,42 +122,49 @@ def rows_view(cells: DataFrame, families: list[str]) -> DataFrame:
         F.when(F.size(fam) > 0, F.map_from_entries(fam)).alias(fam) for fam in families])
 
 
-def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, families: list[str]) -> str:
-    """Merge a batch of puts into the current-cell table at ``current_path``.
-
-    The table is a series of snapshots ``v000001``, ``v000002``...; each merge
-    writes the winners of (last snapshot + accepted batch) as the next one, so
-    readers always see a complete snapshot.  Merging is order-insensitive and
-    idempotent: the winner of a cell depends only on the set of puts.
-    Returns the new snapshot's path.
-    """
-    accepted, _ = split_puts(puts, families)
-    last = latest_snapshot(spark, current_path)
-    pool = accepted if last is None else accepted.unionByName(
-        spark.read.parquet(last).select(*PUT_COLUMNS))
-    nxt = os.path.join(current_path, f"v{_snapshot_number(last) + 1:06d}")
-    winning_puts(pool).write.mode("errorifexists").parquet(nxt)
-    return nxt
+# Buckets of the current-cell table; a merge rewrites only the buckets its puts touch.
+UPSERT_BUCKETS = 64
 
 
-def _snapshot_number(path: str | None) -> int:
-    return 0 if path is None else int(os.path.basename(path.rstrip("/"))[1:])
+def cell_bucket(buckets: int = UPSERT_BUCKETS):
+    return F.pmod(F.xxhash64(F.col("row_key")), F.lit(buckets)).cast("int")
 
 
-def latest_snapshot(spark: SparkSession, current_path: str) -> str | None:
+def _has_table(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(current_path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                   if st.isDirectory() and st.getPath().getName().startswith("v"))
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(current_path, n, "_SUCCESS")))]
-    return os.path.join(current_path, done[-1]) if done else None
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+
+
+def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, families: list[str],
+                 buckets: int = UPSERT_BUCKETS) -> str:
+    """Merge a batch of puts into the current-cell table at ``current_path``.
+
+    The table is partitioned by a hash bucket of the row key.  A merge reads
+    only the buckets the batch touches (partition pruning), takes the winner of
+    every cell among old and new puts, and overwrites just those buckets
+    (dynamic partition overwrite), so its cost follows the batch, not the
+    table.  Merging is order-insensitive and idempotent: a cell's winner
+    depends only on the set of puts.  The merged rows are checkpointed before
+    the overwrite, so the job never reads files it is replacing.
+    """
+    from corvid.session import checkpoint_root
+
+    checkpoint_root(spark)
+    accepted, _ = split_puts(puts, families)
+    pool = accepted
+    if _has_table(spark, current_path):
+        touched = accepted.select(cell_bucket(buckets).alias("bucket")).distinct()
+        old = spark.read.parquet(current_path).join(F.broadcast(touched), "bucket", "left_semi")
+        pool = accepted.unionByName(old.select(*PUT_COLUMNS))
+    merged = winning_puts(pool).withColumn("bucket", cell_bucket(buckets)).persist().checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
+        .parquet(current_path)
+    merged.unpersist()
+    return current_path
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
-    last = latest_snapshot(spark, current_path)
-    if last is None:
-        raise FileNotFoundError(f"no snapshot under {current_path}")
-    return spark.read.parquet(last)
+    """The current cells: one row per (row_key, family, qualifier) with its winning put."""
+    return spark.read.parquet(current_path).drop("bucket")
