@@ -28,7 +28,8 @@ def stem_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocab_encode(spark: SparkSession, root: str) -> DataFrame:
-    tokens = _tokens(spark, root)
+    # Tokens feed both the stem table and the encoding; normalize the bodies once.
+    tokens = _tokens(spark, root).persist()
     return D.encode(tokens, D.stem_table(tokens), read_table(spark, root, "vocab"), "email_id")
 
 
@@ -50,7 +51,7 @@ def spam_model(spark: SparkSession, root: str, c: float = SPAM_C):
     with regParam = 1 / (C m), features unstandardized.
     """
     emails = read_table(spark, root, "emails").where(F.col("body").isNotNull())
-    tokens = D.normalized_tokens(emails, "email_id", "body")
+    tokens = D.normalized_tokens(emails, "email_id", "body").persist()
     stems = D.stemmed(tokens, D.stem_table(tokens), "email_id")
     vocab = _vocab_list(spark, root)
     featurizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="stems", outputCol="fv", binary=True)

@@ -110,3 +110,46 @@ def test_shortest_paths_directed(spark):
     verts = spark.createDataFrame([(i,) for i in range(1, 7)], "page_id long")
     got = {r.page_id: r.distance for r in G.shortest_paths(verts, edges, 1).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: 3, 5: None, 6: None}
+
+
+def test_approx_top_words_on_title_table(spark, sf001):
+    from corvid.plans import titles
+
+    exact = {r.word: r["count"] for r in titles.title_count(spark, sf001).collect()}
+    total = sum(exact.values())
+    e = 0.001 * total
+    got = {r.word: r.estimate for r in titles.approx_top_words(spark, sf001).collect()}
+    c10 = sorted(exact.values(), reverse=True)[9]
+    assert len(got) == min(10, len(exact))
+    assert all(abs(est - exact[w]) <= e and exact[w] >= c10 - 2 * e for w, est in got.items())
+    assert all(w in got for w, c in exact.items() if c > c10 + 2 * e)
+
+
+def _py_email_tokens(body):
+    """Plain-Python statement of the email normalization, for comparison."""
+    import re
+
+    if body is None:
+        return []
+    t = body.lower()
+    t = re.sub(r"<[^<>]+>", " ", t)
+    t = re.sub(r"[0-9]+", "number", t)
+    t = re.sub(r"(http|https)://[^\s]*", "httpaddr", t, flags=re.ASCII)
+    t = re.sub(r"[^\s]+@[^\s]+", "emailaddr", t, flags=re.ASCII)
+    t = re.sub(r"[$]+", "dollar", t)
+    parts = re.split(r"[ \n\r@$/#.\-:&*+=\[\]?!(){},'\">_<;%]", t)
+    return [q for q in (re.sub(r"[^a-zA-Z0-9]", "", p) for p in parts) if q]
+
+
+def test_vocab_encode_matches_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from corvid.plans import email
+
+    emails = pq.read_table(f"{sf001}/emails.parquet").to_pandas()
+    vocab = pq.read_table(f"{sf001}/vocab.parquet").to_pandas()
+    ids = dict(zip(vocab.stem, vocab.word_id))
+    want = {int(e): [int(ids[stem(t)]) for t in _py_email_tokens(b) if stem(t) in ids]
+            for e, b in zip(emails.email_id, emails.body)}
+    got = {r.email_id: list(r.word_ids) for r in email.vocab_encode(spark, sf001).collect()}
+    assert got == want
