@@ -122,11 +122,12 @@ def rows_view(cells: DataFrame, families: list[str]) -> DataFrame:
         F.when(F.size(fam) > 0, F.map_from_entries(fam)).alias(fam) for fam in families])
 
 
-# Buckets of the current-cell table; a merge rewrites only the buckets its puts touch.
-UPSERT_BUCKETS = 64
+# Default buckets of the current-cell table (the session's shuffle partitions when unset);
+# a merge rewrites only the buckets its puts touch.
+UPSERT_BUCKETS = None
 
 
-def cell_bucket(buckets: int = UPSERT_BUCKETS):
+def cell_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("row_key")), F.lit(buckets)).cast("int")
 
 
@@ -138,7 +139,7 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, families: list[str],
-                 buckets: int = UPSERT_BUCKETS) -> str:
+                 buckets: int | None = UPSERT_BUCKETS) -> str:
     """Merge a batch of puts into the current-cell table at ``current_path``.
 
     The table is partitioned by a hash bucket of the row key.  A merge reads
@@ -152,6 +153,9 @@ def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, famili
     from corvid.session import checkpoint_root
 
     checkpoint_root(spark)
+    if _has_table(spark, current_path):
+        buckets = _bucket_count(spark, current_path) or buckets
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     accepted, _ = split_puts(puts, families)
     pool = accepted
     if _has_table(spark, current_path):
@@ -159,12 +163,31 @@ def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, famili
         old = spark.read.parquet(current_path).join(F.broadcast(touched), "bucket", "left_semi")
         pool = accepted.unionByName(old.select(*PUT_COLUMNS))
     merged = winning_puts(pool).withColumn("bucket", cell_bucket(buckets)).persist().checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-        .parquet(current_path)
+    # One file per touched bucket.
+    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket").parquet(current_path)
     merged.unpersist()
+    _write_bucket_count(spark, current_path, buckets)
     return current_path
 
 
+def _bucket_count(spark: SparkSession, current_path: str) -> int | None:
+    meta = os.path.join(current_path, "_buckets")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(meta)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return int(spark.read.text(meta).first()[0])
+
+
+def _write_bucket_count(spark: SparkSession, current_path: str, buckets: int) -> None:
+    """Record the bucket count once, so later merges hash row keys the same way."""
+    if _bucket_count(spark, current_path) is None:
+        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.text(
+            os.path.join(current_path, "_buckets"))
+
+
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     """The current cells: one row per (row_key, family, qualifier) with its winning put."""
     return spark.read.parquet(current_path).drop("bucket")
