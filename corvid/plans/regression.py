@@ -55,6 +55,12 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("point_id", "split", scaler.apply(F.col("features")).alias("features"))
 
 
+def standardize_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """The clinic training means and sample deviations used by ``standardize``, kept for later scoring."""
+    rows = _rows(spark, root, "clinic", 8)
+    return FT.fit_scaler(rows.where(F.col("split") == "train")).to_frame(spark)
+
+
 def sample_rows(spark: SparkSession, root: str, k: int = 100, seed: int = 0) -> DataFrame:
     """``k`` distinct digit rows drawn uniformly without replacement, from a seed."""
     pop = _points(spark, root).where(F.col("dataset") == "digits").select("point_id", "features", "label")
@@ -135,6 +141,16 @@ def ridge_fit(spark: SparkSession, root: str, lam: float = 1.0) -> DataFrame:
     return spark.createDataFrame([(i, float(t)) for i, t in enumerate(theta)], "term int, theta double")
 
 
+def ridge_model(spark: SparkSession, root: str, lam: float = 1.0) -> DataFrame:
+    """The ridge model with its scaling: theta per term and the training mean and deviation
+    of each power (term 0 is the intercept and has no scaling)."""
+    scaler, design = _dam_design(spark, root)
+    theta, _ = _ridge(spark, root, lam)
+    rows = [(0, float(theta[0]), None, None)] + [
+        (k, float(theta[k]), float(scaler.mean[k - 1]), float(scaler.std[k - 1])) for k in range(1, len(theta))]
+    return spark.createDataFrame(rows, "term int, theta double, mean double, std double")
+
+
 def _ridge(spark, root, lam):
     scaler, design = _dam_design(spark, root)
     train = _rows(spark, root, "dam", 1, "train", labelled=True)
