@@ -153,3 +153,16 @@ def test_vocab_encode_matches_brute_force(spark, sf001):
             for e, b in zip(emails.email_id, emails.body)}
     got = {r.email_id: list(r.word_ids) for r in email.vocab_encode(spark, sf001).collect()}
     assert got == want
+
+
+def test_hot_keys_counted_exactly(spark):
+    """One page receives a third of all links and one word a third of all tokens."""
+    rng = random.Random(11)
+    links = [(rng.randrange(1, 500), 7 if i % 3 == 0 else rng.randrange(1, 500)) for i in range(30_000)]
+    edges = spark.createDataFrame(links, "src long, dst long").repartition(8)
+    got = {r.page_id: r.in_links for r in L.in_degree(edges).collect()}
+    assert got == dict(Counter(d for _, d in links))
+    words = ["hot" if i % 3 == 0 else f"w{rng.randrange(300)}" for i in range(30_000)]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(8)
+    assert {r.word: r["count"] for r in W.word_count(df).collect()} == dict(Counter(words))
+    assert W.top_n(W.word_count(df), 1).first().word == "hot"
