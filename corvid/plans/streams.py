@@ -23,11 +23,6 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     return S.file_stream(spark, glob, schema)
 
 
-def _stop_list(spark: SparkSession, root: str) -> list[str]:
-    stops = read_table(spark, root, "stop_words").where(F.col("word").isNotNull()).select("word").distinct()
-    return [r[0] for r in stops.limit(100_001).collect()]
-
-
 def stream_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "stream-split")
     S.start_split(spark, _stream(spark, root), out).awaitTermination()
@@ -43,14 +38,14 @@ def stream_raw_word_count(spark: SparkSession, root: str, out: str | None = None
 def stream_normalized_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "stream-count")
     S.start_word_count(spark, _stream(spark, root), out, normalize=True,
-                       stop_words=_stop_list(spark, root)).awaitTermination()
+                       stop_words=read_table(spark, root, "stop_words")).awaitTermination()
     return S.current_counts(spark, out)
 
 
 def stream_top_words(spark: SparkSession, root: str, n: int = TOP_N, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "stream-top")
     S.start_word_count(spark, _stream(spark, root), out, normalize=True,
-                       stop_words=_stop_list(spark, root), top_n=n).awaitTermination()
+                       stop_words=read_table(spark, root, "stop_words"), top_n=n).awaitTermination()
     return S.current_top(spark, out)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corvid.functions.joins import bounded_broadcast
 from corvid.functions.text import stream_words
 
 
@@ -62,9 +63,18 @@ def split_words(messages: DataFrame, value_col: str = "value", id_col: str = "ms
         .select(id_col, (F.col("_p") + 1).cast("int").alias("pos"), "word")
 
 
-def normalize_words(words: DataFrame, stop_words: list[str] | None) -> DataFrame:
-    """Lower-case words and drop those equal to a stop word as stored."""
+def normalize_words(words: DataFrame, stop_words: "list[str] | DataFrame | None") -> DataFrame:
+    """Lower-case words and drop those equal to a stop word as stored.
+
+    A stop list given as a DataFrame (column ``word``) is anti-joined as a
+    static side (broadcast when its size allows); a short Python list is inlined.
+    """
     lowered = words.select(F.lower(F.col("word")).alias("word"))
+    if stop_words is None:
+        return lowered
+    if isinstance(stop_words, DataFrame):
+        stops = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
+        return lowered.join(bounded_broadcast(stops), F.col("word") == F.col("_stop"), "left_anti")
     if stop_words:
         lowered = lowered.where(~F.col("word").isin(*stop_words))
     return lowered
@@ -129,7 +139,7 @@ def _latest_top(spark: SparkSession, sink: WordCountSink, before: int | None = N
 
 
 def start_word_count(spark: SparkSession, stream: DataFrame, sink_root: str, *, normalize: bool,
-                     stop_words: list[str] | None = None, top_n: int | None = None,
+                     stop_words: "list[str] | DataFrame | None" = None, top_n: int | None = None,
                      dedup_horizon: str | None = None, available_now: bool = True,
                      processing_time: str | None = None):
     """Start the running count; returns the StreamingQuery."""
