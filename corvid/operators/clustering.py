@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -115,6 +114,3 @@ def seeded_pick(df: DataFrame, k: int, seed: int, key: str) -> DataFrame:
     w = Window.orderBy("_h", key)
     return top.withColumn("cluster", F.row_number().over(w).cast("int")).drop("_h")
 
-
-def as_array(values) -> np.ndarray:
-    return np.asarray(values, dtype=float)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.ordering import with_positions
-from corvid.functions.vectors import monomials, powers, sigmoid, softplus
+from corvid.functions.vectors import monomials, powers, sigmoid
 from corvid.operators import features as FT
 from corvid.operators import linear as LN
 from corvid.tables import read_table
