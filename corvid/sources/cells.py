@@ -87,7 +87,10 @@ class CellTable:
         fresh = accepted.join(self.puts().select("put_id"), "put_id", "left_anti").dropDuplicates(["put_id"])
         fresh = fresh.select(*PUT_COLUMNS)
         fresh.write.partitionBy("family").mode("append").parquet(self.puts_path)
-        rejected.write.mode("append").parquet(self.rejected_path)
+        if _has_table(self.spark, self.rejected_path):
+            rejected = rejected.join(self.spark.read.parquet(self.rejected_path).select("put_id"), "put_id",
+                                     "left_anti")
+        rejected.dropDuplicates(["put_id"]).write.mode("append").parquet(self.rejected_path)
         return fresh
 
     def scan(self, family: str, qualifier: str) -> DataFrame:

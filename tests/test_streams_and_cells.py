@@ -58,3 +58,24 @@ def test_upsert_order_insensitive_and_idempotent(spark, tmp_dir):
         return sorted(tuple(r) for r in read_current(spark, p).select(
             "row_key", "family", "qualifier", "value", "version", "put_id").collect())
     assert rows(a) == rows(b) == [("r1", "personal", "hero", "b", 5, 2), ("r2", "professional", "", None, 1, 5)]
+
+
+def test_cell_table_put_scan_rows(spark, tmp_dir):
+    from corvid.sources.cells import CellTable
+
+    schema = "put_id long, row_key string, family string, qualifier string, value string, version long"
+    puts = spark.createDataFrame([
+        (1, "r1", "personal", "hero", "a", 1), (2, "r1", "personal", "hero", "b", 2),
+        (3, "r1", "professional", "xp", "10", 1), (4, "r2", "misc", "hero", "x", 1),
+        (5, "r2", " personal", "hero", "y", 1), (6, "r3", "personal", "", None, 1)], schema)
+    table = CellTable.create(spark, os.path.join(tmp_dir, "t"), ["personal", "professional"])
+    table.put(puts)
+    table.put(puts)
+    assert sorted(r.put_id for r in table.puts().collect()) == [1, 2, 3, 6]
+    rejected = spark.read.parquet(table.rejected_path)
+    assert sorted(r.put_id for r in rejected.collect()) == [4, 5]
+    assert [tuple(r) for r in table.scan("personal", "hero").collect()] == [("r1", "b")]
+    rows = {r.row_key: (r.personal, r.professional) for r in table.rows().collect()}
+    assert rows == {"r1": ({"hero": "b"}, {"xp": "10"}), "r3": ({"": None}, None)}
+    reopened = CellTable.open(spark, table.path)
+    assert reopened.families == ["personal", "professional"]
