@@ -97,16 +97,24 @@ def least_squares(mom: Moments, lam: float = 0.0, penalize_first: bool = False)
     return theta
 
 
-def descent(mom: Moments, alpha: float, steps: int, theta0: np.ndarray | None = None):
+def descent(mom: Moments, alpha: float, steps: int, theta0: np.ndarray | None = None,
+            tolerance: float | None = None):
     """Batch gradient descent theta := theta - alpha/m * Z'(Z theta - y).
 
-    Returns the final theta and the history [(step, cost, theta)] after each step.
+    Runs ``steps`` steps, or stops earlier once the cost moves by at most
+    ``tolerance`` in one step.  Returns the final theta and the history
+    [(step, cost, theta)] after each step.
     """
     theta = np.zeros(mom.ZtZ.shape[0]) if theta0 is None else np.array(theta0, dtype=float)
     history = []
+    last = mom.half_mse(theta)
     for step in range(1, steps + 1):
         theta = theta - alpha * mom.gradient(theta)
-        history.append((step, mom.half_mse(theta), theta.copy()))
+        cost = mom.half_mse(theta)
+        history.append((step, cost, theta.copy()))
+        if tolerance is not None and abs(last - cost) <= tolerance:
+            break
+        last = cost
     return theta, history
 
 

@@ -128,6 +128,18 @@ def housing_price(spark: SparkSession, root: str, area: float = 1650.0, bedrooms
     return spark.createDataFrame(data, "method string, price double")
 
 
+def housing_descent(spark: SparkSession, root: str, steps: int = 50, alpha: float = 0.6,
+                    tolerance: float | None = None) -> DataFrame:
+    """Cost and theta after every step of the scaled housing descent (optionally stopping
+    once the cost moves by at most ``tolerance``)."""
+    rows = _rows(spark, root, "housing", 2, labelled=True)
+    scaler = FT.fit_scaler(rows)
+    scaled = LN.moments(rows, _intercept(scaler.apply(F.col("features"))), F.col("label"), 3)
+    _, history = LN.descent(scaled, alpha, steps, tolerance=tolerance)
+    data = [(s, float(c), [float(v) for v in t]) for s, c, t in history]
+    return spark.createDataFrame(data, "step int, cost double, theta array<double>")
+
+
 def linear_least_squares(spark: SparkSession, root: str) -> DataFrame:
     """Closed-form least squares of house price on area and bedrooms (least-norm if singular)."""
     rows = _rows(spark, root, "housing", 2, labelled=True)
@@ -383,3 +395,27 @@ WITH p AS (SELECT label, CAST(1 / (1 + exp(-(-25.16 + 0.206 * features[1] + 0.20
            FROM ({_sql_rows('admissions', 2, 'AND label IS NOT NULL')}))
 SELECT 100 * avg(CAST(pred = label AS DOUBLE)) AS accuracy_pct, 1 - avg(CAST(pred = label AS DOUBLE)) AS error_rate FROM p
 """
+
+HOUSING_DESCENT_SQL = f"""
+WITH RECURSIVE r AS ({_sql_rows('housing', 2, 'AND label IS NOT NULL')}),
+s AS (SELECT avg(features[1]) AS m1, stddev_samp(features[1]) AS s1,
+             avg(features[2]) AS m2, stddev_samp(features[2]) AS s2 FROM r),
+z AS (SELECT CASE WHEN s1 > 0 THEN (features[1] - m1) / s1 ELSE 0 END AS a,
+             CASE WHEN s2 > 0 THEN (features[2] - m2) / s2 ELSE 0 END AS b, label AS y FROM r, s),
+m AS (SELECT count(*) * 1.0 AS n, sum(a) AS sa, sum(b) AS sb, sum(a * a) AS saa, sum(a * b) AS sab,
+             sum(b * b) AS sbb, sum(y) AS sy, sum(a * y) AS say, sum(b * y) AS sby, sum(y * y) AS syy FROM z),
+d(step, t0, t1, t2) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT step + 1,
+         t0 - 0.6 / n * (n * t0 + sa * t1 + sb * t2 - sy),
+         t1 - 0.6 / n * (sa * t0 + saa * t1 + sab * t2 - say),
+         t2 - 0.6 / n * (sb * t0 + sab * t1 + sbb * t2 - sby)
+  FROM d, m WHERE step < 50
+)
+SELECT CAST(step AS INTEGER) AS step,
+       (n * t0 * t0 + saa * t1 * t1 + sbb * t2 * t2 + 2 * (sa * t0 * t1 + sb * t0 * t2 + sab * t1 * t2)
+        - 2 * (sy * t0 + say * t1 + sby * t2) + syy) / (2 * n) AS cost,
+       [t0, t1, t2] AS theta
+FROM d, m WHERE step > 0
+"""
