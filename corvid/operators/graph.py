@@ -26,17 +26,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return cached.checkpoint(eager=True)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Both directions of every non-self link (repeats kept)."""
+    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
+    return e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every non-self link, deduplicated."""
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    return e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    return _both_ways(edges).distinct()
 
 
 def _large_star(adj: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     out = adj.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _undirected(out.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    # Repeats are harmless to the small star that follows (min and join), which
+    # deduplicates its own output, so this side skips a distinct.
+    return _both_ways(out.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def _small_star(adj: DataFrame) -> DataFrame:
