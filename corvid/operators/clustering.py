@@ -80,8 +80,10 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
         .where(F.col("cluster") <= k)
     checkpoint_root(spark)
     cents = cents.persist().checkpoint()
+    # Centroid lists hold one row per group; decide once whether they can be broadcast.
+    small = cents.select(group).distinct().limit(GROUP_BROADCAST_LIMIT + 1).count() <= GROUP_BROADCAST_LIMIT
     for r in range(1, rounds + 1):
-        assigned = assign_in_group(points, cents, group, features)
+        assigned = assign_in_group(points, cents, group, features, small)
         means = assigned.groupBy(group, "cluster").agg(*[F.avg(c).alias(c) for c in features])
         nxt = cents.alias("o").join(means.alias("n"), [group, "cluster"], "left").select(
             group, "cluster", *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in features])
@@ -93,10 +95,21 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
     return cents
 
 
-def assign_in_group(points: DataFrame, cents: DataFrame, group: str, features: list[str]) -> DataFrame:
-    """Add ``cluster``: the nearest centroid of the point's own group (lowest number on ties)."""
+GROUP_BROADCAST_LIMIT = 200_000
+
+
+def assign_in_group(points: DataFrame, cents: DataFrame, group: str, features: list[str],
+                    broadcast: bool | None = None) -> DataFrame:
+    """Add ``cluster``: the nearest centroid of the point's own group (lowest number on ties).
+
+    ``broadcast``: whether the per-group centroid lists (at most k entries each)
+    are small enough to copy to every task; checked here when not given.
+    """
     lists = cents.groupBy(group).agg(F.collect_list(F.struct("cluster", *features)).alias("_c"))
-    lists = bounded_broadcast(lists, 200_000)
+    if broadcast is None:
+        lists = bounded_broadcast(lists, GROUP_BROADCAST_LIMIT)
+    elif broadcast:
+        lists = F.broadcast(lists)
 
     def dist(c):
         total = F.lit(0.0)

@@ -200,3 +200,19 @@ def test_svm_primal_matches_dual(spark):
     z = np.hstack([np.ones((60, 1)), x])
     w = _svm_dual_reference(z, y01 * 2 - 1, 1.0)
     assert np.allclose(theta[1:], w, atol=1e-6)
+
+
+def test_image_compression_laws(spark, sf0001):
+    from corvid.plans import unsupervised
+
+    out = unsupervised.image_compression(spark, sf0001).toPandas()
+    px = spark.read.parquet(f"{sf0001}/image_pixels.parquet").dropDuplicates(["image_id", "y", "x"]).toPandas()
+    merged = out.merge(px, on=["image_id", "y", "x"], suffixes=("_out", "_in"))
+    assert len(out) == len(px) == len(merged)
+    for _, g in merged.groupby("image_id"):
+        colours = g[["red_out", "green_out", "blue_out"]].drop_duplicates().to_numpy()
+        assert len(colours) <= 16
+        own = g[["red_in", "green_in", "blue_in"]].to_numpy() / 255.0
+        d = ((own[:, None, :] - colours[None, :, :]) ** 2).sum(-1)
+        got = ((own - g[["red_out", "green_out", "blue_out"]].to_numpy()) ** 2).sum(-1)
+        assert np.all(got <= d.min(axis=1) + 1e-12)
