@@ -216,3 +216,18 @@ def test_image_compression_laws(spark, sf0001):
         d = ((own[:, None, :] - colours[None, :, :]) ** 2).sum(-1)
         got = ((own - g[["red_out", "green_out", "blue_out"]].to_numpy()) ** 2).sum(-1)
         assert np.all(got <= d.min(axis=1) + 1e-12)
+
+
+def test_car_clusters_laws(spark, sf001):
+    from collections import Counter
+
+    from corvid.plans import unsupervised
+
+    rows = unsupervised.car_clusters(spark, sf001).collect()
+    cars = spark.read.parquet(f"{sf001}/points.parquet").where("dataset = 'cars'").toPandas()
+    cars = cars[cars.features.map(lambda f: len(f) == 11 and all(v == v for v in f))]
+    assert len(rows) <= 4
+    listed = Counter(n for r in rows for n in r.names)
+    assert listed == Counter(cars.name)
+    assert all(list(r.names) == sorted(r.names) for r in rows)
+    assert len({r.cluster for r in rows}) == len(rows)
