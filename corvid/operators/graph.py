@@ -101,32 +101,34 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Hop distance along directed links from ``source``; null when unreachable.
 
-    Breadth-first: each round joins the pages reached in the previous round to
-    the (deduplicated) links and keeps the targets not reached yet.  The links
-    are hash-partitioned by source page once and checkpointed, so a round
-    shuffles only the frontier; the reached table is checkpointed every round,
-    so every round's plan has the same small size.  Rounds equal the source's
-    eccentricity.
+    Breadth-first: each round joins the previous round's new pages to the
+    (deduplicated) links and keeps the targets not reached yet.  The links are
+    hash-partitioned by source page once and checkpointed, so a round shuffles
+    only the frontier.  Only each round's new frontier is checkpointed, so the
+    rounds write every page once in total; the reached set is the union of the
+    checkpointed frontiers, whose plan grows by one scan per round.  Rounds
+    equal the source's eccentricity.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = _cut(edges.select("src", "dst").distinct().repartition(parts, "src"))
-    reached = _cut(vertices.where(F.col("page_id") == F.lit(source)).select(
-        "page_id", F.lit(0).cast("long").alias("distance")))
-    size = reached.count()
-    for depth in range(1, max_rounds + 1):
-        frontier = reached.where(F.col("distance") == depth - 1).select("page_id")
-        step = frontier.repartition(parts, "page_id").join(links, F.col("page_id") == F.col("src")) \
-            .select(F.col("dst").alias("page_id")).distinct()
-        new = step.join(reached.select("page_id"), "page_id", "left_anti") \
-            .select("page_id", F.lit(depth).cast("long").alias("distance"))
-        grown = _cut(reached.union(new))
-        new_size = grown.count()
-        reached.unpersist()
-        reached = grown
-        if new_size == size:
-            break
-        size = new_size
-    else:
-        raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
+    frontiers = [_cut(vertices.where(F.col("page_id") == F.lit(source)).select(
+        "page_id", F.lit(0).cast("long").alias("distance")))]
+    if frontiers[0].count() > 0:
+        for depth in range(1, max_rounds + 1):
+            step = frontiers[-1].select("page_id").repartition(parts, "page_id") \
+                .join(links, F.col("page_id") == F.col("src")).select(F.col("dst").alias("page_id")).distinct()
+            seen = frontiers[0].select("page_id")
+            for f in frontiers[1:]:
+                seen = seen.union(f.select("page_id"))
+            new = _cut(step.join(seen, "page_id", "left_anti").select(
+                "page_id", F.lit(depth).cast("long").alias("distance")))
+            if new.count() == 0:
+                break
+            frontiers.append(new)
+        else:
+            raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
+    reached = frontiers[0]
+    for f in frontiers[1:]:
+        reached = reached.union(f)
     return vertices.select("page_id").join(reached, "page_id", "left").select("page_id", "distance")
