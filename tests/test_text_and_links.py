@@ -166,3 +166,9 @@ def test_hot_keys_counted_exactly(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(8)
     assert {r.word: r["count"] for r in W.word_count(df).collect()} == dict(Counter(words))
     assert W.top_n(W.word_count(df), 1).first().word == "hot"
+
+
+def test_shortest_paths_without_source_vertex(spark):
+    edges = spark.createDataFrame([(2, 3), (3, 4)], "src long, dst long")
+    verts = spark.createDataFrame([(2,), (3,), (4,)], "page_id long")
+    assert {r.page_id: r.distance for r in G.shortest_paths(verts, edges, 1).collect()} == {2: None, 3: None, 4: None}
