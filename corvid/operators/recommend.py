@@ -149,22 +149,23 @@ def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, sweeps: i
     # The item side is bounded by the catalogue; broadcast it when its size allows.
     small_items = items.count() <= 5_000_000
     users = None
+    # Caches of uncut sweeps are materialized by the next checkpoint, then released.
+    pending = [items]
     for sweep in range(1, sweeps + 1):
         cut = sweep % 3 == 0 or sweep == sweeps
         side = F.broadcast(items) if small_items else items
         joined = cells.join(side, "item_id")
         new_users = _solve_batches(_normal_sums(joined, "user_id", "factors", "v", rank), "user_id", lam, rank)
-        old = users
         users = new_users.persist().checkpoint() if cut else new_users.persist()
-        users.count()
-        if old is not None:
-            old.unpersist()
         joined = cells.join(users, "user_id")
         new_items = _solve_batches(_normal_sums(joined, "item_id", "factors", "v", rank), "item_id", lam, rank)
-        old = items
         items = new_items.persist().checkpoint() if cut else new_items.persist()
-        items.count()
-        old.unpersist()
+        if cut:
+            for df in pending:
+                df.unpersist()
+            pending = [users, items]
+        else:
+            pending += [users, items]
     return items, users
 
 
