@@ -82,16 +82,22 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
     cents = cents.persist().checkpoint()
     # Centroid lists hold one row per group; decide once whether they can be broadcast.
     small = cents.select(group).distinct().limit(GROUP_BROADCAST_LIMIT + 1).count() <= GROUP_BROADCAST_LIMIT
+    # Caches of uncut rounds are materialized by the next checkpoint, then released.
+    pending = [cents]
     for r in range(1, rounds + 1):
         assigned = assign_in_group(points, cents, group, features, small)
         means = assigned.groupBy(group, "cluster").agg(*[F.avg(c).alias(c) for c in features])
         nxt = cents.alias("o").join(means.alias("n"), [group, "cluster"], "left").select(
             group, "cluster", *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in features])
-        old = cents
-        # Centroid tables are small; cache each round, cut lineage every third.
-        cents = nxt.persist().checkpoint() if r % 3 == 0 else nxt.persist()
-        cents.count()
-        old.unpersist()
+        # Centroid tables are small; cache each round, cut lineage every third and at the end.
+        cut = r % 3 == 0 or r == rounds
+        cents = nxt.persist().checkpoint() if cut else nxt.persist()
+        if cut:
+            for df in pending:
+                df.unpersist()
+            pending = [cents]
+        else:
+            pending.append(cents)
     return cents
 
 
