@@ -231,3 +231,17 @@ def test_car_clusters_laws(spark, sf001):
     assert listed == Counter(cars.name)
     assert all(list(r.names) == sorted(r.names) for r in rows)
     assert len({r.cluster for r in rows}) == len(rows)
+
+
+def test_lloyd_rounds_never_raise_the_objective(spark, sf001):
+    from corvid.plans import unsupervised
+
+    hist = unsupervised.kmeans_history(spark, sf001).toPandas()
+    pts = spark.read.parquet(f"{sf001}/points.parquet").where("dataset = 'servers'").toPandas()
+    x = np.vstack([f for f in pts.features if len(f) == 2 and all(v == v for v in f)])
+
+    def objective(cents):
+        return ((x[:, None, :] - cents[None, :, :]) ** 2).sum(-1).min(1).sum()
+
+    values = [objective(np.vstack(g.sort_values("cluster").centroid.values)) for _, g in hist.groupby("round")]
+    assert all(b <= a + 1e-9 for a, b in zip(values, values[1:]))
