@@ -245,3 +245,16 @@ def test_lloyd_rounds_never_raise_the_objective(spark, sf001):
 
     values = [objective(np.vstack(g.sort_values("cluster").centroid.values)) for _, g in hist.groupby("round")]
     assert all(b <= a + 1e-9 for a, b in zip(values, values[1:]))
+
+
+def test_pca_fit_orthonormal_and_signed(spark, sf001):
+    from corvid.plans import unsupervised
+
+    rows = sorted(unsupervised.pca_fit(spark, sf001).collect(), key=lambda r: r.component)
+    u = np.array([r.vector for r in rows]).T
+    assert np.allclose(u.T @ u, np.eye(u.shape[1]), atol=1e-9)
+    assert all(a >= b - 1e-12 for a, b in zip([r.eigenvalue for r in rows], [r.eigenvalue for r in rows][1:]))
+    for j in range(u.shape[1]):
+        col = u[:, j]
+        first = int(np.argmax(np.abs(col) >= np.abs(col).max() - 1e-9))
+        assert col[first] > 0
