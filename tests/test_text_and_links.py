@@ -172,3 +172,17 @@ def test_shortest_paths_without_source_vertex(spark):
     edges = spark.createDataFrame([(2, 3), (3, 4)], "src long, dst long")
     verts = spark.createDataFrame([(2,), (3,), (4,)], "page_id long")
     assert {r.page_id: r.distance for r in G.shortest_paths(verts, edges, 1).collect()} == {2: None, 3: None, 4: None}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rng = random.Random(5)
+    # Made-up title lines for the test.
+    lines = [(i, " ".join(rng.choice(["Alpha", "beta", "the", "Gamma_delta", "x(y)"]) for _ in range(6)))
+             for i in range(2000)]
+    stops = spark.createDataFrame([("the",)], "word string")
+    results = []
+    for parts in (1, 7, 13):
+        df = spark.createDataFrame(lines, "line_id long, value string").repartition(parts)
+        words = df.select(F.explode(title_tokens(F.col("value"))).alias("word"))
+        results.append(sorted(tuple(r) for r in W.word_count(W.drop_stop_words(words, stops)).collect()))
+    assert results[0] == results[1] == results[2]
