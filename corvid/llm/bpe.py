@@ -27,7 +27,7 @@ from corvid.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 WHITE_SPACE = regex.compile(r"\s+")
 #: Distinct words whose path a task remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -151,10 +151,12 @@ class Tokenizer:
     def _add(self, run: str) -> tuple[list[int], str, str]:
         """Encode the words of a run without white space, and remember the result."""
         path = []
-        for word in self.words(run):
-            if word not in self.paths:
-                self.paths[word] = self.automaton.encode("".join([self.symbols[b] for b in word.encode()]))
-            path += self.paths[word]
+        # Letters alone are one word.
+        for word in [run] if run.isalpha() else self.words(run):
+            if (ids := self.paths.get(word)) is None:
+                symbols = word if word.isascii() and word.isalpha() else "".join([self.symbols[b] for b in word.encode()])
+                ids = self.paths[word] = self.automaton.encode(symbols)
+            path += ids
         if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
             self.paths.clear()
