@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.functions.joins import bounded_broadcast
 from corvid.session import ship_package
 from corvid.tables import read_table
 
@@ -127,7 +128,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     weights = document_weights(labelled)
     counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("texts") < per_language * 1_000_000
-    sample = labelled.join(counts, "lang").where(picked).select("lang", "text")
+    sample = labelled.join(bounded_broadcast(counts), "lang").where(picked).select("lang", "text")
     blank = Model(weights, [], np.empty(0), np.empty(0))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
