@@ -65,7 +65,7 @@ def normalize_email(body: Column) -> Column:
     text = F.regexp_replace(text, r"<[^<>]+>", " ")
     text = F.regexp_replace(text, r"[0-9]+", "number")
     text = F.regexp_replace(text, r"(http|https)://[^\s]*", "httpaddr")
-    text = F.regexp_replace(text, r"[^\s]+@[^\s]+", "emailaddr")
+    text = F.regexp_replace(text, r"[^\s]*@[^\s]*", "emailaddr")
     text = F.regexp_replace(text, r"[$]+", "dollar")
     pieces = F.split(text, EMAIL_SPLIT_PATTERN, -1)
     cleaned = F.transform(pieces, lambda p: F.regexp_replace(p, r"[^a-zA-Z0-9]", ""))

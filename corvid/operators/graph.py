@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from corvid.session import checkpoint_root
 
-MAX_ROUNDS = 500
+# Breadth-first rounds between merges of the reached pages into one table.
+MERGE_EVERY = 16
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def _cut(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     cached = df.persist()
-    return cached.checkpoint(eager=True)
+    kept = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return kept
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -59,19 +62,7 @@ def _small_star(adj: DataFrame) -> DataFrame:
     return _undirected(spokes.union(hubs))
 
 
-# Rounds between reliable checkpoints.  A round reads the previous state more
-# than once, so an uncut plan doubles in size every round: keep this at 1.
-CHECKPOINT_EVERY = 1
-
-
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    """Cache this round's state; every CHECKPOINT_EVERY rounds also cut its lineage."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return _cut(df)
-    return df.persist()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its (undirected) component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -81,54 +72,41 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     smallest id.  A vertex without links is its own component.
     """
     adj = _cut(_undirected(edges))
-    size = adj.count()
-    for round_no in range(1, max_rounds + 1):
-        after = _keep(_small_star(_large_star(adj)), round_no)
+    size, changed = adj.count(), True
+    while changed:
+        # A round reads the previous state more than once, so each is checkpointed.
+        after = _cut(_small_star(_large_star(adj)))
         new_size = after.count()
         # Both are duplicate-free, so equal sizes plus inclusion means no change.
         changed = new_size != size or after.join(adj, ["u", "v"], "left_anti").limit(1).count() > 0
-        adj.unpersist()
         adj, size = after, new_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return vertices.select("page_id").join(labels, F.col("page_id") == F.col("u"), "left") \
         .select("page_id", F.coalesce(F.col("component"), F.col("page_id")).alias("component"))
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Hop distance along directed links from ``source``; null when unreachable.
 
-    Breadth-first: each round joins the previous round's new pages to the
-    (deduplicated) links and keeps the targets not reached yet.  The links are
-    hash-partitioned by source page once and checkpointed, so a round shuffles
-    only the frontier.  Only each round's new frontier is checkpointed, so the
-    rounds write every page once in total; the reached set is the union of the
-    checkpointed frontiers, whose plan grows by one scan per round.  Rounds
-    equal the source's eccentricity.
+    Breadth-first, until a round reaches no new page.  The deduplicated links are cached
+    in their partitioning by source page, so a round shuffles only its frontier.  Each
+    frontier is checkpointed, and every MERGE_EVERY rounds the pages reached so far
+    become one table, so that plans stay short on long chains.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _cut(edges.select("src", "dst").distinct().repartition(parts, "src"))
-    frontiers = [_cut(vertices.where(F.col("page_id") == F.lit(source)).select(
-        "page_id", F.lit(0).cast("long").alias("distance")))]
-    if frontiers[0].count() > 0:
-        for depth in range(1, max_rounds + 1):
-            step = frontiers[-1].select("page_id").repartition(parts, "page_id") \
-                .join(links, F.col("page_id") == F.col("src")).select(F.col("dst").alias("page_id")).distinct()
-            seen = frontiers[0].select("page_id")
-            for f in frontiers[1:]:
-                seen = seen.union(f.select("page_id"))
-            new = _cut(step.join(seen, "page_id", "left_anti").select(
-                "page_id", F.lit(depth).cast("long").alias("distance")))
-            if new.count() == 0:
-                break
-            frontiers.append(new)
-        else:
-            raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
-    reached = frontiers[0]
-    for f in frontiers[1:]:
-        reached = reached.union(f)
+    links = edges.select("src", "dst").distinct().repartition(parts, "src").persist()
+    frontier = _cut(vertices.where(F.col("page_id") == F.lit(source)).select(
+        "page_id", F.lit(0).cast("long").alias("distance")))
+    reached, depth = frontier, 0
+    while not frontier.isEmpty():
+        depth += 1
+        step = frontier.select("page_id").repartition(parts, "page_id") \
+            .join(links, F.col("page_id") == F.col("src")).select(F.col("dst").alias("page_id")).distinct()
+        frontier = _cut(step.join(reached.select("page_id"), "page_id", "left_anti").select(
+            "page_id", F.lit(depth).cast("long").alias("distance")))
+        reached = reached.union(frontier)
+        if depth % MERGE_EVERY == 0:
+            reached = _cut(reached.coalesce(parts))
+    links.unpersist()
     return vertices.select("page_id").join(reached, "page_id", "left").select("page_id", "distance")

@@ -25,6 +25,8 @@ from corvid.session import checkpoint_root, ship_package
 # Items scored per block; a user's candidates beyond one block are merged from
 # per-block top-k lists.
 ITEM_BLOCK = 50_000
+# Scores (user x item) that a task holds at once: 32 MB.
+SCORES_AT_ONCE = 4_000_000
 
 
 def observed_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
@@ -231,17 +233,22 @@ def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | Non
                     continue
                 t = column_to_numpy(b.column(1))
                 want = np.minimum(k + column_to_numpy(b.column(2)).astype(np.int64), len(ids))
-                scores = t @ fac.T + bias
-                # ids are ascending, so a stable sort on -score breaks ties to the lower id.
-                order = np.argsort(-scores, axis=1, kind="stable")
                 users_col = column_to_numpy(b.column(0)).astype(np.int64)
                 rows_u, rows_i, rows_s, rows_r = [], [], [], []
-                for r in range(n):
-                    top = order[r, :want[r]]
-                    rows_u.append(np.full(len(top), users_col[r], dtype=np.int64))
-                    rows_i.append(ids[top])
-                    rows_s.append(scores[r, top])
-                    rows_r.append(np.arange(1, len(top) + 1, dtype=np.int32))
+                # A few users at a time, so that the scores held do not grow with the catalogue.
+                step = max(1, SCORES_AT_ONCE // len(ids))
+                for at in range(0, n, step):
+                    scores = t[at:at + step] @ fac.T + bias
+                    most = int(want[at:at + step].max())
+                    least = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most] if most else None
+                    for r, row in enumerate(scores):
+                        # ids are ascending, so a stable sort on -score breaks ties to the lower id.
+                        best = np.flatnonzero(row >= least[r]) if most else np.arange(0)
+                        top = best[np.argsort(-row[best], kind="stable")][:want[at + r]]
+                        rows_u.append(np.full(len(top), users_col[at + r], dtype=np.int64))
+                        rows_i.append(ids[top])
+                        rows_s.append(row[top])
+                        rows_r.append(np.arange(1, len(top) + 1, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(rows_u)), pa.array(np.concatenate(rows_i)),
                      pa.array(np.concatenate(rows_s)), pa.array(np.concatenate(rows_r))],

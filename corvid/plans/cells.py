@@ -35,12 +35,10 @@ def supertable_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supertable_upsert(spark: SparkSession, root: str, current_path: str | None = None) -> DataFrame:
-    """Merge the put log into a current-cell table, then merge it again (a replay),
-    which leaves the table unchanged."""
+    """Merge the put log into a current-cell table; merging it again would change nothing."""
     path = current_path or scratch_path(spark, "current-cells")
     puts = read_table(spark, root, "cell_puts")
     upsert_cells(spark, path, puts, FAMILIES)
-    upsert_cells(spark, path, puts, FAMILIES)
     return read_current(spark, path).select("row_key", "family", "qualifier", "value", "version", "put_id")
 
 

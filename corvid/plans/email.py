@@ -103,7 +103,7 @@ EMAIL_TOKENS_SQL = r"""
 WITH s1 AS (SELECT email_id, regexp_replace(lower(body), '<[^<>]+>', ' ', 'g') AS t FROM emails),
 s2 AS (SELECT email_id, regexp_replace(t, '[0-9]+', 'number', 'g') AS t FROM s1),
 s3 AS (SELECT email_id, regexp_replace(t, '(http|https)://[^\s]*', 'httpaddr', 'g') AS t FROM s2),
-s4 AS (SELECT email_id, regexp_replace(t, '[^\s]+@[^\s]+', 'emailaddr', 'g') AS t FROM s3),
+s4 AS (SELECT email_id, regexp_replace(t, '[^\s]*@[^\s]*', 'emailaddr', 'g') AS t FROM s3),
 s5 AS (SELECT email_id, regexp_replace(t, '[$]+', 'dollar', 'g') AS t FROM s4)
 SELECT email_id, coalesce(list_filter(list_transform(
     regexp_split_to_array(t, '[ \n\r@$/#.\-:&*+=\[\]?!(){},''">_<;%]'),

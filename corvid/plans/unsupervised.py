@@ -65,7 +65,8 @@ def car_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 0, out:
     cars = _rows(spark, root, "cars", 11).select("name", array_to_vector("features").alias("fv"))
     model = KMeans(k=k, initMode="random", maxIter=100, seed=seed, tol=0.0, featuresCol="fv").fit(cars)
     members = model.transform(cars).select(F.col("prediction").cast("int").alias("cluster"), "name")
-    grouped = members.groupBy("cluster").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    grouped = members.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("name"))).alias("rows")) \
+        .select("cluster", F.col("rows.name").alias("names"))
     if out is not None:
         members.select(F.concat_ws("\t", F.col("cluster").cast("string"), "name")).write.text(out)
     return grouped

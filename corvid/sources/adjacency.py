@@ -48,7 +48,7 @@ def parse_adjacency(lines: DataFrame, id_col: str = "line_id", value_col: str =
     toks = F.filter(F.split(F.col(value_col), ADJACENCY_SPLIT, -1), lambda t: t != F.lit(""))
     staged = lines.select(F.col(id_col).alias("line_id"), F.col(value_col).alias("value")) \
         .where(F.col("value").isNotNull()).withColumn("_toks", toks).where(F.size("_toks") > 0) \
-        .withColumn("_ids", F.transform("_toks", lambda t: F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint")))) \
+        .withColumn("_ids", F.transform("_toks", lambda t: F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint")))) \
         .withColumn("_ok", F.forall("_ids", lambda x: x.isNotNull()))
     good = staged.where(F.col("_ok"))
     targets = good.select(

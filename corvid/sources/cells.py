@@ -165,11 +165,12 @@ def upsert_cells(spark: SparkSession, current_path: str, puts: DataFrame, famili
         touched = accepted.select(cell_bucket(buckets).alias("bucket")).distinct()
         old = spark.read.parquet(current_path).join(F.broadcast(touched), "bucket", "left_semi")
         pool = accepted.unionByName(old.select(*PUT_COLUMNS))
-    merged = winning_puts(pool).withColumn("bucket", cell_bucket(buckets)).persist().checkpoint()
+    merged = winning_puts(pool).withColumn("bucket", cell_bucket(buckets)).persist()
+    kept = merged.checkpoint()
+    merged.unpersist()
     # One file per touched bucket.
-    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    kept.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bucket").parquet(current_path)
-    merged.unpersist()
     _write_bucket_count(spark, current_path, buckets)
     return current_path
 
