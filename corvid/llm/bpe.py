@@ -94,7 +94,7 @@ class Automaton:
                 # The new state leads where v led before the gadget.
                 now, state = self.born[state] - 1, self.right[state]
 
-    def encode(self, symbols: str) -> list[int]:
+    def encode(self, symbols: str) -> tuple[int, ...]:
         """The token ids along the path that spells one word.
 
         The longest arc is tried first.  Only one path leads to each position, so a
@@ -113,20 +113,25 @@ class Automaton:
                 stop, token = choices.pop()
                 if stop in dead:
                     continue
-                if not path or arcs.get((path[-1], token)) or self.arc(path[-1], token):
-                    path.append(token)
-                    starts.append(at)
-                    at, most = stop, end
-                    break
+                if path:
+                    follows = arcs.get((path[-1], token))
+                    if follows is None:
+                        follows = self.arc(path[-1], token)
+                    if not follows:
+                        continue
+                path.append(token)
+                starts.append(at)
+                at, most = stop, end
+                break
             else:
                 if not path:
-                    return []
+                    return ()
                 dead.add(at)
                 path.pop()
                 at, most = starts.pop(), at - 1
-        return path
+        return tuple(path)
 
-    def decode(self, path: list[int]) -> str:
+    def decode(self, path: tuple[int, ...]) -> str:
         """The labels of the arcs along a path, parted by spaces."""
         return " ".join([self.labels[i] for i in path])
 
@@ -145,10 +150,11 @@ class Tokenizer:
         self.words = regex.compile(split["pattern"]["Regex"]).findall
         self.symbols = byte_symbols()
         #: Word: its ids.  Run without white space: its ids, the ids as text, and the decoded ids.
-        self.paths: dict[str, list[int]] = {}
-        self.known: dict[str, tuple[list[int], str, str]] = {}
+        #: Tuples of plain values, unlike lists, are not visited by every garbage collection.
+        self.paths: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[tuple[int, ...], str, str]] = {}
 
-    def _add(self, run: str) -> tuple[list[int], str, str]:
+    def _add(self, run: str) -> tuple[tuple[int, ...], str, str]:
         """Encode the words of a run without white space, and remember the result."""
         path = []
         # Letters alone are one word.
@@ -157,18 +163,19 @@ class Tokenizer:
                 symbols = word if word.isascii() and word.isalpha() else "".join([self.symbols[b] for b in word.encode()])
                 ids = self.paths[word] = self.automaton.encode(symbols)
             path += ids
+        path = tuple(path)
         if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
             self.paths.clear()
         found = self.known[run] = path, " ".join(map(str, path)), self.automaton.decode(path)
         return found
 
-    def encode(self, text: str) -> list[tuple[list[int], str, str]]:
+    def encode(self, text: str) -> list[tuple[tuple[int, ...], str, str]]:
         """For each run without white space: its ids, the ids as text, and the decoded ids."""
         known, found = self.known, []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                found.append(([self.special[part]], str(self.special[part]), part))
+                found.append(((self.special[part],), str(self.special[part]), part))
                 continue
             if not part.isascii():
                 # Capital sigma is lower-cased alike at the end of a word.
