@@ -1,10 +1,11 @@
-"""Gaussian anomaly detection: per-feature normal fit, densities, and the F1-best cut-off."""
+"""Gaussian anomaly detection: per-feature and full-covariance normal fits, densities, and the F1-best cut-off."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,45 @@ def fit(df: DataFrame, features: str, d: int) -> Gaussian:
     return Gaussian([float(v) for v in mean], [float(v) for v in var])
 
 
+@dataclass
+class CorrelatedGaussian:
+    """A normal distribution with full covariance, kept as the matrix that whitens its rows."""
+
+    mean: np.ndarray
+    whitening: np.ndarray
+
+    def log_density(self, x: Column) -> Column:
+        """ln of the density: rows are centred, whitened, and measured by their squared length."""
+        d = len(self.mean)
+        centred = [F.get(x, i) - F.lit(float(m)) for i, m in enumerate(self.mean)]
+        total = F.lit(float(np.log(np.diag(self.whitening)).sum() - d / 2 * math.log(2 * math.pi)))
+        for i in range(d):
+            # The whitening matrix is lower triangular.
+            z = sum((centred[j] * F.lit(float(self.whitening[i, j])) for j in range(i + 1)), F.lit(0.0))
+            total = total - F.pow(z, F.lit(2.0)) / 2
+        return total
+
+
+def fit_correlated(df: DataFrame, features: str, d: int) -> CorrelatedGaussian | None:
+    """Mean vector and d x d covariance (divisor m); None without rows or if the covariance is singular."""
+    x = [F.get(F.col(features), i) for i in range(d)]
+    pairs = [(i, j) for i in range(d) for j in range(i + 1)]
+    row = df.agg(*[F.avg(v) for v in x], *[F.covar_pop(x[i], x[j]) for i, j in pairs]).first()
+    if row[0] is None:
+        return None
+    covariance = np.zeros((d, d))
+    for (i, j), value in zip(pairs, row[d:]):
+        covariance[i, j] = covariance[j, i] = value
+    # Scaled to unit variances, so that the features' units do not decide what is singular.
+    scale = np.sqrt(np.diag(covariance))
+    if (scale <= 0).any():
+        return None
+    correlation = covariance / np.outer(scale, scale)
+    if np.linalg.matrix_rank(correlation, tol=1e-10, hermitian=True) < d:
+        return None
+    return CorrelatedGaussian(np.array(row[:d]), np.linalg.inv(np.linalg.cholesky(correlation)) / scale)
+
+
 GRID_STEPS = 1000
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from corvid.session import scratch_path
 from corvid.sources.cells import CellTable, read_current, rows_view, split_puts, upsert_cells, winning_puts
@@ -42,6 +43,19 @@ def supertable_upsert(spark: SparkSession, root: str, current_path: str | None =
     return read_current(spark, path).select("row_key", "family", "qualifier", "value", "version", "put_id")
 
 
+def supertable_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that each cell has held, and the versions from and until which it was current.
+
+    Of puts with equal version the largest put id counts; ``valid_to`` is null for current cells.
+    """
+    accepted, _ = split_puts(read_table(spark, root, "cell_puts"), FAMILIES)
+    cell = ["row_key", "family", "qualifier"]
+    # Rewrites of one version are combined before the shuffle by cell.
+    versions = accepted.groupBy(*cell, "version").agg(F.max(F.struct("put_id", "value")).alias("put"))
+    later = F.lead("version").over(Window.partitionBy(*cell).orderBy("version"))
+    return versions.select(*cell, F.col("version").alias("valid_from"), later.alias("valid_to"), "put.value", "put.put_id")
+
+
 ACCEPTED_PUTS_SQL = """
 SELECT put_id, row_key, family, qualifier, value, version FROM cell_puts
 WHERE family IN ('personal', 'professional')
@@ -56,6 +70,15 @@ SELECT row_key, family, qualifier, value, version, put_id FROM (
 ) WHERE rn = 1
 """
 
+SUPERTABLE_HISTORY_SQL = f"""
+SELECT row_key, family, qualifier, version AS valid_from,
+  lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to, value, put_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, version ORDER BY put_id DESC) AS rn
+  FROM ({ACCEPTED_PUTS_SQL})
+) WHERE rn = 1
+"""
+
 SUPERTABLE_SCAN_SQL = f"""
 SELECT row_key, value FROM ({SUPERTABLE_UPSERT_SQL})
 WHERE family = 'personal' AND qualifier = 'hero' ORDER BY row_key

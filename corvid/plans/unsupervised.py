@@ -12,6 +12,7 @@ from corvid.operators import anomaly as AN
 from corvid.operators import clustering as KM
 from corvid.operators import features as FT
 from corvid.operators import pca as PC
+from corvid.session import scratch_path
 from corvid.tables import read_table
 
 SERVER_CENTROIDS = [[5.0, 25.0], [4.0, 20.0], [10.0, 30.0]]
@@ -151,12 +152,41 @@ def select_threshold(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(eps, f1, flagged.count())], "epsilon double, f1 double, outliers bigint")
 
 
-def server_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Training servers whose density falls below the F1-best validation cut-off."""
-    _eps, _f1, flagged = _threshold(spark, root, "servers", 2)
+def _report_cutoff(spark: SparkSession, eps: float, f1: float, path: str | None) -> None:
+    """Write the chosen cut-off and its F1 as a table of one row."""
+    spark.createDataFrame([(eps, f1)], "epsilon double, f1 double").write.parquet(path or scratch_path(spark, "anomaly-cutoff"))
+
+
+def server_anomalies(spark: SparkSession, root: str, cutoff_out: str | None = None) -> DataFrame:
+    """Training servers whose density falls below the F1-best validation cut-off.
+
+    The cut-off and its F1 are written to ``cutoff_out``, by default below the checkpoint folder.
+    """
+    eps, f1, flagged = _threshold(spark, root, "servers", 2)
+    _report_cutoff(spark, eps, f1, cutoff_out)
     return flagged.select("point_id", "density")
 
 
+def correlated_anomalies(spark: SparkSession, root: str, cutoff_out: str | None = None) -> DataFrame:
+    """Servers whose eleven metrics are unlikely together, by a normal distribution with full covariance.
+
+    Fitted on the training rows; the cut-off is the F1-best one on labelled validation rows
+    and is written like that of ``server_anomalies``.  With a singular covariance,
+    ``log_density`` and ``anomaly`` are null and no cut-off is written.
+    """
+    rows = _rows(spark, root, "servers_wide", 11)
+    g = AN.fit_correlated(_rows(spark, root, "servers_wide", 11, "train"), "features", 11)
+    if g is None:
+        return rows.select("point_id", "split", F.lit(None).cast("double").alias("log_density"),
+                           F.lit(None).cast("boolean").alias("anomaly"))
+    log_density = g.log_density(F.col("features"))
+    eps, f1 = AN.select_threshold(_rows(spark, root, "servers_wide", 11, "validation", labelled=True)
+                                  .select(F.exp(log_density).alias("density"), "label"))
+    _report_cutoff(spark, eps, f1, cutoff_out)
+    return rows.select("point_id", "split", log_density.alias("log_density")) \
+        .withColumn("anomaly", F.exp("log_density") < F.lit(eps))
+
+
 KMEANS_ASSIGN_SQL = """
 SELECT point_id, CAST(CASE
   WHEN d1 <= d2 AND d1 <= d3 THEN 1 WHEN d2 <= d3 THEN 2 ELSE 3 END AS INTEGER) AS cluster

@@ -15,6 +15,7 @@ from corvid.operators import linear as LN
 from corvid.operators import network as NN
 from corvid.operators import pca as PC
 from corvid.operators import recommend as RC
+from corvid.plans import unsupervised
 
 
 def _frame(spark, x, y):
@@ -116,6 +117,30 @@ def test_select_threshold_matches_brute_force(spark):
     assert eps == best_e and abs(f1 - best) < 1e-12
 
 
+def test_correlated_density_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 3)) @ np.array([[1.0, 0.8, 0.0], [0.0, 0.5, 2.0], [0.0, 0.0, 1e-3]]) + 4
+    df = _frame(spark, x, np.zeros(60))
+    g = AN.fit_correlated(df, "features", 3)
+    got = [r[0] for r in df.orderBy("point_id").select(g.log_density(F.col("features"))).collect()]
+    off, covariance = x - x.mean(axis=0), np.cov(x.T, bias=True)
+    distance = np.einsum("ni,ij,nj->n", off, np.linalg.inv(covariance), off)
+    want = -0.5 * (distance + np.linalg.slogdet(covariance)[1] + 3 * math.log(2 * math.pi))
+    assert np.allclose(got, want, atol=1e-6)
+    # As many distinct rows as features span no volume.
+    assert AN.fit_correlated(df.where("point_id < 3"), "features", 3) is None
+    assert AN.fit_correlated(df.where("false"), "features", 3) is None
+
+
+def test_correlated_anomalies_report_their_cutoff(spark, sf001, tmp_path):
+    out = str(tmp_path / "cutoff")
+    found = unsupervised.correlated_anomalies(spark, sf001, out)
+    cutoff = spark.read.parquet(out).first()
+    assert 0 < cutoff["f1"] <= 1
+    wrong = found.where(F.col("anomaly") != (F.exp("log_density") < cutoff["epsilon"])).count()
+    assert wrong == 0 and found.where("anomaly").count() > 0
+
+
 def test_kmeans_update_keeps_empty_cluster(spark):
     df = _frame(spark, [[0.0, 0.0], [1.0, 0.0], [10.0, 10.0]], [0, 0, 0])
     cents = [[0.0, 0.0], [10.0, 10.0], [100.0, 100.0]]
