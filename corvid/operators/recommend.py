@@ -10,6 +10,7 @@ that scores it, so no (user, item) pair is ever a row.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ from corvid.session import checkpoint_root, ship_package
 ITEM_BLOCK = 50_000
 # Scores (user x item) that a task holds at once: 32 MB.
 SCORES_AT_ONCE = 4_000_000
+# Sweeps of a factor fit between two checkpoints.
+SWEEPS_PER_CUT = 3
+# Item factors up to this size are copied to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def observed_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,6 +99,7 @@ def _normal_sums(cells: DataFrame, key: str, fcol: str, value: str, rank: int) -
 
 
 def _solve_batches(sums: DataFrame, key: str, lam: float, rank: int) -> DataFrame:
+    """(key, factors, gain): the ridge solution, and by how much it lowers twice the cost of zero factors."""
     ship_package(sums.sparkSession)
     pairs = [(i, j) for i in range(rank) for j in range(i, rank)]
     cols = [key] + [f"a{i}_{j}" for i, j in pairs] + [f"b{i}" for i in range(rank)]
@@ -113,10 +119,11 @@ def _solve_batches(sums: DataFrame, key: str, lam: float, rank: int) -> DataFram
             sol = np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
             offsets = pa.array(np.arange(0, n * rank + 1, rank, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.ListArray.from_arrays(offsets, pa.array(sol.ravel(), pa.float64()))],
-                names=[key, "factors"])
+                [b.column(0), pa.ListArray.from_arrays(offsets, pa.array(sol.ravel(), pa.float64())),
+                 pa.array((rhs * sol).sum(axis=1))],
+                names=[key, "factors", "gain"])
 
-    return sums.select(*cols).mapInArrow(run, f"{key} long, factors array<double>")
+    return sums.select(*cols).mapInArrow(run, f"{key} long, factors array<double>, gain double")
 
 
 def _hash_normal(id_col: Column, rank: int, seed: int) -> Column:
@@ -135,39 +142,46 @@ def _hash_normal(id_col: Column, rank: int, seed: int) -> Column:
     return F.array(*vals)
 
 
-def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, sweeps: int = 6, seed: int = 0,
-                value: str = "centered"):
+def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, seed: int = 0, value: str = "centered",
+                tolerance: float = 1e-4, max_sweeps: int = 300):
     """ALS on 1/2 sum (x.t - v)^2 + lam/2 (|X|^2 + |T|^2) over observed cells.
 
     Items start from seeded normal values; each sweep solves every user's and
-    then every item's ridge system exactly, so the objective never rises.
+    then every item's ridge system exactly, so the objective never rises.  The fit
+    ends when ``SWEEPS_PER_CUT`` sweeps lower it by less than ``tolerance`` of its
+    value, and warns if ``max_sweeps`` come first.
     Returns (item factors, user factors) as DataFrames (id, factors).
     """
     spark = centred.sparkSession
     checkpoint_root(spark)
     cells = centred.select("user_id", "item_id", F.col(value).alias("v")).persist()
-    items = cells.select("item_id").distinct().select("item_id", _hash_normal(F.col("item_id"), rank, seed)
-                                                       .alias("factors")).persist().checkpoint()
-    # The item side is bounded by the catalogue; broadcast it when its size allows.
-    small_items = items.count() <= 5_000_000
-    users = None
-    # Caches of uncut sweeps are materialized by the next checkpoint, then released.
-    pending = [items]
-    for sweep in range(1, sweeps + 1):
-        cut = sweep % 3 == 0 or sweep == sweeps
-        side = F.broadcast(items) if small_items else items
-        joined = cells.join(side, "item_id")
-        new_users = _solve_batches(_normal_sums(joined, "user_id", "factors", "v", rank), "user_id", lam, rank)
-        users = new_users.persist().checkpoint() if cut else new_users.persist()
-        joined = cells.join(users, "user_id")
-        new_items = _solve_batches(_normal_sums(joined, "item_id", "factors", "v", rank), "item_id", lam, rank)
-        items = new_items.persist().checkpoint() if cut else new_items.persist()
-        if cut:
-            for df in pending:
-                df.unpersist()
-            pending = [users, items]
-        else:
-            pending += [users, items]
+    squares = cells.agg(F.sum(F.col("v") * F.col("v"))).first()[0] or 0.0
+    items = cells.select("item_id").distinct().select("item_id", _hash_normal(F.col("item_id"), rank, seed).alias("factors"))
+    # The catalogue stays the same, so one count decides for all sweeps.
+    place = F.broadcast if items.count() * 8 * (rank + 2) <= BROADCAST_BYTES else lambda side: side
+    before = float("inf")
+    for sweep in range(1, max_sweeps + 1):
+        users = _solve_batches(_normal_sums(cells.join(place(items), "item_id"), "user_id", "factors", "v", rank),
+                               "user_id", lam, rank).drop("gain")
+        if sweep % SWEEPS_PER_CUT == 0:
+            users = users.checkpoint()
+        solved = _solve_batches(_normal_sums(cells.join(users, "user_id"), "item_id", "factors", "v", rank),
+                                "item_id", lam, rank)
+        if sweep % SWEEPS_PER_CUT:
+            items = solved.drop("gain")
+            continue
+        solved = solved.checkpoint()
+        items = solved.drop("gain")
+        # With exact item solutions the squared errors follow from their gains.
+        gain = solved.agg(F.sum("gain")).first()[0] or 0.0
+        penalty = users.agg(F.sum(_dot(F.col("factors"), F.col("factors")))).first()[0] or 0.0
+        now = (squares - gain + lam * penalty) / 2
+        if before - now <= tolerance * now:
+            break
+        before = now
+    else:
+        warnings.warn(f"the factors had not settled after {max_sweeps} sweeps")
+    cells.unpersist()
     return items, users
 
 

@@ -98,11 +98,11 @@ def recommend(spark: SparkSession, root: str, k: int = 10, exclude_rated: bool =
     return _with_titles(spark, root, top)
 
 
-def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int = 6, seed: int = 0,
+def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, seed: int = 0,
                out: str | None = None) -> DataFrame:
     """Rank-10 item and user factors learned from mean-centred observed ratings."""
     centred = RC.center(_observed(spark, root))
-    items, users = RC.fit_factors(centred, RANK, lam, sweeps, seed)
+    items, users = RC.fit_factors(centred, RANK, lam, seed)
     table = items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "factors") \
         .unionByName(users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "factors"))
     if out is not None:
@@ -111,10 +111,10 @@ def factor_fit(spark: SparkSession, root: str, lam: float = 10.0, sweeps: int =
 
 
 def movie_recommendations(spark: SparkSession, root: str, k: int = 10, lam: float = 10.0,
-                          sweeps: int = 6, seed: int = 0) -> DataFrame:
+                          seed: int = 0) -> DataFrame:
     """Learn factors from centred ratings, then each user's top ``k`` items (score + item mean)."""
     centred = RC.center(_observed(spark, root))
-    items, users = RC.fit_factors(centred, RANK, lam, sweeps, seed)
+    items, users = RC.fit_factors(centred, RANK, lam, seed)
     means = RC.item_means(centred.select("user_id", "item_id", "rating"))
     cands = items.join(means, "item_id").select("item_id", "factors", F.col("item_mean").alias("bias"))
     top = RC.top_k(users, cands, k).where(F.col("rank") <= k)

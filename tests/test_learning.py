@@ -190,7 +190,7 @@ def test_als_lowers_objective(spark):
     rows = [(int(u), int(i), float(rng.integers(1, 6))) for u in range(30) for i in range(15) if rng.random() < 0.4]
     obs = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
     centred = RC.center(obs)
-    items, users = RC.fit_factors(centred, rank=3, lam=1.0, sweeps=4)
+    items, users = RC.fit_factors(centred, rank=3, lam=1.0)
     zero_obj = 0.5 * centred.agg(F.sum(F.col("centered") ** 2)).first()[0]
     assert RC.objective(centred, items, users, 1.0, rank=3) < zero_obj
 

@@ -47,7 +47,7 @@ def test_spam_filter_beats_majority(spark, sf001):
 def test_factors_lower_objective_and_error(spark, sf001):
     observed = R._observed(spark, sf001)
     centred = RC.center(observed)
-    items, users = RC.fit_factors(centred, 10, 10.0, 4, 0)
+    items, users = RC.fit_factors(centred, 10, 10.0, tolerance=0.02)
     zero = 0.5 * centred.agg(F.sum(F.col("centered") ** 2)).first()[0]
     assert RC.objective(centred, items, users, 10.0) < zero
     x = items.withColumnRenamed("factors", "x")
