@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from corvid.session import ship_package
 
 
+#: Groups in which the tasks' vectors are added before the last sum.
+MERGE_GROUPS = 256
+
+
 def column_to_numpy(col: pa.Array) -> np.ndarray:
     """A numeric or fixed-width list<double> Arrow column as a 1-D or 2-D float array."""
     if isinstance(col, pa.ChunkedArray):
@@ -50,7 +54,10 @@ def batch_sums(df: DataFrame, columns: list[str], fn: Callable[..., np.ndarray],
 
     ship_package(df.sparkSession)
     partial = df.select(*columns).mapInArrow(run, "s array<double>")
-    total = partial.select(array_to_vector(F.col("s")).alias("v")).select(Summarizer.sum(F.col("v")).alias("t")).first()
+    # Merged in two levels, so that no task reads a vector from every other task.
+    merged = partial.select(array_to_vector("s").alias("v"), (F.spark_partition_id() % MERGE_GROUPS).alias("part")) \
+        .groupBy("part").agg(Summarizer.sum(F.col("v")).alias("v"))
+    total = merged.select(Summarizer.sum(F.col("v")).alias("t")).first()
     if total is None or total["t"] is None:
         return np.zeros(width)
     return total["t"].toArray()

@@ -148,8 +148,12 @@ def stem(word: str) -> str:
 
 
 def stem_column(col):
-    """A vectorized (Arrow) UDF applying ``stem`` to a string column."""
-    return porter_stem(col)
+    """A vectorized (Arrow) UDF applying ``stem`` to a string column.
+
+    Marked as nondeterministic so that the optimizer does not copy it below the
+    ``distinct`` that it follows, where it would run for every occurrence.
+    """
+    return porter_stem.asNondeterministic()(col)
 
 
 @pandas_udf(StringType())

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from corvid.functions.joins import bounded_broadcast
 from corvid.functions.vectors import sq_distance
-from corvid.session import checkpoint_root
+from corvid.session import checkpointed
 
 
 def nearest(features: Column, centroids: Sequence[Sequence[float]]) -> Column:
@@ -71,33 +71,32 @@ def grouped_kmeans(points: DataFrame, group: str, features: list[str], k: int, r
     cluster); an empty cluster keeps its centroid.  Returns the final centroid
     table (group, cluster, features...).
     """
-    spark = points.sparkSession
     points = points.persist()
     distinct = points.select(group, *features).distinct()
     h = F.xxhash64(F.lit(int(seed)), F.col(group), *[F.col(c) for c in features])
     w = Window.partitionBy(group).orderBy(h, *features)
     cents = distinct.select(group, *features, F.row_number().over(w).alias("cluster")) \
         .where(F.col("cluster") <= k)
-    checkpoint_root(spark)
-    cents = cents.persist().checkpoint()
+    cents = checkpointed(cents)
     # Centroid lists hold one row per group; decide once whether they can be broadcast.
     small = cents.select(group).distinct().limit(GROUP_BROADCAST_LIMIT + 1).count() <= GROUP_BROADCAST_LIMIT
     # Caches of uncut rounds are materialized by the next checkpoint, then released.
-    pending = [cents]
+    pending = []
     for r in range(1, rounds + 1):
         assigned = assign_in_group(points, cents, group, features, small)
         means = assigned.groupBy(group, "cluster").agg(*[F.avg(c).alias(c) for c in features])
         nxt = cents.alias("o").join(means.alias("n"), [group, "cluster"], "left").select(
             group, "cluster", *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in features])
         # Centroid tables are small; cache each round, cut lineage every third and at the end.
-        cut = r % 3 == 0 or r == rounds
-        cents = nxt.persist().checkpoint() if cut else nxt.persist()
-        if cut:
+        if r % 3 == 0 or r == rounds:
+            cents = checkpointed(nxt)
             for df in pending:
                 df.unpersist()
-            pending = [cents]
+            pending = []
         else:
+            cents = nxt.persist()
             pending.append(cents)
+    points.unpersist()
     return cents
 
 
@@ -106,7 +105,8 @@ GROUP_BROADCAST_LIMIT = 200_000
 
 def assign_in_group(points: DataFrame, cents: DataFrame, group: str, features: list[str],
                     broadcast: bool | None = None) -> DataFrame:
-    """Add ``cluster``: the nearest centroid of the point's own group (lowest number on ties).
+    """Add ``cluster``, the nearest centroid of the point's own group (lowest number on ties),
+    and ``centroid``, a struct of its features.
 
     ``broadcast``: whether the per-group centroid lists (at most k entries each)
     are small enough to copy to every task; checked here when not given.
@@ -121,9 +121,10 @@ def assign_in_group(points: DataFrame, cents: DataFrame, group: str, features: l
         total = F.lit(0.0)
         for f in features:
             total = total + (c[f] - F.col(f)) * (c[f] - F.col(f))
-        return F.struct(total.alias("d"), c["cluster"].alias("k"))
+        return F.struct(total.alias("d"), c["cluster"].alias("k"), F.struct(*[c[f].alias(f) for f in features]).alias("c"))
 
-    return points.join(lists, group).withColumn("cluster", F.array_min(F.transform("_c", dist))["k"]).drop("_c")
+    found = points.join(lists, group).withColumn("_n", F.array_min(F.transform("_c", dist)))
+    return found.withColumns({"cluster": F.col("_n.k"), "centroid": F.col("_n.c")}).drop("_c", "_n")
 
 
 def seeded_pick(df: DataFrame, k: int, seed: int, key: str) -> DataFrame:

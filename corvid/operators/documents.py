@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corvid.functions.joins import bounded_broadcast
 from corvid.functions.porter import stem_column
 from corvid.functions.text import normalize_email
-from corvid.session import ship_package
+from corvid.session import checkpointed, ship_package
 
 
 def normalized_tokens(docs: DataFrame, id_col: str, body_col: str) -> DataFrame:
@@ -27,27 +27,21 @@ def stem_table(tokens: DataFrame) -> DataFrame:
     return words.select("word", stem_column(F.col("word")).alias("stem"))
 
 
-def encode(tokens: DataFrame, stems: DataFrame, vocab: DataFrame, id_col: str) -> DataFrame:
+def vocabulary_words(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(word, word_id) for every distinct token whose stem is in the vocabulary."""
+    ids = vocab.select("stem", "word_id").where("word_id IS NOT NULL")
+    return checkpointed(stem_table(tokens).join(bounded_broadcast(ids), "stem").select("word", "word_id"))
+
+
+def encode(tokens: DataFrame, vocab: DataFrame, id_col: str) -> DataFrame:
     """(id, word_ids): stems mapped to 1-based vocabulary ids in token order with repeats.
 
-    Tokens are exploded with their positions, joined to the stem table and the
-    (size-checked, broadcast) vocabulary, and regrouped per document; a document
-    with no known word gets an empty array.
+    Tokens look up their ids in a (size-checked, broadcast) table of known words, so
+    frequent words are not gathered in one task; only known ids and their places are
+    then grouped per document.  A document with no known word gets an empty array.
     """
-    exploded = tokens.select(id_col, F.posexplode("tokens").alias("pos", "word"))
-    voc = bounded_broadcast(vocab.select("stem", "word_id"))
-    known = exploded.join(stems, "word").join(voc, "stem")
-    grouped = known.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("pos", "word_id"))).alias("_p"))
-    ids = tokens.select(id_col).join(grouped, id_col, "left")
-    return ids.select(id_col, F.coalesce(F.transform("_p", lambda s: s["word_id"]),
-                                         F.array().cast("array<int>")).alias("word_ids"))
-
-
-def stemmed(tokens: DataFrame, stems: DataFrame, id_col: str) -> DataFrame:
-    """(id, stems): every token replaced by its stem, order and repeats kept."""
-    exploded = tokens.select(id_col, F.posexplode("tokens").alias("pos", "word"))
-    joined = exploded.join(stems, "word")
-    grouped = joined.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_p"))
-    ids = tokens.select(id_col).join(grouped, id_col, "left")
-    return ids.select(id_col, F.coalesce(F.transform("_p", lambda s: s["stem"]),
-                                         F.array().cast("array<string>")).alias("stems"))
+    words = bounded_broadcast(vocabulary_words(tokens, vocab))
+    placed = tokens.select(id_col, F.posexplode_outer("tokens").alias("pos", "word")).join(words, "word", "left")
+    known = F.when(F.col("word_id").isNotNull(), F.struct("pos", "word_id"))
+    return placed.groupBy(id_col).agg(F.array_sort(F.collect_list(known)).alias("_p")) \
+        .select(id_col, F.col("_p.word_id").alias("word_ids"))

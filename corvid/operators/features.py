@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.functions.ordering import with_positions
 from corvid.functions.vectors import exact_width
 
 
@@ -80,3 +81,16 @@ def sample_without_replacement(df: DataFrame, k: int, seed: int, key: str) -> Da
     """
     h = F.xxhash64(F.lit(int(seed)), F.col(key))
     return df.withColumn("_h", h).orderBy("_h", key).limit(k).drop("_h")
+
+
+def sample_with_replacement(df: DataFrame, k: int, seed: int, key: str) -> DataFrame:
+    """``k`` rows drawn independently and uniformly, so that a row may come more than once.
+
+    ``draw`` numbers them from 0.  Each draw picks a position in the order of ``key``,
+    which must be unique for the result not to depend on partitioning.  An empty ``df``
+    gives no rows.
+    """
+    total = df.count()
+    draws = df.sparkSession.range(k if total else 0).select(
+        F.col("id").alias("draw"), (F.pmod(F.xxhash64(F.lit(int(seed)), "id"), F.lit(max(total, 1))) + 1).alias("_at"))
+    return with_positions(df, key, "_at").join(draws, "_at").drop("_at")

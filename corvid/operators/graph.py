@@ -10,25 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.session import checkpoint_root
+from corvid.session import checkpointed
 
 # Breadth-first rounds between merges of the reached pages into one table.
 MERGE_EVERY = 16
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize once and cut lineage with a reliable checkpoint.
-
-    The rows are cached first so that writing the checkpoint does not compute
-    them a second time.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    kept = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return kept
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Both directions of every non-self link (repeats kept)."""
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
@@ -71,11 +58,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     graph diameter.  At the fixed point every component is a star around its
     smallest id.  A vertex without links is its own component.
     """
-    adj = _cut(_undirected(edges))
+    adj = checkpointed(_undirected(edges))
     size, changed = adj.count(), True
     while changed:
         # A round reads the previous state more than once, so each is checkpointed.
-        after = _cut(_small_star(_large_star(adj)))
+        after = checkpointed(_small_star(_large_star(adj)))
         new_size = after.count()
         # Both are duplicate-free, so equal sizes plus inclusion means no change.
         changed = new_size != size or after.join(adj, ["u", "v"], "left_anti").limit(1).count() > 0
@@ -96,17 +83,17 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.select("src", "dst").distinct().repartition(parts, "src").persist()
-    frontier = _cut(vertices.where(F.col("page_id") == F.lit(source)).select(
+    frontier = checkpointed(vertices.where(F.col("page_id") == F.lit(source)).select(
         "page_id", F.lit(0).cast("long").alias("distance")))
     reached, depth = frontier, 0
     while not frontier.isEmpty():
         depth += 1
         step = frontier.select("page_id").repartition(parts, "page_id") \
             .join(links, F.col("page_id") == F.col("src")).select(F.col("dst").alias("page_id")).distinct()
-        frontier = _cut(step.join(reached.select("page_id"), "page_id", "left_anti").select(
+        frontier = checkpointed(step.join(reached.select("page_id"), "page_id", "left_anti").select(
             "page_id", F.lit(depth).cast("long").alias("distance")))
         reached = reached.union(frontier)
         if depth % MERGE_EVERY == 0:
-            reached = _cut(reached.coalesce(parts))
+            reached = checkpointed(reached.coalesce(parts))
     links.unpersist()
     return vertices.select("page_id").join(reached, "page_id", "left").select("page_id", "distance")

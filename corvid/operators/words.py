@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.joins import bounded_broadcast
-from corvid.session import ship_package
+from corvid.session import checkpointed, ship_package
 
 
 def drop_stop_words(words: DataFrame, stop_words: DataFrame, word_col: str = "word",
@@ -139,7 +139,7 @@ def approx_top_words(words: DataFrame, n: int = 10, relative_error: float = 0.00
     summaries = words.select(F.col(word_col).alias("word")).mapInArrow(
         _misra_gries_partition(capacity), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("total"))
-    merged = merged.persist()
+    merged = checkpointed(merged)
     # The (k+1)-th largest merged count: one number brought to the driver.
     tops = merged.orderBy(F.col("total").desc()).limit(capacity + 1) \
         .agg(F.count(F.lit(1)).alias("rows"), F.min("total").alias("low")).first()

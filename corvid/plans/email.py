@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import documents as D
+from corvid.session import checkpointed
 from corvid.tables import read_table
 
 SPAM_C = 0.1
@@ -28,9 +29,7 @@ def stem_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vocab_encode(spark: SparkSession, root: str) -> DataFrame:
-    # Tokens feed both the stem table and the encoding; normalize the bodies once.
-    tokens = _tokens(spark, root).persist()
-    return D.encode(tokens, D.stem_table(tokens), read_table(spark, root, "vocab"), "email_id")
+    return D.encode(_tokens(spark, root), read_table(spark, root, "vocab"), "email_id")
 
 
 def binary_features(spark: SparkSession, root: str) -> DataFrame:
@@ -38,24 +37,26 @@ def binary_features(spark: SparkSession, root: str) -> DataFrame:
     return enc.select("email_id", F.array_sort(F.array_distinct("word_ids")).alias("word_ids"))
 
 
-def _vocab_list(spark, root) -> list[str]:
-    rows = read_table(spark, root, "vocab").select("word_id", "stem").orderBy("word_id").collect()
-    return [r["stem"] for r in rows]
+def _vocab_ids(spark, root) -> list[int]:
+    rows = read_table(spark, root, "vocab").select("word_id").where("word_id IS NOT NULL").distinct()
+    return [r["word_id"] for r in rows.orderBy("word_id").collect()]
 
 
 def spam_model(spark: SparkSession, root: str, c: float = SPAM_C):
     """Fit the linear SVM on binary vocabulary features of labelled training mail.
 
-    Returns (model, featurized emails, vocabulary list).  The objective
+    Returns (model, featurized emails, vocabulary ids in the order of the weights).  The objective
     C * sum(hinge) + |w|^2/2 equals LinearSVC's mean hinge + regParam/2 |w|^2
     with regParam = 1 / (C m), features unstandardized.
     """
     emails = read_table(spark, root, "emails").where(F.col("body").isNotNull())
-    tokens = D.normalized_tokens(emails, "email_id", "body").persist()
-    stems = D.stemmed(tokens, D.stem_table(tokens), "email_id")
-    vocab = _vocab_list(spark, root)
-    featurizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="stems", outputCol="fv", binary=True)
-    feats = featurizer.transform(stems).join(emails.select("email_id", "split", "is_spam"), "email_id").persist()
+    tokens = D.normalized_tokens(emails, "email_id", "body")
+    encoded = D.encode(tokens, read_table(spark, root, "vocab"), "email_id") \
+        .withColumn("words", F.col("word_ids").cast("array<string>"))
+    vocab = _vocab_ids(spark, root)
+    featurizer = CountVectorizerModel.from_vocabulary([str(i) for i in vocab], inputCol="words", outputCol="fv", binary=True)
+    feats = checkpointed(featurizer.transform(encoded).select("email_id", "fv")
+                         .join(emails.select("email_id", "split", "is_spam"), "email_id"))
     train = feats.where((F.col("split") == "train") & F.col("is_spam").isNotNull()) \
         .select("fv", F.col("is_spam").cast("double").alias("label"))
     m = train.count()
@@ -86,8 +87,9 @@ def spam_weights(spark: SparkSession, root: str) -> DataFrame:
     model, _, vocab = spam_model(spark, root)
     weights = model.coefficients.toArray()
     voc = read_table(spark, root, "vocab").select("word_id", "stem")
-    rows = [(s, float(w)) for s, w in zip(vocab, weights)]
-    return voc.join(spark.createDataFrame(rows, "stem string, weight double"), "stem")
+    rows = [(i, float(w)) for i, w in zip(vocab, weights)]
+    return voc.join(spark.createDataFrame(rows, "word_id int, weight double"), "word_id") \
+        .select("stem", "word_id", "weight")
 
 
 def top_predictors(spark: SparkSession, root: str, n: int = 15) -> DataFrame:

@@ -16,40 +16,43 @@ TOP_N = 10
 SOURCE_PAGE = 1
 
 
-def parsed_links(spark: SparkSession, root: str) -> ParsedAdjacency:
-    return parse_adjacency(read_table(spark, root, "link_lines"))
+def parsed_links(spark: SparkSession, root: str, malformed_out: str | None = None) -> ParsedAdjacency:
+    """The parsed link table; its malformed lines are written aside when a folder is given."""
+    parsed = parse_adjacency(read_table(spark, root, "link_lines"))
+    if malformed_out is not None:
+        parsed.malformed.write.parquet(malformed_out)
+    return parsed
 
 
 def read_adjacency(spark: SparkSession, root: str, malformed_out: str | None = None) -> DataFrame:
     """Edge rows (line_id, pos, src, dst); malformed lines optionally written aside."""
-    parsed = parsed_links(spark, root)
-    if malformed_out is not None:
-        parsed.malformed.write.mode("overwrite").parquet(malformed_out)
-    return parsed.targets
+    return parsed_links(spark, root, malformed_out).targets
 
 
 def in_degree(spark: SparkSession, root: str) -> DataFrame:
     return L.in_degree(parsed_links(spark, root).edges)
 
 
-def orphan_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    parsed = parsed_links(spark, root)
+def orphan_pages(spark: SparkSession, root: str, out: str | None = None,
+                 malformed_out: str | None = None) -> DataFrame:
+    parsed = parsed_links(spark, root, malformed_out)
     orphans = L.orphan_pages(parsed.pages, parsed.edges)
     if out is not None:
         orphans.select(F.col("page_id").cast("string")).write.text(out)
     return orphans
 
 
-def top_popular_links(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
-    return L.top_linked(parsed_links(spark, root).edges, n)
+def top_popular_links(spark: SparkSession, root: str, n: int = TOP_N, malformed_out: str | None = None) -> DataFrame:
+    return L.top_linked(parsed_links(spark, root, malformed_out).edges, n)
 
 
 def popularity_league(spark: SparkSession, root: str) -> DataFrame:
     return L.league_rank(parsed_links(spark, root).edges, read_table(spark, root, "leagues"))
 
 
-def connected_components(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    parsed = parsed_links(spark, root)
+def connected_components(spark: SparkSession, root: str, out: str | None = None,
+                         malformed_out: str | None = None) -> DataFrame:
+    parsed = parsed_links(spark, root, malformed_out)
     labels = G.connected_components(parsed.vertices, parsed.edges)
     if out is not None:
         write_key_values(labels, out, "page_id", "component")

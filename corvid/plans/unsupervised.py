@@ -13,6 +13,7 @@ from corvid.operators import clustering as KM
 from corvid.operators import features as FT
 from corvid.operators import pca as PC
 from corvid.session import scratch_path
+from corvid.session import checkpointed
 from corvid.tables import read_table
 
 SERVER_CENTROIDS = [[5.0, 25.0], [4.0, 20.0], [10.0, 30.0]]
@@ -79,13 +80,11 @@ def image_compression(spark: SparkSession, root: str, colours: int = 16, rounds:
     px = read_table(spark, root, "image_pixels").dropDuplicates(["image_id", "y", "x"]).select(
         "image_id", "y", "x", (F.col("red") / 255.0).alias("r"), (F.col("green") / 255.0).alias("g"),
         (F.col("blue") / 255.0).alias("b"))
-    px = px.persist()
+    px = checkpointed(px)
     cents = KM.grouped_kmeans(px, "image_id", ["r", "g", "b"], colours, rounds, seed)
-    final = KM.assign_in_group(px.select("image_id", "y", "x", "r", "g", "b"), cents, "image_id", ["r", "g", "b"])
-    colour = cents.select("image_id", "cluster", F.col("r").alias("red"), F.col("g").alias("green"),
-                          F.col("b").alias("blue"))
-    return final.select("image_id", "y", "x", "cluster").join(colour, ["image_id", "cluster"]) \
-        .select("image_id", "y", "x", "red", "green", "blue")
+    return KM.assign_in_group(px, cents, "image_id", ["r", "g", "b"]).select(
+        "image_id", "y", "x", F.col("centroid.r").alias("red"), F.col("centroid.g").alias("green"),
+        F.col("centroid.b").alias("blue"))
 
 
 # ---------------------------------------------------------------- PCA
@@ -114,7 +113,7 @@ def pca_recover(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
 
 def pca_reduce(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Standardized digit images projected onto their first ``k`` principal components."""
-    rows = _rows(spark, root, "digits", 400).persist()
+    rows = _rows(spark, root, "digits", 400)
     model = PC.fit(rows, "features", 400)
     return PC.project(rows, model, k)
 

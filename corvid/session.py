@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -40,6 +40,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize once and cut lineage with a reliable checkpoint.
+
+    The rows are cached while the checkpoint is written, so that they are not
+    computed a second time; the cache is released again.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    kept = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return kept
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)

@@ -7,7 +7,8 @@ The sink writes each micro-batch's changed counts to ``updates/batch_id=N`` and
 the running top N to ``top/batch_id=N``, overwriting that batch's folder.  A
 batch replayed after a failure therefore rewrites the same rows, and the
 checkpoint makes a restarted query resume where it stopped without counting
-any message twice.
+any message twice.  Every ``COMPACT_EVERY`` batches the counts so far are written to
+``totals/batch_id=N``, so that readers open a bounded number of folders.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from corvid.functions.text import stream_words
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: Batches between two tables of all counts so far.
+COMPACT_EVERY = 100
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state (every message id, every word) in RocksDB on
     local disk instead of executor heap, unless the session already chose."""
@@ -90,6 +95,10 @@ class WordCountSink:
     def updates(self) -> str:
         return os.path.join(self.root, "updates")
 
+    @property
+    def totals(self) -> str:
+        return os.path.join(self.root, "totals")
+
     @property
     def top(self) -> str:
         return os.path.join(self.root, "top")
@@ -99,12 +108,17 @@ class WordCountSink:
         return os.path.join(self.root, "_checkpoint")
 
 
-def _batch_writer(spark: SparkSession, sink: WordCountSink, top_n: int | None):
+def _batch_writer(spark: SparkSession, sink: WordCountSink, top_n: int | None, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("word", F.col("count").cast("long").alias("count"))
-        changed.write.mode("overwrite").parquet(os.path.join(sink.updates, f"batch_id={batch_id}"))
+        written = os.path.join(sink.updates, f"batch_id={batch_id}")
+        batch.select("word", F.col("count").cast("long").alias("count")).write.mode("overwrite").parquet(written)
+        if (batch_id + 1) % compact_every == 0:
+            _counts(spark, sink, batch_id).write.mode("overwrite").parquet(
+                os.path.join(sink.totals, f"batch_id={batch_id}"))
         if top_n is None:
             return
+        # Read back what was written: using the batch again would run it again.
+        changed = spark.read.schema(COUNTS).parquet(written)
         # Counts only rise, so the last top N plus this batch's changed words
         # always contain the new top N.
         pool = changed
@@ -133,6 +147,22 @@ def _list_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+COUNTS = "word string, count long"
+
+
+def _counts(spark: SparkSession, sink: WordCountSink, through: int | None = None) -> DataFrame:
+    """The count of every word after batch ``through`` (default: the last), from the latest
+    totals before it and the updates since; a count never decreases."""
+    totals = [b for b in _list_batches(spark, sink.totals) if through is None or b < through]
+    since = totals[-1] if totals else -1
+    paths = [os.path.join(sink.totals, f"batch_id={b}") for b in totals[-1:]]
+    paths += [os.path.join(sink.updates, f"batch_id={b}") for b in _list_batches(spark, sink.updates)
+              if b > since and (through is None or b <= through)]
+    if not paths:
+        return spark.createDataFrame([], COUNTS)
+    return spark.read.schema(COUNTS).parquet(*paths).groupBy("word").agg(F.max("count").alias("count"))
+
+
 def _latest_top(spark: SparkSession, sink: WordCountSink, before: int | None = None) -> str | None:
     ids = [b for b in _list_batches(spark, sink.top) if before is None or b < before]
     return os.path.join(sink.top, f"batch_id={ids[-1]}") if ids else None
@@ -141,7 +171,7 @@ def _latest_top(spark: SparkSession, sink: WordCountSink, before: int | None = N
 def start_word_count(spark: SparkSession, stream: DataFrame, sink_root: str, *, normalize: bool,
                      stop_words: "list[str] | DataFrame | None" = None, top_n: int | None = None,
                      dedup_horizon: str | None = None, available_now: bool = True,
-                     processing_time: str | None = None):
+                     processing_time: str | None = None, compact_every: int = COMPACT_EVERY):
     """Start the running count; returns the StreamingQuery."""
     use_rocksdb_state(spark)
     sink = WordCountSink(sink_root)
@@ -150,18 +180,15 @@ def start_word_count(spark: SparkSession, stream: DataFrame, sink_root: str, *,
         words = normalize_words(words, stop_words)
     counts = words.groupBy("word").count()
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint) \
-        .foreachBatch(_batch_writer(spark, sink, top_n))
+        .foreachBatch(_batch_writer(spark, sink, top_n, compact_every))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
 def current_counts(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Latest count of every word from the update log (a count never decreases)."""
-    sink = WordCountSink(sink_root)
-    if not _list_batches(spark, sink.updates):
-        return spark.createDataFrame([], "word string, count long")
-    return spark.read.parquet(sink.updates).groupBy("word").agg(F.max("count").alias("count"))
+    """Latest count of every word."""
+    return _counts(spark, WordCountSink(sink_root))
 
 
 def current_top(spark: SparkSession, sink_root: str) -> DataFrame:

@@ -43,6 +43,24 @@ def test_stream_count_survives_restart(spark, tmp_dir):
     assert top == [("world", 3), ("hello", 2), ("world-wide", 1)]
 
 
+def test_totals_survive_compaction_and_restart(spark, tmp_dir):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up messages for the test; one file is one batch.
+    rows = [(i, "f", t, "a b" if i % 2 else "a") for i in range(6)]
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    _write_parts(spark, rows[:5], src, 5)
+    schema = spark.read.parquet(os.path.join(src, "part0")).schema
+    for _ in range(2):
+        stream = S.file_stream(spark, os.path.join(src, "*"), schema)
+        S.start_word_count(spark, stream, out, normalize=False, top_n=1, compact_every=2).awaitTermination()
+        spark.createDataFrame(rows[5:], schema).coalesce(1).write.mode("ignore").parquet(os.path.join(src, "part5"))
+    assert len(S._list_batches(spark, S.WordCountSink(out).totals)) == 3
+    assert {r.word: r["count"] for r in S.current_counts(spark, out).collect()} == {"a": 6, "b": 3}
+    assert [tuple(r) for r in S.current_top(spark, out).collect()] == [("a", 6)]
+
+
 def test_upsert_order_insensitive_and_idempotent(spark, tmp_dir):
     schema = "put_id long, row_key string, family string, qualifier string, value string, version long"
     puts = [(1, "r1", "personal", "hero", "a", 5), (2, "r1", "personal", "hero", "b", 5),
