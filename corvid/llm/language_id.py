@@ -3,7 +3,7 @@
 A text becomes a normalised TF-IDF vector of hashed character bigrams and trigrams.  Each
 language is described by a few centroids, clustered from a sample of labelled texts; the
 centroid with the highest cosine names the language.  A text that lies farther from it
-than any text of the sample did is rejected.
+than every labelled text does from its own is rejected.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 4
 ROUNDS = 10
-#: How much farther than the sample's farthest text a text may lie.
+#: How much farther than the farthest labelled text a text may lie.
 MARGIN = 1.05
+#: No text this near is rejected, however few labelled texts there are: single words of a
+#: known language lie up to 0.86 from its centroids, texts in another script over 0.94.
+LEAST_RADIUS = 0.9
 #: Characters counted at once, so that memory does not grow with the text.
 BLOCK = 1 << 20
 UNKNOWN = "und"
@@ -64,12 +67,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Weights of the n-grams, and the centroids with their languages and radii."""
+    """Weights of the n-grams, the centroids with their languages, and the distance beyond which texts are rejected."""
 
     weights: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    radii: np.ndarray
+    radius: float
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts) * self.weights)
@@ -82,7 +85,7 @@ class Model(NamedTuple):
         cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
-        return self.languages[best], score, bool(1 - score > self.radii[best])
+        return self.languages[best], score, bool(1 - score > self.radius)
 
 
 def document_weights(texts: DataFrame) -> np.ndarray:
@@ -102,8 +105,8 @@ def document_weights(texts: DataFrame) -> np.ndarray:
     return np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
 
-def cluster(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from spread-out starts: unit centroids and their farthest members' distances."""
+def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means from spread-out starts: unit centroids."""
     centroids = unit(vectors.mean(axis=0, keepdims=True))
     while len(centroids) < min(count, len(vectors)):
         centroids = np.vstack((centroids, vectors[np.argmin((vectors @ centroids.T).max(axis=1))]))
@@ -111,16 +114,32 @@ def cluster(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         nearest = (vectors @ centroids.T).argmax(axis=1)
         centroids = unit(np.stack([vectors[nearest == i].sum(axis=0) if (nearest == i).any() else c
                                    for i, c in enumerate(centroids)]))
-    cosines = vectors @ centroids.T
-    nearest, distance = cosines.argmax(axis=1), 1 - cosines.max(axis=1)
-    return centroids, np.array([distance[nearest == i].max(initial=0) for i in range(len(centroids))])
+    return centroids
+
+
+def farthest(texts: DataFrame, model: Model) -> float:
+    """The greatest distance of ``texts.text`` from the nearest centroid; texts without a letter do not count."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = 0.0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                language, score, _ = shared.value.predict(text)
+                if language != UNKNOWN:
+                    most = max(most, 1 - score)
+        yield pa.RecordBatch.from_arrays([pa.array([most])], ["distance"])
+
+    return texts.select("text").mapInArrow(partial, "distance double").agg(F.max("distance")).first()[0] or 0.0
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> Model:
     """Fit on ``labelled`` (doc_id, text, lang), where rows without a language or a letter are left out.
 
     The n-grams are weighted over all rows; the centroids come from about
-    ``per_language`` texts of each language, picked by a hash of the doc_id.
+    ``per_language`` texts of each language, picked by a hash of the doc_id.  One radius
+    holds for all centroids and covers every labelled text, so that a centroid of few
+    texts, as in a rare language, rejects no more than others.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -129,7 +148,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("texts") < per_language * 1_000_000
     sample = labelled.join(bounded_broadcast(counts), "lang").where(picked).select("lang", "text")
-    blank = Model(weights, [], np.empty(0), np.empty(0))
+    blank = Model(weights, [], np.empty(0), LEAST_RADIUS)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,15 +159,14 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
         rows = np.stack(group["vector"].to_list())
         rows = rows[rows.any(axis=1)]
         if not len(rows):
-            return pd.DataFrame({"lang": [], "centroid": [], "radius": []})
-        centres, radii = cluster(rows, centroids)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centres), "radius": radii})
+            return pd.DataFrame({"lang": [], "centroid": []})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(cluster(rows, centroids))})
 
     found = sample.mapInArrow(vectors, "lang string, vector array<float>").groupBy("lang") \
-        .applyInPandas(clusters, "lang string, centroid array<float>, radius double").collect()
+        .applyInPandas(clusters, "lang string, centroid array<float>").collect()
     found.sort(key=lambda r: r["lang"])
-    return Model(weights, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32),
-                 np.array([r["radius"] for r in found]) * MARGIN)
+    model = Model(weights, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32), LEAST_RADIUS)
+    return model._replace(radius=max(LEAST_RADIUS, farthest(labelled, model) * MARGIN))
 
 
 def identify(text: Column, model: Model, spark: SparkSession) -> Column:
