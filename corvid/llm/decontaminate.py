@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from corvid.functions.joins import bounded_broadcast
-from corvid.llm.storage import stored
+from corvid.llm.storage import keyed, stored
 from corvid.tables import read_table
 
 #: Runs of digits, ASCII letters and all characters beyond ASCII.
@@ -133,8 +133,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the rows that share a window of words with the benchmark; all columns stay."""
-    found = contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    rows = keyed(docs)
+    found = contamination(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), benchmark, window)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.storage import stored
+from corvid.llm.storage import keyed, stored
 from corvid.tables import read_table
 
 SALTS = 32
@@ -64,12 +64,18 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; all columns stay.
+    """One row of each text, the one that ``duplicate_groups`` ranks first; all columns stay.
 
-    Rows without a doc_id stay, as nothing names them.
+    Of rows that repeat a doc_id and its text one stays.
     """
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    rows = keyed(docs)
+    texts = rows.select("key", F.col("row.doc_id").alias("doc_id"), F.length(F.coalesce("row.text", F.lit(""))).alias("length"),
+                        content(F.col("row.text")).alias("content")).withColumn("digest", sha256(F.col("content")))
+    rank = F.struct("length", F.bitwise_not("doc_id").alias("not_id"), F.bitwise_not("key").alias("not_key"))
+    salted = texts.withColumn("salt", F.spark_partition_id() % SALTS) \
+        .groupBy("digest", "content", "salt").agg(F.max(rank).alias("best"))
+    kept = salted.groupBy("digest", "content").agg(F.max("best").alias("best")).select(F.bitwise_not("best.not_key").alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 DUPLICATE_REPORT_SQL = r"""

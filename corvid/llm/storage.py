@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corvid.session import scratch_path
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key long, row struct) for every row of ``docs``, stored once.
+
+    The key is unique also where doc_ids are null or repeat, and as it is stored, all
+    readers see the same one.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
