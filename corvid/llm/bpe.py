@@ -3,8 +3,9 @@
 The automaton's states are the tokens just emitted, its arcs the tokens that may follow.
 It starts with an arc between any two bytes.  Each merge (u, v) is compiled, in order, by
 one gadget: the arc from u to v is cut, a new token uv can be reached wherever u could be
-followed by v, and its state leads where v's state leads.  A word then has exactly one
-path whose labels spell it, which is its BPE encoding.
+followed by v, and its state leads where v's state leads.  Every string then has exactly one
+path whose labels spell it, which is its BPE encoding.  The finished arcs are stored as a
+table of bits, and a word is encoded by looking up its transitions from left to right.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from corvid.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 WHITE_SPACE = regex.compile(r"\s+")
-#: Distinct words whose path a task remembers.
-KNOWN_WORDS = 500_000
+#: Distinct words whose path a task remembers, and the most characters of such a word.
+KNOWN_WORDS = 150_000
+KNOWN_LENGTH = 64
 
 
 def byte_symbols() -> list[str]:
@@ -40,96 +42,99 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+def _distinct_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a table of bytes, and for each row the place of its like."""
+    whole = np.ascontiguousarray(table).view(np.dtype((np.void, table.shape[1]))).ravel()
+    _, first, place = np.unique(whole, return_index=True, return_inverse=True)
+    return table[first], place
+
+
 class Automaton:
-    """States, arcs and labels compiled from a vocabulary and its merges, in order."""
+    """Transitions and labels compiled from a vocabulary and its merges, in order.
+
+    A transition is (token, length of its label, byte and bit in the row of the state that
+    it leaves, first byte of the row of the state that it enters).
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
         self.labels = {i: label for label, i in vocabulary.items()}
-        #: Spellings of labels: the signs that continue one, and the token it completes
-        #: within a word and at its end.
-        self.spelling: list = [{}, None, None]
-        for label, token in vocabulary.items():
-            node = self.spelling
-            for sign in label.removesuffix(word_end):
-                node = node[0].setdefault(sign, [{}, None, None])
-            if not word_end or not label.endswith(word_end):
-                node[1] = token
-            if label.endswith(word_end):
-                node[2] = token
-        #: When a token's state was added, and the states that its gadget copied from.
-        self.born = [0] * (max(vocabulary.values(), default=-1) + 1)
-        self.left, self.right = self.born.copy(), self.born.copy()
-        self.cut: dict[tuple[int, int], int] = {}
-        for time, (u, v) in enumerate(merges, 1):
-            self._add_gadget(time, vocabulary[u], vocabulary[v], vocabulary[u + v])
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def _add_gadget(self, time: int, u: int, v: int, merged: int) -> None:
-        if self.born[merged]:
-            raise ValueError(f"two merges make the token {self.labels[merged]!r}")
-        self.cut[u, v] = time
-        self.born[merged], self.left[merged], self.right[merged] = time, u, v
-
-    def arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow ``state`` after all gadgets."""
-        known = self.arcs.get((state, token))
-        if known is None:
-            if len(self.arcs) > 4 * KNOWN_WORDS:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self._trace(state, token)
-        return known
-
-    def _trace(self, state: int, token: int) -> bool:
-        """Follow an arc back to the arc it was copied from, up to one between two bytes."""
-        now = len(self.cut)
-        while True:
-            if self.cut.get((state, token), now + 1) <= now:
-                return False
-            if not self.born[state] and not self.born[token]:
-                return True
-            if self.born[token] >= self.born[state]:
-                # The new token is reached from where u was, after u lost its arc to v.
-                now, token = self.born[token], self.left[token]
-            else:
-                # The new state leads where v led before the gadget.
-                now, state = self.born[state] - 1, self.right[state]
+        ends = {label for label in vocabulary if label.endswith(word_end)}
+        inner = [label for label in vocabulary if not word_end or label not in ends]
+        table, places, states = self._compile(vocabulary, merges, inner)
+        width = table.shape[1]
+        #: For each state a row of bits, one per kind of token that may follow.
+        self.table = table.tobytes()
+        arcs = {label: (i, len(label.removesuffix(word_end)), places[label] // 8, 128 >> places[label] % 8,
+                        states.get(label, 0) * width) for label, i in vocabulary.items()}
+        #: Transitions by spelling: those that end a word, and those within one, where () marks the start of longer ones.
+        self.last = {label.removesuffix(word_end): arcs[label] for label in ends}
+        self.within = {label[:n]: () for label in inner for n in range(1, len(label))} | {label: arcs[label] for label in inner}
+
+    @staticmethod
+    def _compile(vocabulary: dict[str, int], merges: list[tuple[str, str]],
+                 inner: list[str]) -> tuple[np.ndarray, dict[str, int], dict[str, int]]:
+        """(table of bits, column of each token, row of each token's state), with one gadget per merge.
+
+        While it grows, the table has a row per token and a bit per state that it may follow.
+        A token that ends a word is never followed and needs no state.
+        """
+        made = {u + v for u, v in merges}
+        rows = {label: row for row, label in enumerate([label for label in vocabulary if label not in made])}
+        states = {label: i for i, label in enumerate(inner)}
+        table = np.zeros((len(rows) + len(merges), len(states) // 8 + 1), np.uint8)
+        for label in rows.keys() & states.keys():
+            table[:len(rows), states[label] // 8] |= np.uint8(1 << states[label] % 8)
+        for u, v in merges:
+            new = len(rows)
+            if u + v in rows:
+                raise ValueError(f"two merges make the token {u + v!r}")
+            if u + v in states:
+                here, there = states[u + v], states[v]
+                table[:new, here // 8] |= (table[:new, there // 8] >> there % 8 & 1) << here % 8
+            table[rows[v], states[u] // 8] &= np.uint8(255 - (1 << states[u] % 8))
+            table[new] = table[rows[u]]
+            rows[u + v] = new
+        # Tokens that may follow the same states become one column, states with the same followers one row.
+        table, token_kind = _distinct_rows(table)
+        by_state = np.packbits(np.unpackbits(table, axis=1, bitorder="little").T, axis=1)
+        table, state_kind = _distinct_rows(by_state)
+        return table, {label: int(token_kind[row]) for label, row in rows.items()}, \
+            {label: int(state_kind[i]) for label, i in states.items()}
 
     def encode(self, symbols: str) -> tuple[int, ...]:
         """The token ids along the path that spells one word.
 
-        The longest arc is tried first.  Only one path leads to each position, so a
-        position from which the walk turned back is never visited again.  A word with
-        signs that the vocabulary lacks has no path and gives no ids.
+        From left to right, the only transition with which a path can reach each position
+        is looked up.  A word with signs that the vocabulary lacks has no path and no ids.
         """
-        path, starts, dead, end = [], [], set(), len(symbols)
-        at, most, arcs = 0, end, self.arcs
-        while at < end:
-            node, choices, stop = self.spelling, [], at
-            while stop < most and (node := node[0].get(symbols[stop])):
-                stop += 1
-                if (token := node[1 if stop < end else 2]) is not None:
-                    choices.append((stop, token))
-            while choices:
-                stop, token = choices.pop()
-                if stop in dead:
-                    continue
-                if path:
-                    follows = arcs.get((path[-1], token))
-                    if follows is None:
-                        follows = self.arc(path[-1], token)
-                    if not follows:
-                        continue
-                path.append(token)
-                starts.append(at)
-                at, most = stop, end
+        table, within, last = self.table, self.within, self.last
+        # A token's own spelling leads to that token.
+        if arc := last.get(symbols):
+            return (arc[0],)
+        end = len(symbols)
+        reached: list[tuple] = [()] * end
+        # Before the first token there is no state, and any token may come.
+        for stop in range(1, end):
+            if (arc := within.get(symbols[:stop])) is None:
                 break
-            else:
-                if not path:
-                    return ()
-                dead.add(at)
-                path.pop()
-                at, most = starts.pop(), at - 1
-        return tuple(path)
+            reached[stop] = arc
+        for at in range(1, end):
+            if not reached[at]:
+                continue
+            row = reached[at][4]
+            if (arc := last.get(symbols[at:])) and table[row + arc[2]] & arc[3]:
+                path = [arc[0]]
+                while at:
+                    token, length, _, _, _ = reached[at]
+                    path.append(token)
+                    at -= length
+                return tuple(reversed(path))
+            for stop in range(at + 1, end):
+                if (arc := within.get(symbols[at:stop])) is None:
+                    break
+                if arc and not reached[stop] and table[row + arc[2]] & arc[3]:
+                    reached[stop] = arc
+        return ()
 
     def decode(self, path: tuple[int, ...]) -> str:
         """The labels of the arcs along a path, parted by spaces."""
@@ -161,13 +166,17 @@ class Tokenizer:
         for word in [run] if run.isalpha() else self.words(run):
             if (ids := self.paths.get(word)) is None:
                 symbols = word if word.isascii() and word.isalpha() else "".join([self.symbols[b] for b in word.encode()])
-                ids = self.paths[word] = self.automaton.encode(symbols)
+                ids = self.automaton.encode(symbols)
+                if len(word) <= KNOWN_LENGTH:
+                    self.paths[word] = ids
             path += ids
         path = tuple(path)
-        if len(self.known) >= KNOWN_WORDS:
+        if max(len(self.known), len(self.paths)) >= KNOWN_WORDS:
             self.known.clear()
             self.paths.clear()
-        found = self.known[run] = path, " ".join(map(str, path)), self.automaton.decode(path)
+        found = path, " ".join(map(str, path)), self.automaton.decode(path)
+        if len(run) <= KNOWN_LENGTH:
+            self.known[run] = found
         return found
 
     def encode(self, text: str) -> list[tuple[tuple[int, ...], str, str]]:
@@ -188,18 +197,13 @@ class Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def loaded(spec: str) -> Tokenizer:
-    """The tokenizer of a vocabulary file's content, kept for a worker's next tasks."""
-    return Tokenizer(json.loads(spec))
-
-
-def read_tokenizer(folder: str, name: str = TOKENIZER) -> str:
-    """The vocabulary file's content, which is sent to the tasks."""
+def read_tokenizer(folder: str, name: str = TOKENIZER) -> Tokenizer:
+    """The compiled tokenizer of a vocabulary file."""
     with open(os.path.join(folder, name), encoding="utf-8") as file:
-        return file.read()
+        return Tokenizer(json.load(file))
 
 
-def encode_texts(docs: DataFrame, spec: str, digests: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, digests: bool = False) -> DataFrame:
     """(doc_id, ids array<int>, decoded string) for every row of ``docs``.
 
     With ``digests``: (doc_id, n_tokens, ids_sha256, decoded_sha256) instead, which spares
@@ -208,7 +212,7 @@ def encode_texts(docs: DataFrame, spec: str, digests: bool = False) -> DataFrame
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(spec)
+    shared = spark.sparkContext.broadcast(tokenizer)
     sha = lambda parts: hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
     def digest_columns(found: list) -> tuple:
@@ -217,12 +221,12 @@ def encode_texts(docs: DataFrame, spec: str, digests: bool = False) -> DataFrame
         return sum([len(f[0]) for f in found]), sha([f[1] for f in found]), sha([f[2] for f in found])
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = loaded(shared.value)
+        words = shared.value
         for batch in rows:
             # A few texts at a time, as ids take several times the memory of the text.
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                encoded = (tokenizer.encode(t or "") for t in part.column(1).to_pylist())
+                encoded = (words.encode(t or "") for t in part.column(1).to_pylist())
                 if digests:
                     n, ids, decoded = zip(*map(digest_columns, encoded))
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
@@ -240,5 +244,5 @@ def encode_texts(docs: DataFrame, spec: str, digests: bool = False) -> DataFrame
 
 def token_report(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Token counts and checksums of every document, its ids and the text decoded from them."""
-    spec = read_tokenizer(folder or os.environ["TOKENIZER_DIR"])
-    return encode_texts(read_table(spark, tables, "documents"), spec, digests=True)
+    tokenizer = read_tokenizer(folder or os.environ["TOKENIZER_DIR"])
+    return encode_texts(read_table(spark, tables, "documents"), tokenizer, digests=True)

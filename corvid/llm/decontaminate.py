@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from corvid.functions.joins import bounded_broadcast
-from corvid.llm.storage import keyed, stored
+from corvid.llm.storage import keyed, stored, without
 from corvid.tables import read_table
 
 #: Runs of digits, ASCII letters and all characters beyond ASCII.
@@ -83,7 +83,7 @@ def proximity_matches(shifted: DataFrame, slack: int = SLACK) -> DataFrame:
         .select("doc_id", "passage").distinct()
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, only_candidates: bool = False) -> DataFrame:
     """For every row of ``docs``: (doc_id, n_words, n_hit, item_ids, near_items).
 
     ``n_hit`` counts the document's words inside any run of ``window`` words that it shares
@@ -91,7 +91,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     as sorted strings, and ``near_items`` counts the passages found by proximity.  Null and
     empty texts have no words, on either side.  Items of equal words are all listed, items
     without an id hit but are not listed.  Rows without a doc_id get no hits; rows that
-    repeat a doc_id are each compared.
+    repeat a doc_id are each compared.  With ``only_candidates``, rows are left out that hold
+    no candidate for a hit.
     """
     passages = stored(benchmark_passages(benchmark), "passages")
     terms = passages.select(F.explode(F.transform("item_words", F.lower)).alias("term")).distinct()
@@ -101,6 +102,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
     found = phrase_candidates(shifted).join(passages, "passage").groupBy(F.col("doc_id").alias("found_in")) \
         .agg(F.collect_set(F.struct("shift", "item_ids", "item_words")).alias("candidates"))
+    if only_candidates:
+        found = stored(found, "candidates")
+        docs = docs.join(bounded_broadcast(found.select(F.col("found_in").alias("doc_id"))), "doc_id", "left_semi")
     near = proximity_matches(shifted).groupBy(F.col("doc_id").alias("near_in")).agg(F.count("*").alias("near_items"))
     texts = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("found_in"), "left") \
         .select("doc_id", words(F.col("text")).alias("words"), "candidates")
@@ -134,8 +138,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the rows that share a window of words with the benchmark; all columns stay."""
     rows = keyed(docs)
-    found = contamination(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), benchmark, window)
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
+    found = contamination(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), benchmark, window, True)
+    # A filter on hits that are not yet stored would be worked out again for each of its parts.
+    hits = stored(found.select(F.col("doc_id").alias("key"), "n_hit"), "benchmark-hits")
+    return without(rows, hits.where("n_hit > 0").select("key"))
 
 
 def contamination_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.storage import keyed, stored
+from corvid.llm.storage import keyed, stored, without
 from corvid.tables import read_table
 
 SALTS = 32
@@ -75,7 +75,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     salted = texts.withColumn("salt", F.spark_partition_id() % SALTS) \
         .groupBy("digest", "content", "salt").agg(F.max(rank).alias("best"))
     kept = salted.groupBy("digest", "content").agg(F.max("best").alias("best")).select(F.bitwise_not("best.not_key").alias("key"))
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    return without(rows, rows.select("key").join(kept, "key", "left_anti"))
 
 
 DUPLICATE_REPORT_SQL = r"""

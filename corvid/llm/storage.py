@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.functions.joins import bounded_broadcast
 from corvid.session import scratch_path
 
 
@@ -26,3 +27,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     readers see the same one.
     """
     return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` documents whose key is not in ``dropped.key``.
+
+    The dropped keys are copied to every task if they are few enough, so that the documents
+    themselves are neither shuffled nor sorted.
+    """
+    return rows.join(bounded_broadcast(stored(dropped, "dropped-keys")), "key", "left_anti").select("row.*")
