@@ -3,7 +3,7 @@
 A text becomes a normalised TF-IDF vector of hashed character bigrams and trigrams.  Each
 language is described by a few centroids, clustered from a sample of labelled texts; the
 centroid with the highest cosine names the language.  A text that lies farther from it
-than every labelled text does from its own is rejected.
+than every labelled text of at least about its length is rejected.
 """
 
 from __future__ import annotations
@@ -27,10 +27,13 @@ SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 4
 ROUNDS = 10
 #: How much farther than the farthest labelled text a text may lie.
-MARGIN = 1.05
-#: No text this near is rejected, however few labelled texts there are: single words of a
-#: known language lie up to 0.86 from its centroids, texts in another script over 0.94.
-LEAST_RADIUS = 0.9
+MARGIN = 1.1
+#: The limit where fewer than ``ENOUGH_TEXTS`` labelled texts are as short as a text: single words of
+#: a known language lie up to 0.86 from its centroids, texts in another script over 0.94.
+WIDE_LIMIT = 0.9
+ENOUGH_TEXTS = 20
+#: Texts are told apart by the power of two that their number of n-grams reaches.
+LENGTHS = 64
 #: Characters counted at once, so that memory does not grow with the text.
 BLOCK = 1 << 20
 UNKNOWN = "und"
@@ -66,13 +69,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length == 0, 1, length)
 
 
+def length_class(counts: np.ndarray) -> int:
+    return int(counts.sum()).bit_length()
+
+
 class Model(NamedTuple):
-    """Weights of the n-grams, the centroids with their languages, and the distance beyond which texts are rejected."""
+    """Weights of the n-grams, the centroids with their languages, and for each length the distance beyond which texts are rejected."""
 
     weights: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    radius: float
+    limits: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts) * self.weights)
@@ -85,7 +92,7 @@ class Model(NamedTuple):
         cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
-        return self.languages[best], score, bool(1 - score > self.radius)
+        return self.languages[best], score, bool(1 - score > self.limits[length_class(counts)])
 
 
 def document_weights(texts: DataFrame) -> np.ndarray:
@@ -117,29 +124,45 @@ def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def farthest(texts: DataFrame, model: Model) -> float:
-    """The greatest distance of ``texts.text`` from the nearest centroid; texts without a letter do not count."""
+def distance_limits(texts: DataFrame, model: Model) -> np.ndarray:
+    """For each length, how far a text may lie from the nearest centroid.
+
+    Longer texts lie nearer.  So the limit is the greatest distance of any of ``texts.text``
+    that is at least half as long, and a little more; texts without a letter do not count.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = 0.0
+        most, seen = np.zeros(LENGTHS), np.zeros(LENGTHS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                language, score, _ = shared.value.predict(text)
+            for text in batch.column(0):
+                language, score, _ = shared.value.predict(text.as_py())
                 if language != UNKNOWN:
-                    most = max(most, 1 - score)
-        yield pa.RecordBatch.from_arrays([pa.array([most])], ["distance"])
-
-    return texts.select("text").mapInArrow(partial, "distance double").agg(F.max("distance")).first()[0] or 0.0
+                    length = length_class(ngram_counts(text.as_py()))
+                    most[length] = max(most[length], 1 - score)
+                    seen[length] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(LENGTHS)), pa.array(most), pa.array(seen)], ["length", "distance", "texts"])
+
+    found = texts.select("text").mapInArrow(partial, "length long, distance double, texts long") \
+        .groupBy("length").agg(F.max("distance").alias("distance"), F.sum("texts").alias("texts")).collect()
+    most, seen = np.zeros(LENGTHS), np.zeros(LENGTHS, np.int64)
+    for row in found:
+        most[row["length"]], seen[row["length"]] = row["distance"], row["texts"]
+    longer = np.maximum.accumulate(most[::-1])[::-1]
+    limits = np.concatenate((longer[:1], longer[:-1])) * MARGIN
+    # No limit is narrower than that of the last length with enough texts beyond it.
+    beyond = np.cumsum(seen[::-1])[::-1] >= ENOUGH_TEXTS
+    limits = np.maximum(limits, limits[beyond].min(initial=WIDE_LIMIT))
+    return np.where(np.cumsum(seen) < ENOUGH_TEXTS, np.maximum(limits, WIDE_LIMIT), limits)
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> Model:
     """Fit on ``labelled`` (doc_id, text, lang), where rows without a language or a letter are left out.
 
     The n-grams are weighted over all rows; the centroids come from about
-    ``per_language`` texts of each language, picked by a hash of the doc_id.  One radius
-    holds for all centroids and covers every labelled text, so that a centroid of few
-    texts, as in a rare language, rejects no more than others.
+    ``per_language`` texts of each language, picked by a hash of the doc_id.  The same limits
+    hold for all centroids and cover every labelled text, so that a centroid of few texts,
+    as in a rare language, rejects no more than others.  Rows that repeat count again.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -148,7 +171,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("texts") < per_language * 1_000_000
     sample = labelled.join(bounded_broadcast(counts), "lang").where(picked).select("lang", "text")
-    blank = Model(weights, [], np.empty(0), LEAST_RADIUS)
+    blank = Model(weights, [], np.empty(0), np.full(LENGTHS, WIDE_LIMIT))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +188,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids:
     found = sample.mapInArrow(vectors, "lang string, vector array<float>").groupBy("lang") \
         .applyInPandas(clusters, "lang string, centroid array<float>").collect()
     found.sort(key=lambda r: r["lang"])
-    model = Model(weights, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32), LEAST_RADIUS)
-    return model._replace(radius=max(LEAST_RADIUS, farthest(labelled, model) * MARGIN))
+    model = Model(weights, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32), blank.limits)
+    return model._replace(limits=distance_limits(labelled, model))
 
 
 def identify(text: Column, model: Model, spark: SparkSession) -> Column:
