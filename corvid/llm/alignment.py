@@ -80,14 +80,14 @@ class Aligner:
             return len(a), len(b), f"{','.join(map(str, a))}|{','.join(map(str, b))}", (a[-1] * many + b[-1],)
         ends_a = dict(zip(accumulate(map(len, spelled_a)), range(1, len(a) + 1)))
         ends_b = dict(zip(accumulate(map(len, spelled_b)), range(1, len(b) + 1)))
-        text_a, text_b = list(map(str, a)), list(map(str, b))
-        groups, links, at_a, at_b = [], [], 0, 0
-        for end in sorted(ends_a.keys() & ends_b.keys()):
-            to_a, to_b = ends_a[end], ends_b[end]
-            groups.append(f"{','.join(text_a[at_a:to_a])}|{','.join(text_b[at_b:to_b])}")
-            links.append(a[to_a - 1] * many + b[to_b - 1])
-            at_a, at_b = to_a, to_b
-        return len(a), len(b), ";".join(groups), tuple(links)
+        common = sorted(ends_a.keys() & ends_b.keys())
+        to_a, to_b = [ends_a[end] for end in common], [ends_b[end] for end in common]
+        if len(common) == len(a) == len(b):
+            groups = [f"{i}|{j}" for i, j in zip(a, b)]
+        else:
+            groups = [f"{a[i] if j - i == 1 else ','.join(map(str, a[i:j]))}|{b[k] if m - k == 1 else ','.join(map(str, b[k:m]))}"
+                      for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)]
+        return len(a), len(b), ";".join(groups), tuple([a[j - 1] * many + b[m - 1] for j, m in zip(to_a, to_b)])
 
     def texts(self, texts: list[str | None]) -> list[tuple[int, int, str, list[int]]]:
         """(ids a, ids b, groups, links) of each text; without tokens (0, 0, "", [])."""
@@ -131,7 +131,7 @@ def align_texts(docs: DataFrame, tokenizers: tuple[str, bytes], digests: bool =
 
     ``groups`` lists the ids that cover the same bytes, as in ``a1,a2|b1;a3|b2,b3``.  With
     ``digests`` it holds the SHA-256 of that list instead, which spares writing what is only
-    compared.  Null and empty texts, and texts that a tokenizer alters, have no tokens.  Rows
+    compared, and ``links`` is a binary column of 32-bit numbers.  Null and empty texts, and texts that a tokenizer alters, have no tokens.  Rows
     that repeat are each aligned; other columns are not read.
     """
     ship_package(docs.sparkSession)
@@ -143,19 +143,28 @@ def align_texts(docs: DataFrame, tokenizers: tuple[str, bytes], digests: bool =
             for at in range(0, len(batch), SLICE):
                 part = batch.slice(at, SLICE)
                 n_a, n_b, groups, links = zip(*aligner.texts(part.column(1).to_pylist()))
+                links = [np.array(found, np.int32) for found in links]
                 if digests:
                     groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                    links = pa.array([found.tobytes() for found in links], pa.binary())
+                else:
+                    links = pa.array(links, pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-                     pa.array([np.array(found, np.int32) for found in links], pa.list_(pa.int32()))],
+                    [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links],
                     ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        batches, "doc_id long, n_a long, n_b long, groups string, links array<int>")
+        batches, f"doc_id long, n_a long, n_b long, groups string, links {'binary' if digests else 'array<int>'}")
+
+
+def flat_links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(number of links of each text, all their links) from a binary column."""
+    found = column.to_pylist()
+    return np.array([len(links) // 4 for links in found], np.int64), np.frombuffer(b"".join(found), np.int32)
 
 
 def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(links in ascending order, how often each occurs in ``aligned.links``).
+    """(links in ascending order, how often each occurs in ``aligned.links``, a binary column).
 
     Two tokens that end together are one the end of the other, so the number of different
     links is bounded by the vocabularies (a few hundred thousand), whatever the corpus.
@@ -163,7 +172,7 @@ def link_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            new, n = np.unique(np.asarray(batch.column(0).flatten()), return_counts=True)
+            new, n = np.unique(flat_links(batch.column(0))[1], return_counts=True)
             links, place = np.unique(np.concatenate((links, new)), return_inverse=True)
             counts = np.bincount(place, np.concatenate((counts, n)), len(links)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
@@ -187,10 +196,9 @@ def usual_links(aligned: DataFrame, b_ids: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = shared.value
         for batch in rows:
-            column = batch.column("links")
-            sizes = np.asarray(column.value_lengths(), np.int64)
+            sizes, here = flat_links(batch.column("links"))
             ends = np.concatenate(([0], np.cumsum(sizes)))
-            place = np.searchsorted(links, np.asarray(column.flatten()))
+            place = np.searchsorted(links, here)
             total = lambda v: np.diff(np.concatenate(([0], np.cumsum(v)))[ends])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in ("doc_id", "n_a", "n_b", "groups")), pa.array(sizes),
