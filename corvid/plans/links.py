@@ -139,3 +139,9 @@ cc(page_id, component) USING KEY (page_id) AS (
 )
 SELECT page_id, component FROM cc
 """
+
+
+def page_rank(spark: SparkSession, root: str, malformed_out: str | None = None) -> DataFrame:
+    """The rank of every page by the links that lead to it, directly and through other pages."""
+    parsed = parsed_links(spark, root, malformed_out)
+    return G.page_rank(parsed.vertices, parsed.edges)

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from corvid.functions.joins import bounded_broadcast
 from corvid.operators import recommend as RC
+from corvid.operators import similar
 from corvid.tables import read_table
 
 RANK = 10
@@ -172,3 +173,29 @@ users AS (SELECT 'user' AS kind, tf.user_id AS id, list(coalesce(gu.s, 0) + 1.5
           GROUP BY tf.user_id)
 SELECT kind, id, gradient, cost FROM (SELECT * FROM items UNION ALL SELECT * FROM users), cost
 """
+
+
+SIMILAR_ITEMS_SQL = """
+WITH observed AS (
+    SELECT user_id, item_id, rating FROM ratings WHERE rating BETWEEN 1 AND 5 AND item_id IN (SELECT item_id FROM item_titles)
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1
+), centered AS (
+    SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY item_id) AS c FROM observed
+), norms AS (SELECT item_id, sqrt(sum(c * c)) AS norm FROM centered GROUP BY item_id HAVING sum(c * c) > 1e-12),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_id, round(sum(a.c * b.c) / (any_value(n.norm) * any_value(m.norm)), 6) AS similarity
+    FROM centered a JOIN centered b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    JOIN norms n ON n.item_id = a.item_id JOIN norms m ON m.item_id = b.item_id GROUP BY a.item_id, b.item_id
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank
+    FROM pairs WHERE similarity > 0
+)
+SELECT r.item_id, r.rank, r.similar_id, t.title, r.similarity FROM ranked r JOIN item_titles t ON t.item_id = r.similar_id WHERE rank <= 10
+"""
+
+
+def similar_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies that the same users rate most alike, for every movie, with titles."""
+    centered = RC.center(_observed(spark, root)).select("user_id", "item_id", F.col("centered").alias("value"))
+    titles = read_table(spark, root, "item_titles").select(F.col("item_id").alias("similar_id"), "title")
+    return similar.similar_items(centered, k).join(titles, "similar_id").select("item_id", "rank", "similar_id", "title", "similarity")
