@@ -37,7 +37,7 @@ class Scaler:
         """(x - mean) / std per position; 0 where the deviation is 0 or undefined."""
         mu = F.array(*[F.lit(float(v)) for v in self.mean])
         sd = F.array(*[F.lit(float(v)) for v in self.std])
-        return F.transform(features, lambda x, i: F.when(sd[i] > 0, (x - mu[i]) / sd[i]).otherwise(F.lit(0.0)))
+        return F.transform(features, lambda x, i: F.when((sd[i] > 0) & ~F.isnan(sd[i]), (x - mu[i]) / sd[i]).otherwise(F.lit(0.0)))
 
     def apply_values(self, values: np.ndarray) -> np.ndarray:
         ok = self.std > 0
@@ -50,13 +50,16 @@ class Scaler:
         return spark.createDataFrame(rows, "feature int, mean double, std double")
 
 
-def fit_scaler(df: DataFrame, features: str = "features") -> Scaler:
+def fit_scaler(df: DataFrame, features: str = "features", width: int | None = None) -> Scaler:
     """Means and sample standard deviations (divisor n - 1) of an array column.
 
     One Summarizer aggregate: per-task partial moments merged once, whatever
-    the width of the array.
+    the width of the array.  Without rows both are undefined (NaN) for ``width`` features,
+    and every value is scaled to 0.
     """
     vec = df.select(array_to_vector(F.col(features)).alias("_v"))
+    if width is not None and vec.isEmpty():
+        return Scaler(np.full(width, np.nan), np.full(width, np.nan), 0)
     row = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s")).first()["s"]
     count = int(row["count"])
     if count == 0:

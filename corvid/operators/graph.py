@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from corvid.functions.joins import BROADCAST_ROW_LIMIT
 from corvid.session import checkpointed
 
-# Breadth-first rounds, or steps of a rank, between merges of the results so far into one table.
+# Breadth-first rounds between merges of the reached pages into one table.
 MERGE_EVERY = 16
+# Steps of a page rank between two checkpoints.
+STEPS_PER_CUT = 12
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -100,29 +102,28 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     return vertices.select("page_id").join(reached, "page_id", "left").select("page_id", "distance")
 
 
-def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """(page_id, rank): the share of time that a surfer spends on each page.
 
     The surfer follows one of a page's links (repeats count), or jumps to any page: always
     from a page without links, else with probability 1 - ``damping``.  Jumps reach all pages
-    alike, so the ranks are proportional to the weight that arrives when every page sends out
-    1 and each link passes on its damped share.  That weight is summed step by step, each step
-    from the weight that the last one moved, until less than ``tolerance`` of the whole is still moving.
+    alike, so the ranks are proportional to the weight of pages that each have 1 of their own
+    and receive the damped share of every page that links to them.  The received weights are
+    worked out again from the last ones until they rise by less than ``tolerance`` in all.
     """
     n_links = edges.groupBy("src").agg(F.count("*").alias("links"))
     shares = checkpointed(edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(n_links, "src")
                           .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("links")).alias("share")))
-    moving = checkpointed(vertices.select("page_id", F.lit(1.0).alias("weight")))
-    arrived, steps = moving, 0
-    pages, weight = moving.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
-    total = weight
-    while weight > tolerance * total:
-        # While few pages have moving weight it is copied to the links, so that no page's links end in one task.
-        sent = F.broadcast(moving) if pages <= BROADCAST_ROW_LIMIT else moving
-        moving = checkpointed(shares.join(sent, F.col("src") == F.col("page_id")).groupBy(F.col("dst").alias("page_id"))
-                              .agg(F.sum(F.col("share") * F.col("weight")).alias("weight")))
-        pages, weight = moving.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
-        arrived, total, steps = arrived.union(moving), total + weight, steps + 1
-        if steps % MERGE_EVERY == 0:
-            arrived = checkpointed(arrived.groupBy("page_id").agg(F.sum("weight").alias("weight")))
-    return arrived.groupBy("page_id").agg((F.sum("weight") / F.lit(total or 1.0)).alias("rank"))
+    pages = checkpointed(vertices.select("page_id"))
+    n_pages, before, total = pages.count(), -1.0, 0.0
+    # The weights of few pages are copied to the links, so that no page's links end in one task.
+    few = n_pages <= BROADCAST_ROW_LIMIT
+    received = shares.select(F.col("dst").alias("page_id"), F.lit(0.0).alias("weight")).limit(0)
+    while total - before > tolerance * (n_pages + total):
+        for _ in range(STEPS_PER_CUT):
+            sent = shares.join(F.broadcast(received) if few else received, F.col("src") == F.col("page_id"), "left")
+            received = sent.groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("share") * (1 + F.coalesce("weight", F.lit(0.0)))).alias("weight"))
+        received = checkpointed(received)
+        before, total = total, received.agg(F.coalesce(F.sum("weight"), F.lit(0.0))).first()[0]
+    return pages.join(received, "page_id", "left") \
+        .select("page_id", ((1 + F.coalesce("weight", F.lit(0.0))) / F.lit(n_pages + total)).alias("rank"))

@@ -10,6 +10,7 @@ from corvid.functions.ordering import with_positions
 from corvid.functions.vectors import monomials, powers, sigmoid
 from corvid.operators import features as FT
 from corvid.operators import linear as LN
+from corvid.operators import triangles as TR
 from corvid.tables import read_table
 
 DAM_DEGREE = 8
@@ -51,14 +52,14 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Clinic measures z-scored with the training split's means and sample deviations."""
     rows = _rows(spark, root, "clinic", 8)
-    scaler = FT.fit_scaler(rows.where(F.col("split") == "train"))
+    scaler = FT.fit_scaler(rows.where(F.col("split") == "train"), width=8)
     return rows.select("point_id", "split", scaler.apply(F.col("features")).alias("features"))
 
 
 def standardize_statistics(spark: SparkSession, root: str) -> DataFrame:
     """The clinic training means and sample deviations used by ``standardize``, kept for later scoring."""
     rows = _rows(spark, root, "clinic", 8)
-    return FT.fit_scaler(rows.where(F.col("split") == "train")).to_frame(spark)
+    return FT.fit_scaler(rows.where(F.col("split") == "train"), width=8).to_frame(spark)
 
 
 def sample_rows(spark: SparkSession, root: str, k: int = 100, seed: int = 0) -> DataFrame:
@@ -73,7 +74,7 @@ def sample_rows(spark: SparkSession, root: str, k: int = 100, seed: int = 0) ->
 def _dam_design(spark, root):
     """Scaled powers of the dam level with an intercept, scaled by training statistics."""
     train = _rows(spark, root, "dam", 1, "train", labelled=True)
-    scaler = FT.fit_scaler(train.select(powers(F.get(F.col("features"), 0), DAM_DEGREE).alias("features")))
+    scaler = FT.fit_scaler(train.select(powers(F.get(F.col("features"), 0), DAM_DEGREE).alias("features")), width=DAM_DEGREE)
     design = _intercept(scaler.apply(powers(F.get(F.col("features"), 0), DAM_DEGREE)))
     return scaler, design
 
@@ -231,33 +232,35 @@ def validation_curve(spark: SparkSession, root: str, lambdas=tuple(LAMBDAS)) ->
     return spark.createDataFrame(out, "lambda double, train_error double, validation_error double")
 
 
-def dam_bias_variance(spark: SparkSession, root: str, lam_poly: float = 1.0) -> DataFrame:
-    """Bias/variance study of the dam data in one table.
+def dam_bias_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Bias and variance of straight-line and degree-8 fits of the dam data, one row per fit.
 
-    Rows by ``study``: learning curves of the straight line and of the degree-8
-    fit (``size``), the validation curve over lambda (``lambda``), and the test
-    error of the degree-8 fit at the lambda with the lowest validation error.
+    ``learning``: both models on the first 1, 2, ... and all training rows by point_id, without a
+    penalty.  ``validation``: the degree-8 model on all training rows for each lambda.  ``test``: the
+    same at the lambda with the lowest validation error (the smallest if tied), with its test error.
     """
-    lin = _curve(spark, root, _intercept(F.col("features")), 2)
-    _, design = _dam_design(spark, root)
-    poly = _curve(spark, root, design, DAM_DEGREE + 1, lam_poly)
-    by_split = LN.moments(_rows(spark, root, "dam", 1, labelled=True), design, F.col("label"),
-                          DAM_DEGREE + 1, group=F.col("split"))
-    train, val, test = by_split["train"], by_split.get("validation"), by_split.get("test")
-    rows = [("linear_learning_curve", s, None, tr, va, None) for s, tr, va in lin]
-    rows += [("poly_learning_curve", s, lam_poly, tr, va, None) for s, tr, va in poly]
-    best = None
-    for lam in LAMBDAS:
-        theta = LN.least_squares(train, lam)
-        va = val.half_mse(theta) if val else None
-        rows.append(("validation_curve", None, lam, train.half_mse(theta), va, None))
-        if va is not None and (best is None or va < best[1]):
-            best = (lam, va, theta)
-    if best is not None:
-        lam, va, theta = best
-        rows.append(("test_error", None, lam, train.half_mse(theta), va, test.half_mse(theta) if test else None))
-    return spark.createDataFrame(rows, "study string, size bigint, lambda double, train_error double, "
-                                       "validation_error double, test_error double")
+    by_split = {split: _rows(spark, root, "dam", 1, split, labelled=True) for split in ("train", "validation", "test")}
+    _, powers_design = _dam_design(spark, root)
+    models = {"linear": (_intercept(F.col("features")), 2), "degree8": (powers_design, DAM_DEGREE + 1)}
+    curves, factors = [], {}
+    for model, (design, width) in models.items():
+        factors = {split: TR.table_triangle(rows, design, F.col("label"), width) for split, rows in by_split.items()}
+        curve = TR.prefix_errors(by_split["train"], "point_id", design, F.col("label"), width, factors["validation"])
+        curves.append(curve.select(F.lit("learning").alias("study"), F.lit(model).alias("model"), "size", F.lit(0.0).alias("lambda"),
+                                   "train_error", "validation_error", F.lit(None).cast("double").alias("test_error")))
+    (train, size), fits = factors["train"], []
+    for lam in LAMBDAS if size else []:
+        theta = TR.fit(train, lam)
+        errors = [TR.half_mse(*factors[split], theta) for split in ("train", "validation", "test")]
+        fits.append((lam, *(None if e is None else round(e, 6) for e in errors)))
+    rows = [("validation", "degree8", size, lam, fitted, judged, None) for lam, fitted, judged, _ in fits]
+    judged = [f for f in fits if f[2] is not None]
+    if judged:
+        rows.append(("test", "degree8", size, *min(judged, key=lambda f: (f[2], f[0]))))
+    single = spark.createDataFrame(rows, "study string, model string, size long, lambda double, train_error double, "
+                                         "validation_error double, test_error double")
+    table = curves[0].unionByName(curves[1]).unionByName(single)
+    return table.withColumns({c: F.round(c, 6) for c in ("train_error", "validation_error", "test_error")})
 
 
 # ---------------------------------------------------------------- logistic regression

@@ -49,6 +49,13 @@ def stream_top_words(spark: SparkSession, root: str, n: int = TOP_N, out: str |
     return S.current_top(spark, out)
 
 
+def stream_daily_words(spark: SparkSession, root: str, n: int = TOP_N, out: str | None = None) -> DataFrame:
+    """The top words of each day on which messages were sent, late ones counted in their own day."""
+    out = out or scratch_path(spark, "stream-daily")
+    S.start_daily_top(spark, _stream(spark, root), out, stop_words=read_table(spark, root, "stop_words"), top_n=n).awaitTermination()
+    return S.daily_top(spark, out)
+
+
 # Stream words in SQL: first delivery per msg_id, split at runs of whitespace,
 # digits and ~`!@#$%^&*()+=_:;'",.<>?/\[]{} (hyphen and | stay in words).
 STREAM_WORDS_SQL = r"""
@@ -72,3 +79,13 @@ WHERE lower(word) NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GR
 STREAM_TOP_WORDS_SQL = f"""
 SELECT word, count FROM ({STREAM_NORMALIZED_WORD_COUNT_SQL}) ORDER BY count DESC, word DESC LIMIT {TOP_N}
 """
+
+STREAM_DAILY_WORDS_SQL = f"""
+WITH sent AS (SELECT msg_id, CAST(any_value(sent_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM stream_lines GROUP BY msg_id),
+counts AS (
+    SELECT day, lower(word) AS word, CAST(count(*) AS BIGINT) AS count FROM ({STREAM_WORDS_SQL}) JOIN sent USING (msg_id)
+    WHERE lower(word) NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY day, lower(word)
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY count DESC, word DESC) AS INTEGER) AS rank, word, count
+FROM counts QUALIFY rank <= {TOP_N}
+"""

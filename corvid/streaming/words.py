@@ -14,9 +14,10 @@ any message twice.  Every ``COMPACT_EVERY`` batches the counts so far are writte
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,13 +69,13 @@ def split_words(messages: DataFrame, value_col: str = "value", id_col: str = "ms
         .select(id_col, (F.col("_p") + 1).cast("int").alias("pos"), "word")
 
 
-def normalize_words(words: DataFrame, stop_words: "list[str] | DataFrame | None") -> DataFrame:
-    """Lower-case words and drop those equal to a stop word as stored.
+def normalize_words(words: DataFrame, stop_words: "list[str] | DataFrame | None", keep: Sequence[str] = ()) -> DataFrame:
+    """Lower-case words and drop those equal to a stop word as stored; columns in ``keep`` stay.
 
     A stop list given as a DataFrame (column ``word``) is anti-joined as a
     static side (broadcast when its size allows); a short Python list is inlined.
     """
-    lowered = words.select(F.lower(F.col("word")).alias("word"))
+    lowered = words.select(*keep, F.lower(F.col("word")).alias("word"))
     if stop_words is None:
         return lowered
     if isinstance(stop_words, DataFrame):
@@ -199,6 +200,52 @@ def current_top(spark: SparkSession, sink_root: str) -> DataFrame:
     return spark.read.parquet(last).select("word", "count")
 
 
+DAILY = "day date, word string, count long"
+
+
+def _daily_writer(spark: SparkSession, sink: WordCountSink, top_n: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        written = os.path.join(sink.updates, f"batch_id={batch_id}")
+        batch.select("day", "word", "count").write.mode("overwrite").parquet(written)
+        # Counts only rise, so a day's last top N and its changed words hold its new top N.  Days
+        # without a change keep their rows.
+        pool = spark.read.schema(DAILY).parquet(written)
+        last = _latest_top(spark, sink, before=batch_id)
+        if last is not None:
+            pool = pool.unionByName(spark.read.schema(DAILY).parquet(last))
+        order = Window.partitionBy("day").orderBy(F.col("count").desc(), F.col("word").desc())
+        pool.groupBy("day", "word").agg(F.max("count").alias("count")).withColumn("rank", F.row_number().over(order)) \
+            .where(F.col("rank") <= top_n).write.mode("overwrite").parquet(os.path.join(sink.top, f"batch_id={batch_id}"))
+
+    return write
+
+
+def start_daily_top(spark: SparkSession, stream: DataFrame, sink_root: str, *, stop_words: "list[str] | DataFrame | None" = None,
+                    top_n: int = 10, dedup_horizon: str | None = None, available_now: bool = True,
+                    processing_time: str = "10 seconds"):
+    """Start a running top ``top_n`` of every UTC day's words; returns the StreamingQuery.
+
+    A message counts for the day on which it was sent.  All days stay open: a late message
+    corrects the report of its own day, whenever it arrives.
+    """
+    use_rocksdb_state(spark)
+    sink = WordCountSink(sink_root)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86_400).cast("int"))
+    words = distinct_messages(stream, horizon=dedup_horizon).select(day.alias("day"), F.explode(stream_words(F.col("value"))).alias("word"))
+    counts = normalize_words(words, stop_words, keep=["day"]).groupBy("day", "word").count()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint) \
+        .foreachBatch(_daily_writer(spark, sink, top_n))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
+
+
+def daily_top(spark: SparkSession, sink_root: str) -> DataFrame:
+    """(day, rank, word, count) after the last completed batch; days without words are absent."""
+    last = _latest_top(spark, WordCountSink(sink_root))
+    if last is None:
+        return spark.createDataFrame([], "day date, rank int, word string, count long")
+    return spark.read.parquet(last).select("day", "rank", "word", "count")
+
+
 def start_split(spark: SparkSession, stream: DataFrame, out: str, dedup_horizon: str | None = None,
                 available_now: bool = True):
     """Append (msg_id, pos, word) rows of distinct messages to Parquet at ``out``.
