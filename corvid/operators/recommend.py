@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from corvid.functions.blocks import column_to_numpy
+from corvid.functions.blocks import batch_sums, column_to_numpy
 from corvid.functions.joins import bounded_broadcast
-from corvid.session import checkpoint_root, ship_package
+from corvid.session import checkpoint_root, checkpointed, ship_package
 
 # Items scored per block; a user's candidates beyond one block are merged from
 # per-block top-k lists.
@@ -30,6 +31,8 @@ ITEM_BLOCK = 50_000
 SCORES_AT_ONCE = 4_000_000
 # Sweeps of a factor fit between two checkpoints.
 SWEEPS_PER_CUT = 3
+# Ratings of which a task holds the products of factors at once.
+RATINGS_AT_ONCE = 100_000
 # Item factors up to this size are copied to every executor.
 BROADCAST_BYTES = 64 << 20
 
@@ -142,6 +145,74 @@ def _hash_normal(id_col: Column, rank: int, seed: int) -> Column:
     return F.array(*vals)
 
 
+def _solved_users(places: pa.Array, values: pa.Array, factors: np.ndarray, lam: float) -> Iterator[tuple]:
+    """(slice of users, their factors, items and values of their ratings, number of ratings each), some users at a time."""
+    sizes = places.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    places, values = places.flatten().to_numpy(), values.flatten().to_numpy()
+    ends, rank, first = np.concatenate(([0], np.cumsum(sizes))), factors.shape[1], 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + RATINGS_AT_ONCE, side="right")) - 1)
+        cells, starts = slice(ends[first], ends[last]), ends[first:last] - ends[first]
+        x, v = factors[places[cells]], values[cells]
+        normal = np.add.reduceat((x[:, :, None] * x[:, None, :]).reshape(-1, rank * rank), starts).reshape(-1, rank, rank)
+        solved = np.linalg.solve(normal + lam * np.eye(rank), np.add.reduceat(x * v[:, None], starts)[:, :, None])[:, :, 0]
+        yield slice(first, last), solved, places[cells], v, sizes[first:last]
+        first = last
+
+
+def _fit_with_copied_items(cells: DataFrame, rank: int, lam: float, seed: int, squares: float, tolerance: float, max_sweeps: int):
+    """The factor fit where the items' sums fit into every task.
+
+    Each user's ratings are stored once, as one row.  A sweep passes over them: a task solves
+    its users, adds them to the items' normal equations at once, and forgets them, so that
+    neither ratings nor user factors are ever shuffled.
+    """
+    spark = cells.sparkSession
+    start = cells.select("item_id").distinct().select("item_id", _hash_normal(F.col("item_id"), rank, seed).alias("factors")) \
+        .orderBy("item_id").collect()
+    ids, factors = [r["item_id"] for r in start], np.array([r["factors"] for r in start]).reshape(-1, rank)
+    catalogue = F.broadcast(spark.createDataFrame(list(zip(ids, range(len(ids)))), "item_id long, place int"))
+    lists = checkpointed(cells.join(catalogue, "item_id").groupBy("user_id").agg(F.collect_list(F.struct("place", "v")).alias("r"))
+                         .select("user_id", F.col("r.place").alias("places"), F.col("r.v").alias("values")))
+    upper = np.triu_indices(rank)
+    width, n = len(upper[0]) + rank, len(ids)
+
+    def sums(places: pa.Array, values: pa.Array, factors: np.ndarray) -> np.ndarray:
+        total, penalty = np.zeros((width, n)), 0.0
+        for _, solved, items, v, sizes in _solved_users(places, values, factors, lam):
+            penalty += float((solved * solved).sum())
+            t = np.repeat(solved, sizes, axis=0)
+            for row, column in enumerate([*(t[:, i] * t[:, j] for i, j in zip(*upper)), *(t[:, i] * v for i in range(rank))]):
+                total[row] += np.bincount(items, column, n)
+        return np.append(total.ravel(), penalty)
+
+    before = float("inf")
+    for sweep in range(1, max_sweeps + 1):
+        used = factors
+        found = batch_sums(lists, ["places", "values"], partial(sums, factors=used), width * n + 1, arrow=True)
+        total, normal = found[:-1].reshape(width, n), np.zeros((n, rank, rank))
+        normal[:, upper[0], upper[1]] = normal[:, upper[1], upper[0]] = total[:-rank].T
+        right = total[-rank:].T
+        factors = np.linalg.solve(normal + lam * np.eye(rank), right[:, :, None])[:, :, 0]
+        if sweep % SWEEPS_PER_CUT:
+            continue
+        # With exact item solutions the squared errors follow from their gains.
+        now = (squares - float((right * factors).sum()) + lam * found[-1]) / 2
+        if before - now <= tolerance * now:
+            break
+        before = now
+    else:
+        warnings.warn(f"the factors had not settled after {max_sweeps} sweeps")
+
+    def users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, solved, *_ in _solved_users(batch.column(1), batch.column(2), used, lam):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[some], pa.array(list(solved), pa.list_(pa.float64()))], ["user_id", "factors"])
+
+    items = spark.createDataFrame([(i, f.tolist()) for i, f in zip(ids, factors)], "item_id long, factors array<double>")
+    return items, lists.mapInArrow(users, "user_id long, factors array<double>")
+
+
 def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, seed: int = 0, value: str = "centered",
                 tolerance: float = 1e-4, max_sweeps: int = 300):
     """ALS on 1/2 sum (x.t - v)^2 + lam/2 (|X|^2 + |T|^2) over observed cells.
@@ -149,7 +220,8 @@ def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, seed: int
     Items start from seeded normal values; each sweep solves every user's and
     then every item's ridge system exactly, so the objective never rises.  The fit
     ends when ``SWEEPS_PER_CUT`` sweeps lower it by less than ``tolerance`` of its
-    value, and warns if ``max_sweeps`` come first.
+    value, and warns if ``max_sweeps`` come first.  A catalogue whose sums take more than
+    ``BROADCAST_BYTES`` is joined to the ratings instead of copied to the tasks.
     Returns (item factors, user factors) as DataFrames (id, factors).
     """
     spark = centred.sparkSession
@@ -157,6 +229,10 @@ def fit_factors(centred: DataFrame, rank: int = 10, lam: float = 10.0, seed: int
     cells = centred.select("user_id", "item_id", F.col(value).alias("v")).persist()
     squares = cells.agg(F.sum(F.col("v") * F.col("v"))).first()[0] or 0.0
     items = cells.select("item_id").distinct().select("item_id", _hash_normal(F.col("item_id"), rank, seed).alias("factors"))
+    if items.count() * 4 * rank * (rank + 3) <= BROADCAST_BYTES:
+        found = _fit_with_copied_items(cells, rank, lam, seed, squares, tolerance, max_sweeps)
+        cells.unpersist()
+        return found
     # The catalogue stays the same, so one count decides for all sweeps.
     place = F.broadcast if items.count() * 8 * (rank + 2) <= BROADCAST_BYTES else lambda side: side
     before = float("inf")
