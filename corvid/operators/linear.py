@@ -9,9 +9,11 @@ each one aggregate of the gradient and Hessian.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -276,3 +278,16 @@ def svm_primal(df: DataFrame, design: Column, label01: Column, d: int, c: float,
         return theta
     finally:
         data.unpersist()
+
+
+def settled_svm(rows: DataFrame, c: float, count: int, features: str, tolerance: float = 1e-5, max_iterations: int = 2000):
+    """MLlib's linear SVM for C * sum(hinge) + |w|^2/2 over ``count`` rows (``features``, label).
+
+    Iterates until a step lowers the objective by less than ``tolerance`` of it, and warns if
+    ``max_iterations`` come first.  The penalty is on the raw scale: regParam = 1/(C count).
+    """
+    model = LinearSVC(featuresCol=features, labelCol="label", regParam=1.0 / (c * count), standardization=False,
+                      maxIter=max_iterations, tol=tolerance, fitIntercept=True).fit(rows)
+    if model.summary().totalIterations >= max_iterations:
+        warnings.warn(f"the SVM had not settled after {max_iterations} iterations")
+    return model

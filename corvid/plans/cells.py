@@ -22,11 +22,17 @@ def supertable_load(spark: SparkSession, root: str, table_path: str | None = Non
     return table.puts()
 
 
-def supertable_scan(spark: SparkSession, root: str, family: str = "personal", qualifier: str = "hero") -> DataFrame:
-    """Current value of one column for every row that has it, in row-key order."""
-    accepted, _ = split_puts(read_table(spark, root, "cell_puts"), FAMILIES)
-    cells = accepted.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    return winning_puts(cells).select("row_key", "value").orderBy("row_key")
+def supertable_scan(spark: SparkSession, root: str, family: str = "personal", qualifier: str = "hero",
+                    table_path: str | None = None) -> DataFrame:
+    """Current value of one column for every row that has it, in row-key order.
+
+    Scans the stored table at ``table_path``, of which only the family's folder is read; without
+    one, the puts are loaded into a new table first.
+    """
+    if table_path is None:
+        table_path = scratch_path(spark, "supertable")
+        supertable_load(spark, root, table_path)
+    return CellTable.open(spark, table_path).scan(family, qualifier)
 
 
 def supertable_rows(spark: SparkSession, root: str) -> DataFrame:

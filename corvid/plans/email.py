@@ -3,13 +3,13 @@ linear-SVM spam filter."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import documents as D
+from corvid.operators.linear import settled_svm
 from corvid.session import checkpointed
 from corvid.tables import read_table
 
@@ -60,9 +60,7 @@ def spam_model(spark: SparkSession, root: str, c: float = SPAM_C):
     train = feats.where((F.col("split") == "train") & F.col("is_spam").isNotNull()) \
         .select("fv", F.col("is_spam").cast("double").alias("label"))
     m = train.count()
-    svm = LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * m), standardization=False,
-                    maxIter=60, tol=1e-6)
-    return svm.fit(train), feats, vocab
+    return settled_svm(train, c, m, "fv"), feats, vocab
 
 
 def spam_filter(spark: SparkSession, root: str) -> DataFrame:
