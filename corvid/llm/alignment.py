@@ -11,13 +11,13 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ PIECES = "piece_bpe_32k.model"
 #: How a byte-level BPE splits a text before it merges bytes.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space between two other signs.  Neither tokenizer has a token across its left side.
-CUT = regex.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Distinct stretches between such spaces that a task remembers, and the most characters of one.
 KNOWN_STRETCHES = 150_000
 KNOWN_LENGTH = 64
@@ -64,6 +64,7 @@ class Aligner:
         labels = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(label[3:5], 16)]) if self.b.is_byte(i) else label.replace("▁", " ").encode()
                         for i, label in enumerate(labels)]
+        self.sizes_a, self.sizes_b = (list(map(len, spelled)) for spelled in (self.bytes_a, self.bytes_b))
         self.known: dict[str, tuple[int, int, str, tuple[int, ...]] | None] = {}
 
     def align(self, stretch: str, a: list[int], b: list[int]) -> tuple[int, int, str, tuple[int, ...]] | None:
@@ -71,15 +72,14 @@ class Aligner:
 
         A group reads ``a1,a2|b1``; a link is the a id times the number of b ids, plus the b id.
         """
-        spelled_a, spelled_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        whole = stretch.encode("utf-8", "surrogatepass")
-        if b"".join(spelled_a) != whole or b"".join(spelled_b) != whole:
+        # The byte-level tokens always spell the text; the pieces do unless their model alters it.
+        if b"".join([self.bytes_b[i] for i in b]) != stretch.encode("utf-8", "surrogatepass"):
             return None
         many = len(self.bytes_b)
         if len(a) == 1 or len(b) == 1:
             return len(a), len(b), f"{','.join(map(str, a))}|{','.join(map(str, b))}", (a[-1] * many + b[-1],)
-        ends_a = dict(zip(accumulate(map(len, spelled_a)), range(1, len(a) + 1)))
-        ends_b = dict(zip(accumulate(map(len, spelled_b)), range(1, len(b) + 1)))
+        ends_a = dict(zip(accumulate([self.sizes_a[i] for i in a]), range(1, len(a) + 1)))
+        ends_b = dict(zip(accumulate([self.sizes_b[i] for i in b]), range(1, len(b) + 1)))
         common = sorted(ends_a.keys() & ends_b.keys())
         to_a, to_b = [ends_a[end] for end in common], [ends_b[end] for end in common]
         if len(common) == len(a) == len(b):
