@@ -280,14 +280,20 @@ def svm_primal(df: DataFrame, design: Column, label01: Column, d: int, c: float,
         data.unpersist()
 
 
+#: Rows of an iterative fit that are worth a task of their own.
+ROWS_PER_TASK = 500
+
+
 def settled_svm(rows: DataFrame, c: float, count: int, features: str, tolerance: float = 1e-5, max_iterations: int = 2000):
     """MLlib's linear SVM for C * sum(hinge) + |w|^2/2 over ``count`` rows (``features``, label).
 
     Iterates until a step lowers the objective by less than ``tolerance`` of it, and warns if
     ``max_iterations`` come first.  The penalty is on the raw scale: regParam = 1/(C count).
     """
-    model = LinearSVC(featuresCol=features, labelCol="label", regParam=1.0 / (c * count), standardization=False,
-                      maxIter=max_iterations, tol=tolerance, fitIntercept=True).fit(rows)
+    svm = LinearSVC(featuresCol=features, labelCol="label", regParam=1.0 / (c * count), standardization=False,
+                    maxIter=max_iterations, tol=tolerance, fitIntercept=True)
+    # Every iteration is a job, so few rows are kept in few tasks.
+    model = svm.fit(rows.coalesce(count // ROWS_PER_TASK + 1))
     if model.summary().totalIterations >= max_iterations:
         warnings.warn(f"the SVM had not settled after {max_iterations} iterations")
     return model
