@@ -9,7 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from corvid.functions.joins import bounded_broadcast
 from corvid.functions.ordering import with_positions
 from corvid.functions.vectors import exact_width
 
@@ -97,3 +99,21 @@ def sample_with_replacement(df: DataFrame, k: int, seed: int, key: str) -> DataF
     draws = df.sparkSession.range(k if total else 0).select(
         F.col("id").alias("draw"), (F.pmod(F.xxhash64(F.lit(int(seed)), "id"), F.lit(max(total, 1))) + 1).alias("_at"))
     return with_positions(df, key, "_at").join(draws, "_at").drop("_at")
+
+
+def sample_each_group(df: DataFrame, group: str, key: list[str], k: int, seed: int) -> DataFrame:
+    """``k`` rows of every group, drawn independently and uniformly and numbered by ``draw`` from 1.
+
+    Each draw picks a place in the order of the two columns of ``key``, which are unique in a
+    group.  Places are counted per value of the first one, so that no task sorts a whole group.
+    """
+    line, at = key
+    lines = df.groupBy(group, line).agg(F.count("*").alias("_n")).withColumn(
+        "_before", F.sum("_n").over(Window.partitionBy(group).orderBy(line)) - F.col("_n"))
+    sizes = lines.groupBy(group).agg(F.sum("_n").alias("_n"))
+    draws = sizes.select(group, "_n", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("draw")).select(
+        group, "draw", F.pmod(F.xxhash64(F.lit(int(seed)), group, "draw"), F.col("_n")).alias("_place"))
+    placed = df.withColumn("_at", F.row_number().over(Window.partitionBy(group, line).orderBy(at)) - 1) \
+        .join(bounded_broadcast(lines.drop("_n")), [group, line]) \
+        .withColumn("_place", F.col("_before") + F.col("_at")).drop("_before", "_at")
+    return placed.join(bounded_broadcast(draws), [group, "_place"]).drop("_place")

@@ -17,6 +17,8 @@ from corvid.session import checkpointed
 MERGE_EVERY = 16
 # Steps of a page rank between two checkpoints.
 STEPS_PER_CUT = 12
+# A page with more neighbours is a hub, whose links are not gathered in one task.
+HUB_LINKS = 1_000_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -30,16 +32,32 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return _both_ways(edges).distinct()
 
 
-def _large_star(adj: DataFrame) -> DataFrame:
+def _hubs(adj: DataFrame, links: int) -> DataFrame | None:
+    """The pages with over ``HUB_LINKS`` of the ``links`` rows, at most one for that many; None if none can be."""
+    if links <= HUB_LINKS:
+        return None
+    return checkpointed(adj.groupBy("u").count().where(F.col("count") > HUB_LINKS).select("u"))
+
+
+def _with_lowest(adj: DataFrame, low: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Every link with ``m`` of its page u.  That of the few hubs is copied to their links, wherever these are."""
+    if hubs is None:
+        return adj.join(low, "u")
+    hubs = F.broadcast(hubs)
+    return adj.join(F.broadcast(low.join(hubs, "u", "left_semi")), "u") \
+        .unionByName(adj.join(hubs, "u", "left_anti").join(low, "u"))
+
+
+def _large_star(adj: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     low = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = adj.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = _with_lowest(adj, low, hubs).where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     # Repeats are harmless to the small star that follows (min and join), which
     # deduplicates its own output, so this side skips a distinct.
     return _both_ways(out.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _small_star(adj: DataFrame) -> DataFrame:
+def _small_star(adj: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them.
 
     Every link is rewritten from its larger end, so links to larger neighbours
@@ -47,7 +65,7 @@ def _small_star(adj: DataFrame) -> DataFrame:
     """
     down = adj.where(F.col("v") < F.col("u"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = down.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    spokes = _with_lowest(down, low, hubs).select(F.col("v").alias("src"), F.col("m").alias("dst"))
     hubs = low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return _undirected(spokes.union(hubs))
 
@@ -59,13 +77,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     components in MapReduce and beyond", 2014), which converges in O(log^2 n)
     rounds even on long chains, unlike label propagation whose round count is the
     graph diameter.  At the fixed point every component is a star around its
-    smallest id.  A vertex without links is its own component.
+    smallest id.  A vertex without links is its own component.  Every star has a hub, so
+    the links of hubs are spread over all tasks.
     """
     adj = checkpointed(_undirected(edges))
     size, changed = adj.count(), True
     while changed:
         # A round reads the previous state more than once, so each is checkpointed.
-        after = checkpointed(_small_star(_large_star(adj)))
+        # A page has no more links after a large star than before it, so its hubs serve both.
+        hubs = _hubs(adj, size)
+        after = checkpointed(_small_star(_large_star(adj, hubs), hubs))
         new_size = after.count()
         # Both are duplicate-free, so equal sizes plus inclusion means no change.
         changed = new_size != size or after.join(adj, ["u", "v"], "left_anti").limit(1).count() > 0

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from corvid.functions.blocks import batch_sums, column_to_numpy
+from corvid.functions.joins import bounded_broadcast
 from corvid.operators.features import Scaler, fit_scaler
 from corvid.session import ship_package
 
@@ -83,3 +85,43 @@ def recover(df: DataFrame, model: PcaModel, k: int, key: str = "point_id", featu
     """Projections onto ``k`` components mapped back to the standardized space."""
     u = model.components[:, :k]
     return _map_rows(df, key, features, "recovered", lambda x: (model.scaler.apply_values(x) @ u) @ u.T)
+
+
+def fit_groups(df: DataFrame, group: str, features: list[str]) -> DataFrame:
+    """(group, mean, std, components) of every group at once, as ``fit`` finds them for one table.
+
+    One aggregate sums the moments of all groups; the small matrices are decomposed in the tasks.
+    ``components`` lists the components one after another, the largest eigenvalue first.
+    """
+    ship_package(df.sparkSession)
+    d = len(features)
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    moments = df.groupBy(group).agg(
+        F.array(*[F.avg(c) for c in features]).alias("mean"),
+        F.array(*[F.coalesce(F.stddev_samp(c), F.lit(0.0)) for c in features]).alias("std"),
+        F.array(*[F.covar_pop(features[i], features[j]) for i, j in pairs]).alias("covariance"))
+
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for std, upper in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
+                cov, scale = np.zeros((d, d)), np.array([1 / s if s > 0 else 0.0 for s in std])
+                for (i, j), value in zip(pairs, upper):
+                    cov[i, j] = cov[j, i] = value * scale[i] * scale[j]
+                vals, vecs = np.linalg.eigh(cov)
+                found.append(orient(vecs[:, np.argsort(-vals, kind="stable")]).T.ravel().tolist())
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(found, pa.list_(pa.float64()))],
+                                             names=[group, "mean", "std", "components"])
+
+    kind = df.schema[group].dataType.simpleString()
+    return moments.mapInArrow(decompose, f"{group} {kind}, mean array<double>, std array<double>, components array<double>")
+
+
+def project_groups(df: DataFrame, models: DataFrame, group: str, features: list[str], k: int) -> DataFrame:
+    """``df`` with pc1 to pc``k``: its rows, standardized in their group, dotted with the group's components."""
+    d = len(features)
+    scaled = [F.when(F.get("std", F.lit(i)) > 0, (F.col(c) - F.get("mean", F.lit(i))) / F.get("std", F.lit(i))).otherwise(0.0)
+              for i, c in enumerate(features)]
+    products = {f"pc{j + 1}": sum((z * F.get("components", F.lit(j * d + i)) for i, z in enumerate(scaled)), F.lit(0.0))
+                for j in range(k)}
+    return df.join(bounded_broadcast(models), group).withColumns(products).drop("mean", "std", "components")

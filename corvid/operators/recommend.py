@@ -37,12 +37,29 @@ RATINGS_AT_ONCE = 100_000
 BROADCAST_BYTES = 64 << 20
 
 
-def observed_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    """Ratings 1..5 of known items; per (user, item) the latest, ties to the larger rating."""
+def _latest_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     known = bounded_broadcast(items.select("item_id").distinct())
     rated = ratings.where(F.col("rating").between(1.0, 5.0)).join(known, "item_id", "left_semi")
     best = rated.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating")).alias("w"))
-    return best.select("user_id", "item_id", F.col("w.rating").alias("rating"))
+    return best.select("user_id", "item_id", "w.rating", "w.rated_at")
+
+
+def observed_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """Ratings 1..5 of known items; per (user, item) the latest, ties to the larger rating."""
+    return _latest_ratings(ratings, items).drop("rated_at")
+
+
+def split_latest(ratings: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training, held out) observed ratings (user_id, item_id, rating).
+
+    Held out is the latest rating of every user with at least two, of equal times that of
+    the larger item_id.
+    """
+    observed = checkpointed(_latest_ratings(ratings, items))
+    last = observed.groupBy("user_id").agg(F.max(F.struct("rated_at", "item_id", "rating")).alias("w"), F.count("*").alias("n"))
+    held_out = checkpointed(last.where("n > 1").select("user_id", "w.item_id", "w.rating"))
+    # Joined by user and item, so that one user's many ratings are spread.
+    return observed.drop("rated_at").join(held_out, ["user_id", "item_id"], "left_anti"), held_out
 
 
 def item_means(observed: DataFrame) -> DataFrame:
@@ -267,6 +284,17 @@ def objective(centred: DataFrame, items: DataFrame, users: DataFrame, lam: float
     return cost
 
 
+def prediction_errors(rated: DataFrame, means: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """One row: how many of the ``rated`` rows have an item mean, and the root mean squared errors
+    of predicting that mean (``item_mean_rmse``) and the mean plus the factor product (``factor_rmse``)."""
+    known = bounded_broadcast(items.withColumnRenamed("factors", "x").join(means, "item_id"))
+    off = F.col("rating") - F.col("item_mean")
+    return rated.join(known, "item_id").join(users.withColumnRenamed("factors", "t"), "user_id").select(
+        off.alias("of_mean"), (off - _dot(F.col("x"), F.col("t"))).alias("of_factors")).agg(
+        F.count("*").alias("scored"), F.sqrt(F.avg(F.col("of_mean") * F.col("of_mean"))).alias("item_mean_rmse"),
+        F.sqrt(F.avg(F.col("of_factors") * F.col("of_factors"))).alias("factor_rmse"))
+
+
 def _collect_block(items: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = items.select("item_id", "factors", "bias").orderBy("item_id").collect()
     ids = np.array([r[0] for r in rows], dtype=np.int64)

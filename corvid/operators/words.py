@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from corvid.functions.joins import bounded_broadcast
 from corvid.session import checkpointed, ship_package
@@ -147,3 +148,30 @@ def approx_top_words(words: DataFrame, n: int = 10, relative_error: float = 0.00
     estimates = merged.select("word", (F.col("total") - F.lit(cut)).alias("estimate"))
     return estimates.where(F.col("estimate") > 0).orderBy(
         F.col("estimate").desc(), F.col("word").desc()).limit(n)
+
+
+def word_pairs(words: DataFrame, id_col: str) -> DataFrame:
+    """(first_word, next_word, count) of words that follow each other in ``words`` (id, pos, word)."""
+    after = F.lead("word").over(Window.partitionBy(id_col).orderBy("pos"))
+    return words.select(F.col("word").alias("first_word"), after.alias("next_word")).where("next_word IS NOT NULL") \
+        .groupBy("first_word", "next_word").agg(F.count("*").alias("count"))
+
+
+def pair_strength(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``expected``, their count by chance, and ``strength``, the log-likelihood ratio of independence.
+
+    Both come from a pair's 2 x 2 table: the first word is the pair's or another, and so is the next.
+    """
+    pairs = checkpointed(pairs)
+    total = F.lit(float(pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]))
+    firsts = pairs.groupBy("first_word").agg(F.sum("count").cast("double").alias("_row"))
+    nexts = pairs.groupBy("next_word").agg(F.sum("count").cast("double").alias("_col"))
+    both, row, col = F.col("count").cast("double"), F.col("_row"), F.col("_col")
+
+    def part(seen: Column, in_row: Column, in_col: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen * total / (in_row * in_col))).otherwise(0.0)
+
+    ratio = part(both, row, col) + part(row - both, row, total - col) + part(col - both, total - row, col) \
+        + part(total - row - col + both, total - row, total - col)
+    return pairs.join(bounded_broadcast(firsts), "first_word").join(bounded_broadcast(nexts), "next_word").select(
+        "first_word", "next_word", "count", (row * col / total).alias("expected"), (2 * ratio).alias("strength"))

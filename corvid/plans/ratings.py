@@ -122,6 +122,19 @@ def movie_recommendations(spark: SparkSession, root: str, k: int = 10, lam: floa
     return _with_titles(spark, root, top)
 
 
+def recommender_holdout(spark: SparkSession, root: str, lam: float = 10.0, seed: int = 0) -> DataFrame:
+    """Errors of the learned factors and of plain item means on each user's latest rating.
+
+    Means and factors are learned from the other ratings.  Without a rating to score both
+    errors are null.
+    """
+    train, held_out = RC.split_latest(read_table(spark, root, "ratings"), read_table(spark, root, "item_titles"))
+    if held_out.isEmpty():
+        return spark.createDataFrame([(0, None, None)], "scored long, item_mean_rmse double, factor_rmse double")
+    items, users = RC.fit_factors(RC.center(train), RANK, lam, seed)
+    return RC.prediction_errors(held_out, RC.item_means(train), items, users)
+
+
 OBSERVED_SQL = """
 SELECT user_id, item_id, arg_max(rating, (rated_at, rating)) AS rating
 FROM ratings WHERE rating BETWEEN 1 AND 5 AND item_id IN (SELECT item_id FROM item_titles)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from corvid.functions.text import title_tokens
 from corvid.operators import words as W
@@ -49,6 +50,15 @@ def approx_top_words(spark: SparkSession, root: str, n: int = TOP_N,
     return W.approx_top_words(_title_words(spark, root), n, relative_error)
 
 
+def title_word_pairs(spark: SparkSession, root: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` pairs of neighbouring title words that most exceed chance, stop words left out."""
+    pairs = W.pair_strength(W.word_pairs(tokenize(spark, root), "line_id")).where("count > expected") \
+        .withColumn("strength", F.round("strength", 6))
+    order = [F.col(c).desc() for c in ("strength", "first_word", "next_word")]
+    return pairs.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                                                 "first_word", "next_word", "count", "strength")
+
+
 # Title words in SQL: split the lower-cased line at runs of whitespace and the
 # delimiter characters _,;.:!?"'()[]{}-/&*@# and drop stop words as stored.
 TITLE_WORDS_SQL = r"""
@@ -93,3 +103,23 @@ kept AS (
 SELECT line_id, CAST(p AS INTEGER) AS pos, toks[p] AS word
 FROM kept, range(1, len(toks) + 1) r(p)
 """
+
+
+TITLE_WORD_PAIRS_SQL = f"""
+WITH pairs AS (
+    SELECT a.word AS first_word, b.word AS next_word, count(*) AS count
+    FROM ({TOKENIZE_SQL}) a JOIN ({TOKENIZE_SQL}) b ON a.line_id = b.line_id AND b.pos = a.pos + 1 GROUP BY ALL
+), sums AS (
+    SELECT *, CAST(count AS DOUBLE) AS o, CAST(sum(count) OVER (PARTITION BY first_word) AS DOUBLE) AS r,
+        CAST(sum(count) OVER (PARTITION BY next_word) AS DOUBLE) AS c, CAST(sum(count) OVER () AS DOUBLE) AS m FROM pairs
+), cells AS (
+    SELECT first_word, next_word, count, o > r * c / m AS more,
+        unnest([o, r - o, c - o, m - r - c + o]) AS seen, unnest([r * c, r * (m - c), (m - r) * c, (m - r) * (m - c)]) / m AS expected
+    FROM sums
+), strengths AS (
+    SELECT first_word, next_word, count, round(2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END), 6) AS strength
+    FROM cells WHERE more GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY strength DESC, first_word DESC, next_word DESC) AS INTEGER) AS rank, *
+FROM strengths QUALIFY rank <= {TOP_N}
+"""

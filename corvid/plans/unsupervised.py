@@ -74,19 +74,38 @@ def car_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 0, out:
     return grouped
 
 
+COLOURS = ["r", "g", "b"]
+
+
+def _pixels(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pixels (image_id, y, x) with their colours from 0 to 1."""
+    rgb = [(F.col(c) / 255.0).alias(c[0]) for c in ("red", "green", "blue")]
+    return checkpointed(read_table(spark, root, "image_pixels").dropDuplicates(["image_id", "y", "x"]).select("image_id", "y", "x", *rgb))
+
+
 def image_compression(spark: SparkSession, root: str, colours: int = 16, rounds: int = 10, seed: int = 0) -> DataFrame:
     """Each image reduced to ``colours`` colours by its own k-means; every pixel replaced
     by its cluster's colour."""
-    px = read_table(spark, root, "image_pixels").dropDuplicates(["image_id", "y", "x"]).select(
-        "image_id", "y", "x", (F.col("red") / 255.0).alias("r"), (F.col("green") / 255.0).alias("g"),
-        (F.col("blue") / 255.0).alias("b"))
-    px = checkpointed(px)
-    cents = KM.grouped_kmeans(px, "image_id", ["r", "g", "b"], colours, rounds, seed)
-    return KM.assign_in_group(px, cents, "image_id", ["r", "g", "b"]).select(
+    px = _pixels(spark, root)
+    cents = KM.grouped_kmeans(px, "image_id", COLOURS, colours, rounds, seed)
+    return KM.assign_in_group(px, cents, "image_id", COLOURS).select(
         "image_id", "y", "x", F.col("centroid.r").alias("red"), F.col("centroid.g").alias("green"),
         F.col("centroid.b").alias("blue"))
 
 
+def pixel_scatter(spark: SparkSession, root: str, draws: int = 1000, colours: int = 16, rounds: int = 10, seed: int = 0) -> DataFrame:
+    """``draws`` random pixels of each image on the plane of its two main colour components.
+
+    Pixels are drawn with replacement; ``cluster`` is their colour's cluster in ``image_compression``.
+    """
+    px = _pixels(spark, root)
+    cents = KM.grouped_kmeans(px, "image_id", COLOURS, colours, rounds, seed)
+    drawn = FT.sample_each_group(px, "image_id", ["y", "x"], draws, seed)
+    placed = PC.project_groups(drawn, PC.fit_groups(px, "image_id", COLOURS), "image_id", COLOURS, 2)
+    return KM.assign_in_group(placed, cents, "image_id", COLOURS).select(
+        "image_id", "draw", "y", "x", "pc1", "pc2", F.col("cluster").cast("int").alias("cluster"))
+
+
 # ---------------------------------------------------------------- PCA
 
 
