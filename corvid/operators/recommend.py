@@ -4,28 +4,29 @@ Observed cells are rows; the dense item x user matrix never exists.  Factor
 fitting alternates exact ridge solves (ALS): the normal equations of every
 user (then every item) are summed by a grouped aggregate (partial sums per
 task, so a very popular item is no hot spot) and solved in batches on the
-executors.  Scoring keeps each user's top k per block of items inside the task
-that scores it, so no (user, item) pair is ever a row.
+executors.  Scoring keeps each user's top k inside the task that scores them, which
+reads the items block by block, so no (user, item) pair is ever a row.
 """
 
 from __future__ import annotations
 
+import posixpath
 import warnings
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from corvid.functions.blocks import batch_sums, column_to_numpy
 from corvid.functions.joins import bounded_broadcast
-from corvid.session import checkpoint_root, checkpointed, ship_package
+from corvid.session import checkpoint_root, checkpointed, scratch_path, ship_package
 
-# Items scored per block; a user's candidates beyond one block are merged from
-# per-block top-k lists.
+# Items that are stored, read and scored together.
 ITEM_BLOCK = 50_000
 # Scores (user x item) that a task holds at once: 32 MB.
 SCORES_AT_ONCE = 4_000_000
@@ -295,32 +296,69 @@ def prediction_errors(rated: DataFrame, means: DataFrame, items: DataFrame, user
         F.sqrt(F.avg(F.col("of_factors") * F.col("of_factors"))).alias("factor_rmse"))
 
 
-def _collect_block(items: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = items.select("item_id", "factors", "bias").orderBy("item_id").collect()
-    ids = np.array([r[0] for r in rows], dtype=np.int64)
-    fac = np.array([r[1] for r in rows], dtype=float).reshape(len(rows), -1)
-    bias = np.array([r[2] for r in rows], dtype=float)
-    return ids, fac, bias
+def store_item_blocks(items: DataFrame) -> tuple[str, list[tuple[int, int, float, float]]]:
+    """Write ``items`` in blocks, those with high bias and long factors first.
 
-
-def item_blocks(items: DataFrame, block: int | None = None):
-    """Yield the candidate items as driver arrays of at most ``block`` items each.
-
-    The item count is checked first; beyond one block, items get exact global
-    positions (by item id) and each block is fetched on its own, so the driver
-    never holds more than one block.
+    Returns the folder and, for each block, its name, its number of items, and the largest
+    bias and length of factors in it and all later blocks.  About ``ITEM_BLOCK`` items make a block.
     """
-    block = block or ITEM_BLOCK
-    items = items.select("item_id", "factors", "bias").persist()
-    n = items.count()
-    if n <= block:
-        yield _collect_block(items)
-        return
-    from corvid.functions.ordering import with_positions
-
-    ranked = with_positions(items, "item_id").withColumn("_b", ((F.col("position") - 1) / block).cast("long"))
-    for b in range((n + block - 1) // block):
-        yield _collect_block(ranked.where(F.col("_b") == b))
+    spark, length = items.sparkSession, F.sqrt(_dot(F.col("factors"), F.col("factors")))
+    folder = scratch_path(spark, "item-blocks")
+    items = items.select("item_id", "factors", "bias", length.alias("length"))
+    blocks = max(1, -(-items.count() // ITEM_BLOCK))
+    items.repartitionByRange(blocks, (F.col("bias") + F.col("length")).desc(), "item_id") \
+        .withColumn("block", F.spark_partition_id()).write.partitionBy("block").parquet(folder)
+    stored = spark.read.schema("item_id long, factors array<double>, bias double, length double, block int").parquet(folder)
+    rows = stored.groupBy("block").agg(F.count("*").alias("n"), F.max("bias").alias("bias"), F.max("length").alias("length")).collect()
+    found, bias, longest = [], -np.inf, 0.0
+    for row in sorted(rows, key=lambda r: -r["block"]):
+        bias, longest = max(bias, row["bias"]), max(longest, row["length"])
+        found.append((row["block"], row["n"], bias, longest))
+    return folder, found[::-1]
+
+
+@lru_cache(maxsize=8)
+def _stored_block(folder: str, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(item ids, factors, biases) of one block, kept for a worker's next users."""
+    store, base = fs.FileSystem.from_uri(folder)
+    table = pq.read_table(posixpath.join(base, f"block={block}"), filesystem=store, partitioning=None).combine_chunks()
+    factors = np.array(table["factors"].to_pylist(), dtype=float)
+    return table["item_id"].to_numpy(), factors, table["bias"].to_numpy()
+
+
+def _slightly_less(scores: np.ndarray) -> np.ndarray:
+    """``scores`` less a margin that covers their rounding."""
+    return np.where(np.isfinite(scores), scores - 1e-9 * (1 + np.abs(scores)), scores)
+
+
+def _best_items(t: np.ndarray, want: np.ndarray, folder: str, blocks: list[tuple], scores_at_once: int):
+    """(item ids, scores) of each user's ``want`` best items, best first.
+
+    ``t`` holds the users' factors.  A user is done when no later block can hold a better item.
+    """
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(t)
+    least, length = np.where(want > 0, -np.inf, np.inf), np.sqrt((t * t).sum(axis=1))
+    for block, n, bias, longest in blocks:
+        left = np.flatnonzero(_slightly_less(least) <= bias + length * longest)
+        if not len(left):
+            break
+        ids, factors, biases = _stored_block(folder, block)
+        # A few users at a time, so that the scores held do not grow with the block.
+        for at in range(0, len(left), max(1, scores_at_once // n)):
+            some = left[at:at + max(1, scores_at_once // n)]
+            scores = t[some] @ factors.T + biases
+            most = min(int(want[some].max()), n)
+            floor = _slightly_less(np.maximum(least[some], np.partition(scores, n - most, axis=1)[:, n - most]))
+            for user, row, enough in zip(some, scores, floor):
+                hits = np.flatnonzero(row >= enough)
+                # A matrix product rounds by its shape; these sums make equal items tie in all blocks.
+                exact = (factors[hits] * t[user]).sum(axis=1) + biases[hits]
+                items, values = np.concatenate((best[user][0], ids[hits])), np.concatenate((best[user][1], exact))
+                order = np.lexsort((items, -values))[:want[user]]
+                best[user] = items[order], values[order]
+                if len(order) == want[user]:
+                    least[user] = values[order[-1]]
+    return best
 
 
 def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | None = None,
@@ -330,53 +368,25 @@ def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | Non
     ``users`` has ``user_id`` (and ``factors`` unless ``user_factors`` gives an
     expression); ``items`` has (item_id, factors, bias).  With ``extra``, a
     user column of additional candidates to keep (e.g. the user's rating count,
-    so that rated items can be removed afterwards).  Item blocks are broadcast
-    one at a time; inside a task each user's scores against a block are cut to
-    the user's top candidates at once, and blocks are merged with a per-user
-    window.  No (user, item) pair outside a user's top list becomes a row.
+    so that rated items can be removed afterwards).  The items are stored in blocks, which
+    the users' tasks read one after another until no later block can change a top list.
+    No (user, item) pair outside a user's top list becomes a row.
     """
-    spark = users.sparkSession
-    ship_package(spark)
-    ufac = users.select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"),
-                        (F.col(extra) if extra else F.lit(0)).cast("long").alias("_extra"))
-    parts = []
-    for ids, fac, bias in item_blocks(items):
-        block = spark.sparkContext.broadcast((ids, fac, bias))
-
-        def run(batches, block=block):
-            ids, fac, bias = block.value
-            for b in batches:
-                n = b.num_rows
-                if n == 0 or len(ids) == 0:
-                    continue
-                t = column_to_numpy(b.column(1))
-                want = np.minimum(k + column_to_numpy(b.column(2)).astype(np.int64), len(ids))
-                users_col = column_to_numpy(b.column(0)).astype(np.int64)
-                rows_u, rows_i, rows_s, rows_r = [], [], [], []
-                # A few users at a time, so that the scores held do not grow with the catalogue.
-                step = max(1, SCORES_AT_ONCE // len(ids))
-                for at in range(0, n, step):
-                    scores = t[at:at + step] @ fac.T + bias
-                    most = int(want[at:at + step].max())
-                    least = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most] if most else None
-                    for r, row in enumerate(scores):
-                        # ids are ascending, so a stable sort on -score breaks ties to the lower id.
-                        best = np.flatnonzero(row >= least[r]) if most else np.arange(0)
-                        top = best[np.argsort(-row[best], kind="stable")][:want[at + r]]
-                        rows_u.append(np.full(len(top), users_col[at + r], dtype=np.int64))
-                        rows_i.append(ids[top])
-                        rows_s.append(row[top])
-                        rows_r.append(np.arange(1, len(top) + 1, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(rows_u)), pa.array(np.concatenate(rows_i)),
-                     pa.array(np.concatenate(rows_s)), pa.array(np.concatenate(rows_r))],
-                    names=["user_id", "item_id", "score", "rank"])
-
-        parts.append(ufac.mapInArrow(run, "user_id long, item_id long, score double, rank int"))
-    if len(parts) == 1 and not extra:
-        return parts[0]
-    merged = parts[0].drop("rank")
-    for p in parts[1:]:
-        merged = merged.unionByName(p.drop("rank"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    return merged.withColumn("rank", F.row_number().over(w).cast("int"))
+    ship_package(users.sparkSession)
+    folder, blocks = store_item_blocks(items)
+    at_once = SCORES_AT_ONCE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows or not blocks:
+                continue
+            best = _best_items(column_to_numpy(b.column(1)), k + column_to_numpy(b.column(2)).astype(np.int64), folder, blocks, at_once)
+            sizes = [len(ids) for ids, _ in best]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(column_to_numpy(b.column(0)).astype(np.int64), sizes)), pa.array(np.concatenate([i for i, _ in best])),
+                 pa.array(np.concatenate([v for _, v in best])), pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]))],
+                names=["user_id", "item_id", "score", "rank"])
+
+    return users.select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"),
+                        (F.col(extra) if extra else F.lit(0)).cast("long").alias("extra")) \
+        .mapInArrow(run, "user_id long, item_id long, score double, rank int")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from corvid.session import scratch_path
-from corvid.sources.cells import CellTable, read_current, rows_view, split_puts, upsert_cells, winning_puts
+from corvid.sources.cells import (
+    CellTable, apply_in_order, read_changes, read_current, rows_view, split_puts, upsert_cells, winning_puts,
+)
 from corvid.tables import read_table
 
 FAMILIES = ["personal", "professional"]
@@ -62,6 +64,21 @@ def supertable_history(spark: SparkSession, root: str) -> DataFrame:
     return versions.select(*cell, F.col("version").alias("valid_from"), later.alias("valid_to"), "put.value", "put.put_id")
 
 
+def supertable_changes(spark: SparkSession, root: str, batch_puts: int = 100_000_000, table_path: str | None = None) -> DataFrame:
+    """Merge the put log in the order written, and list what every put did to its cell.
+
+    The log is merged in batches of about ``batch_puts`` puts, each of them whole or not at all.
+    """
+    path = table_path or scratch_path(spark, "changed-cells")
+    puts = read_table(spark, root, "cell_puts")
+    batches = -(-puts.count() // batch_puts)
+    ends = puts.approxQuantile("put_id", [i / batches for i in range(1, batches)], 0.1 / batches) if batches > 1 else []
+    for low, high in zip([None, *ends], [*ends, None]):
+        batch = puts if low is None else puts.where(F.col("put_id") > low)
+        apply_in_order(spark, path, batch if high is None else batch.where(F.col("put_id") <= high), FAMILIES)
+    return read_changes(spark, path).select("put_id", "row_key", "family", "qualifier", "version", "value", "change", "old_value")
+
+
 ACCEPTED_PUTS_SQL = """
 SELECT put_id, row_key, family, qualifier, value, version FROM cell_puts
 WHERE family IN ('personal', 'professional')
@@ -98,3 +115,16 @@ SELECT row_key,
     map_from_entries(list({{'k': qualifier, 'v': value}}) FILTER (WHERE family = 'professional')) END AS professional
 FROM ({SUPERTABLE_UPSERT_SQL}) GROUP BY row_key
 """
+
+SUPERTABLE_CHANGES_SQL = """
+WITH seen AS (
+    SELECT *, family IN ('personal', 'professional') AS declared, count(*) OVER earlier AS puts, max(version) OVER earlier AS newest,
+        arg_max_null(value, (version, put_id)) OVER earlier AS before
+    FROM cell_puts
+    WINDOW earlier AS (PARTITION BY row_key, family, qualifier ORDER BY put_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT put_id, row_key, family, qualifier, version, value,
+    CASE WHEN NOT declared THEN 'rejected' WHEN puts = 0 THEN 'insert' WHEN version >= newest THEN 'update' ELSE 'stale' END AS change,
+    CASE WHEN declared THEN before END AS old_value
+FROM seen
+"""
