@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Distinct stretches between such spaces that a task remembers, and the most characters of one.
 KNOWN_STRETCHES = 150_000
 KNOWN_LENGTH = 64
+#: New stretches that are aligned together.
+STRETCHES_AT_ONCE = 8192
 #: Texts that are encoded together.
 SLICE = 256
 
@@ -64,47 +66,56 @@ class Aligner:
         labels = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(label[3:5], 16)]) if self.b.is_byte(i) else label.replace("▁", " ").encode()
                         for i, label in enumerate(labels)]
-        self.sizes_a, self.sizes_b = (list(map(len, spelled)) for spelled in (self.bytes_a, self.bytes_b))
-        self.known: dict[str, tuple[int, int, str, tuple[int, ...]] | None] = {}
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, spelled)), np.int64) for spelled in (self.bytes_a, self.bytes_b))
+        self.names_a, self.names_b = ([str(i) for i in range(len(spelled))] for spelled in (self.bytes_a, self.bytes_b))
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
 
-    def align(self, stretch: str, a: list[int], b: list[int]) -> tuple[int, int, str, tuple[int, ...]] | None:
-        """(ids a, ids b, groups, links) of one stretch, or None if its tokens do not spell it.
+    def align(self, stretches: list[str]) -> list[tuple[int, int, str, bytes] | None]:
+        """(ids a, ids b, groups, links) of each stretch, or None if its tokens do not spell it.
 
-        A group reads ``a1,a2|b1``; a link is the a id times the number of b ids, plus the b id.
+        A group reads ``a1,a2|b1``; a link is the a id times the number of b ids, plus the b
+        id, in 32 bits.  The stretches are laid end to end, so that two dictionaries serve all.
         """
+        b_ids = self.b.encode(stretches, num_threads=1)
+        spaced = [" " + stretch for stretch in stretches]
         # The byte-level tokens always spell the text; the pieces do unless their model alters it.
-        if b"".join([self.bytes_b[i] for i in b]) != stretch.encode("utf-8", "surrogatepass"):
-            return None
-        many = len(self.bytes_b)
-        if len(a) == 1 or len(b) == 1:
-            return len(a), len(b), f"{','.join(map(str, a))}|{','.join(map(str, b))}", (a[-1] * many + b[-1],)
-        ends_a = dict(zip(accumulate([self.sizes_a[i] for i in a]), range(1, len(a) + 1)))
-        ends_b = dict(zip(accumulate([self.sizes_b[i] for i in b]), range(1, len(b) + 1)))
+        flat_b = list(chain.from_iterable(b_ids))
+        if b"".join([self.bytes_b[i] for i in flat_b]) != "".join(spaced).encode("utf-8", "surrogatepass"):
+            right = [b"".join([self.bytes_b[i] for i in b]) == text.encode("utf-8", "surrogatepass") for b, text in zip(b_ids, spaced)]
+            found = iter(self.align([stretch for stretch, spelled in zip(stretches, right) if spelled]))
+            return [next(found) if spelled else None for spelled in right]
+        a_ids = [self.encode_a(text) for text in spaced]
+        flat_a = list(chain.from_iterable(a_ids))
+        a, b = np.array(flat_a, np.int64), np.array(flat_b, np.int64)
+        ends_a = dict(zip(np.cumsum(self.sizes_a[a]).tolist(), range(1, len(a) + 1)))
+        ends_b = dict(zip(np.cumsum(self.sizes_b[b]).tolist(), range(1, len(b) + 1)))
         common = sorted(ends_a.keys() & ends_b.keys())
         to_a, to_b = [ends_a[end] for end in common], [ends_b[end] for end in common]
-        if len(common) == len(a) == len(b):
-            groups = [f"{i}|{j}" for i, j in zip(a, b)]
-        else:
-            groups = [f"{a[i] if j - i == 1 else ','.join(map(str, a[i:j]))}|{b[k] if m - k == 1 else ','.join(map(str, b[k:m]))}"
-                      for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)]
-        return len(a), len(b), ";".join(groups), tuple([a[j - 1] * many + b[m - 1] for j, m in zip(to_a, to_b)])
-
-    def texts(self, texts: list[str | None]) -> list[tuple[int, int, str, list[int]]]:
-        """(ids a, ids b, groups, links) of each text; without tokens (0, 0, "", [])."""
+        names_a, names_b = [self.names_a[i] for i in flat_a], [self.names_b[i] for i in flat_b]
+        groups = [(names_a[i] if j - i == 1 else ",".join(names_a[i:j])) + "|" + (names_b[k] if m - k == 1 else ",".join(names_b[k:m]))
+                  for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)]
+        links = (a[np.array(to_a, np.int64) - 1] * len(self.bytes_b) + b[np.array(to_b, np.int64) - 1]).astype(np.int32).tobytes()
+        # Both tokenizers end a token where a stretch ends.
+        sizes = list(map(len, a_ids))
+        last = np.searchsorted(to_a, np.cumsum(sizes), side="right").tolist()
+        return [(n, len(own), ";".join(groups[i:j]), links[4 * i:4 * j]) for n, own, i, j in zip(sizes, b_ids, [0, *last], last)]
+
+    def texts(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
+        """(ids a, ids b, groups, links) of each text; without tokens (0, 0, "", b"")."""
         cut = [CUT.split(text) if text else [] for text in texts]
-        new = list({stretch for parts in cut for stretch in parts} - self.known.keys())
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
         found = dict(self.known) if len(new) > KNOWN_STRETCHES else self.known
-        for stretch, b in zip(new, self.b.encode(new, num_threads=1)):
-            spaced = " " + stretch
-            found[stretch] = self.align(spaced, self.encode_a(spaced), b)
+        for at in range(0, len(new), STRETCHES_AT_ONCE):
+            some = new[at:at + STRETCHES_AT_ONCE]
+            found.update(zip(some, self.align(some)))
         aligned = []
         for parts in cut:
             rows = [found[s] for s in parts]
             if not rows or None in rows:
-                aligned.append((0, 0, "", []))
+                aligned.append((0, 0, "", b""))
             else:
-                aligned.append((sum([r[0] for r in rows]), sum([r[1] for r in rows]), ";".join([r[2] for r in rows]),
-                                list(chain.from_iterable([r[3] for r in rows]))))
+                n_a, n_b, groups, links = zip(*rows)
+                aligned.append((sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
         if len(self.known) > KNOWN_STRETCHES:
             self.known.clear()
         else:
@@ -131,8 +142,9 @@ def align_texts(docs: DataFrame, tokenizers: tuple[str, bytes], digests: bool =
 
     ``groups`` lists the ids that cover the same bytes, as in ``a1,a2|b1;a3|b2,b3``.  With
     ``digests`` it holds the SHA-256 of that list instead, which spares writing what is only
-    compared, and ``links`` is a binary column of 32-bit numbers.  Null and empty texts, and texts that a tokenizer alters, have no tokens.  Rows
-    that repeat are each aligned; other columns are not read.
+    compared, and ``links`` is a binary column of 32-bit numbers.  Null and empty texts, and
+    texts that a tokenizer alters, have no tokens.  Rows that repeat are each aligned; other
+    columns are not read.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
@@ -143,12 +155,11 @@ def align_texts(docs: DataFrame, tokenizers: tuple[str, bytes], digests: bool =
             for at in range(0, len(batch), SLICE):
                 part = batch.slice(at, SLICE)
                 n_a, n_b, groups, links = zip(*aligner.texts(part.column(1).to_pylist()))
-                links = [np.array(found, np.int32) for found in links]
                 if digests:
                     groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                    links = pa.array([found.tobytes() for found in links], pa.binary())
+                    links = pa.array(links, pa.binary())
                 else:
-                    links = pa.array(links, pa.list_(pa.int32()))
+                    links = pa.array([np.frombuffer(found, np.int32) for found in links], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links],
                     ["doc_id", "n_a", "n_b", "groups", "links"])
