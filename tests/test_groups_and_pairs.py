@@ -69,3 +69,9 @@ def test_components_with_split_hubs(spark, monkeypatch):
     found = graph.connected_components(pages, spark.createDataFrame(edges, "src long, dst long"))
     want = {p: 100 if p >= 100 else 10 if p >= 10 else p for p in [r[0] for r in pages.collect()]}
     assert {r["page_id"]: r["component"] for r in found.collect()} == want
+
+
+def test_a_round_of_components_reads_its_links_few_times(spark):
+    links = spark.range(10).selectExpr("id AS u", "id + 1 AS v")
+    plan = graph._small_star(graph._large_star(links))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Range (") <= 4 and plan.count("Join ") <= 3
