@@ -13,6 +13,8 @@ from corvid.streaming import words as S
 from corvid.tables import read_table, table_path
 
 TOP_N = 10
+#: Size of the files that one batch of a stream takes.
+BATCH_BYTES = 128 << 20
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +22,7 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(root, "stream_lines")
     # A glob keeps the file source happy when the table is a single file.
     glob = os.path.join(os.path.dirname(path), "[" + os.path.basename(path)[0] + "]" + os.path.basename(path)[1:])
-    return S.file_stream(spark, glob, schema)
+    return S.file_stream(spark, glob, schema, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

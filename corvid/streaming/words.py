@@ -42,9 +42,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1,
-                fmt: str = "parquet") -> DataFrame:
-    """A rate-bounded stream over files arriving at ``path`` (a folder, file or glob)."""
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
+                fmt: str = "parquet", max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A rate-bounded stream over files arriving at ``path`` (a folder, file or glob).
+
+    A batch takes ``max_files_per_trigger`` files or, if ``max_bytes_per_trigger`` is given, files
+    of about that size in all: many small files then cost no batch each.
+    """
+    rate = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).format(fmt).option(*rate)
     if any(ch in path for ch in "*?[") or not path.endswith("/"):
         reader = reader.option("basePath", os.path.dirname(path.rstrip("/")))
     return reader.load(path)
