@@ -14,6 +14,7 @@ from corvid.plans import streams
     "stream_daily_words",
     "stream_normalized_word_count",
     "stream_raw_word_count",
+    "stream_top_words",
 ])
 def test_small_files_share_a_batch(spark, tmp_dir, job):
     # Made-up messages for the test, one to a file.
