@@ -15,6 +15,7 @@ from corvid.plans import streams
     "stream_normalized_word_count",
     "stream_raw_word_count",
     "stream_top_words",
+    "stream_split",
 ])
 def test_small_files_share_a_batch(spark, tmp_dir, job):
     # Made-up messages for the test, one to a file.
