@@ -34,12 +34,11 @@ def column_to_numpy(col: pa.Array) -> np.ndarray:
     return np.asarray(col.to_numpy(zero_copy_only=False), dtype=float)
 
 
-def batch_sums(df: DataFrame, columns: list[str], fn: Callable[..., np.ndarray], width: int, arrow: bool = False) -> np.ndarray:
+def batch_sums(df: DataFrame, columns: list[str], fn: Callable[..., np.ndarray], width: int) -> np.ndarray:
     """Sum ``fn(*numpy_columns)`` over all Arrow batches of ``df``.
 
     ``fn`` receives one NumPy array per column (2-D for array columns) and
-    returns a 1-D vector of length ``width``.  With ``arrow`` it receives the Arrow columns,
-    whose arrays may differ in length.
+    returns a 1-D vector of length ``width``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +46,7 @@ def batch_sums(df: DataFrame, columns: list[str], fn: Callable[..., np.ndarray],
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            arrays = batch.columns if arrow else [column_to_numpy(column) for column in batch.columns]
+            arrays = [column_to_numpy(column) for column in batch.columns]
             part = np.asarray(fn(*arrays), dtype=float)
             acc = part if acc is None else acc + part
         if acc is not None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import warnings
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvid.functions.blocks import batch_sums, column_to_numpy
+from corvid.functions.blocks import column_to_numpy
 from corvid.functions.joins import bounded_broadcast
 from corvid.session import checkpoint_root, checkpointed, scratch_path, ship_package
 
@@ -34,6 +34,8 @@ SCORES_AT_ONCE = 4_000_000
 SWEEPS_PER_CUT = 3
 # Ratings of which a task holds the products of factors at once.
 RATINGS_AT_ONCE = 100_000
+# Items whose normal equations are added up and solved together.
+ITEMS_SOLVED = 256
 # Item factors up to this size are copied to every executor.
 BROADCAST_BYTES = 64 << 20
 
@@ -167,22 +169,70 @@ def _solved_users(places: pa.Array, values: pa.Array, factors: np.ndarray, lam:
     """(slice of users, their factors, items and values of their ratings, number of ratings each), some users at a time."""
     sizes = places.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     places, values = places.flatten().to_numpy(), values.flatten().to_numpy()
-    ends, rank, first = np.concatenate(([0], np.cumsum(sizes))), factors.shape[1], 0
+    ends, rank, first, by_rank = np.concatenate(([0], np.cumsum(sizes))), factors.shape[1], 0, np.ascontiguousarray(factors.T)
     while first < len(sizes):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + RATINGS_AT_ONCE, side="right")) - 1)
-        cells, starts = slice(ends[first], ends[last]), ends[first:last] - ends[first]
-        x, v = factors[places[cells]], values[cells]
-        normal = np.add.reduceat((x[:, :, None] * x[:, None, :]).reshape(-1, rank * rank), starts).reshape(-1, rank, rank)
-        solved = np.linalg.solve(normal + lam * np.eye(rank), np.add.reduceat(x * v[:, None], starts)[:, :, None])[:, :, 0]
+        n, cells = last - first, slice(ends[first], ends[last])
+        x, v, user = by_rank[:, places[cells]], values[cells], np.repeat(np.arange(n), sizes[first:last])
+        normal, right = np.empty((n, rank, rank)), np.stack([np.bincount(user, row * v, n) for row in x], axis=1)
+        for i, j in zip(*np.triu_indices(rank)):
+            normal[:, i, j] = normal[:, j, i] = np.bincount(user, x[i] * x[j], n)
+        solved = np.linalg.solve(normal + lam * np.eye(rank), right[:, :, None])[:, :, 0]
         yield slice(first, last), solved, places[cells], v, sizes[first:last]
         first = last
 
 
+def _solved_items(lists: DataFrame, factors: np.ndarray, lam: float) -> tuple[np.ndarray, float, float]:
+    """One sweep from the items' ``factors``: (new factors, gain, sum of the users' squared factors).
+
+    A task solves its users, adds them to the items' normal equations at once, and forgets
+    them.  The sums of a block of items then meet in one task, which solves those items, so
+    that only factors reach the driver.
+    """
+    ship_package(lists.sparkSession)
+    n, rank = factors.shape
+    upper = np.triu_indices(rank)
+    width, tasks = len(upper[0]) + rank, lists.sparkSession.sparkContext.defaultParallelism
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, penalty = np.zeros((width, n)), 0.0
+        for batch in batches:
+            for _, solved, items, v, sizes in _solved_users(batch.column(0), batch.column(1), factors, lam):
+                penalty += float((solved * solved).sum())
+                t = np.repeat(solved.T, sizes, axis=1)
+                for row, column in enumerate([*(t[i] * t[j] for i, j in zip(*upper)), *(t[i] * v for i in range(rank))]):
+                    total[row] += np.bincount(items, column, n)
+        for at in range(0, n, ITEMS_SOLVED):
+            sums = pa.array([total[:, at:at + ITEMS_SOLVED].tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([at]), sums, pa.array([0.0 if at else penalty])], ["at", "sums", "penalty"])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, penalties = {}, {}
+        for batch in batches:
+            for at, sums, penalty in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                totals[at] = totals.get(at, 0.0) + np.frombuffer(sums.as_buffer()).reshape(width, -1)
+                penalties[at] = penalties.get(at, 0.0) + penalty
+        for at, total in totals.items():
+            normal, right = np.zeros((total.shape[1], rank, rank)), total[-rank:].T
+            normal[:, upper[0], upper[1]] = normal[:, upper[1], upper[0]] = total[:-rank].T
+            solved = np.linalg.solve(normal + lam * np.eye(rank), right[:, :, None])[:, :, 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([at]), pa.array([solved.tobytes()], pa.binary()), pa.array([float((right * solved).sum())]), pa.array([penalties[at]])],
+                ["at", "factors", "gain", "penalty"])
+
+    sums = lists.select("places", "values").mapInArrow(add, "at long, sums binary, penalty double")
+    rows = sums.repartition(tasks, "at").mapInArrow(solve, "at long, factors binary, gain double, penalty double").collect()
+    found = np.zeros((n, rank))
+    for row in rows:
+        solved = np.frombuffer(row["factors"]).reshape(-1, rank)
+        found[row["at"]:row["at"] + len(solved)] = solved
+    return found, sum(row["gain"] for row in rows), sum(row["penalty"] for row in rows)
+
+
 def _fit_with_copied_items(cells: DataFrame, rank: int, lam: float, seed: int, squares: float, tolerance: float, max_sweeps: int):
     """The factor fit where the items' sums fit into every task.
 
-    Each user's ratings are stored once, as one row.  A sweep passes over them: a task solves
-    its users, adds them to the items' normal equations at once, and forgets them, so that
+    Each user's ratings are stored once, as one row.  A sweep passes over them, so that
     neither ratings nor user factors are ever shuffled.
     """
     spark = cells.sparkSession
@@ -190,32 +240,19 @@ def _fit_with_copied_items(cells: DataFrame, rank: int, lam: float, seed: int, s
         .orderBy("item_id").collect()
     ids, factors = [r["item_id"] for r in start], np.array([r["factors"] for r in start]).reshape(-1, rank)
     catalogue = F.broadcast(spark.createDataFrame(list(zip(ids, range(len(ids)))), "item_id long, place int"))
+    # Every task sends sums of all items, so there are no more tasks than run at once.
     lists = checkpointed(cells.join(catalogue, "item_id").groupBy("user_id").agg(F.collect_list(F.struct("place", "v")).alias("r"))
-                         .select("user_id", F.col("r.place").alias("places"), F.col("r.v").alias("values")))
-    upper = np.triu_indices(rank)
-    width, n = len(upper[0]) + rank, len(ids)
-
-    def sums(places: pa.Array, values: pa.Array, factors: np.ndarray) -> np.ndarray:
-        total, penalty = np.zeros((width, n)), 0.0
-        for _, solved, items, v, sizes in _solved_users(places, values, factors, lam):
-            penalty += float((solved * solved).sum())
-            t = np.repeat(solved, sizes, axis=0)
-            for row, column in enumerate([*(t[:, i] * t[:, j] for i, j in zip(*upper)), *(t[:, i] * v for i in range(rank))]):
-                total[row] += np.bincount(items, column, n)
-        return np.append(total.ravel(), penalty)
+                         .select("user_id", F.col("r.place").alias("places"), F.col("r.v").alias("values"))) \
+        .coalesce(spark.sparkContext.defaultParallelism)
 
     before = float("inf")
     for sweep in range(1, max_sweeps + 1):
         used = factors
-        found = batch_sums(lists, ["places", "values"], partial(sums, factors=used), width * n + 1, arrow=True)
-        total, normal = found[:-1].reshape(width, n), np.zeros((n, rank, rank))
-        normal[:, upper[0], upper[1]] = normal[:, upper[1], upper[0]] = total[:-rank].T
-        right = total[-rank:].T
-        factors = np.linalg.solve(normal + lam * np.eye(rank), right[:, :, None])[:, :, 0]
+        factors, gain, penalty = _solved_items(lists, used, lam)
         if sweep % SWEEPS_PER_CUT:
             continue
         # With exact item solutions the squared errors follow from their gains.
-        now = (squares - float((right * factors).sum()) + lam * found[-1]) / 2
+        now = (squares - gain + lam * penalty) / 2
         if before - now <= tolerance * now:
             break
         before = now

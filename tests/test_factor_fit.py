@@ -21,3 +21,22 @@ def test_copied_and_joined_items_agree(spark, monkeypatch):
         assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], atol=1e-6) for k in a)
     cost = recommend.objective(centred, *copied, 1.0, rank=3)
     assert cost < 0.5 * centred.agg(F.sum(F.col("centered") ** 2)).first()[0]
+
+
+def test_a_sweep_solves_items_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEMS_SOLVED", 2)
+    pick = np.random.default_rng(4)
+    seen = pick.random((30, 7)) < 0.4
+    seen[np.arange(30), np.arange(30) % 7] = True
+    values, items = pick.normal(size=seen.shape), pick.normal(size=(7, 3))
+    lists = spark.createDataFrame([(np.flatnonzero(s).tolist(), v[s].tolist()) for s, v in zip(seen, values)],
+                                  "places array<int>, values array<double>")
+
+    def solved(other, mask, wanted):
+        return np.array([np.linalg.solve(other[m].T @ other[m] + 2 * np.eye(3), other[m].T @ w[m]) for m, w in zip(mask, wanted)])
+
+    users = solved(items, seen, values)
+    found, gain, penalty = recommend._solved_items(lists, items, 2.0)
+    want = solved(users, seen.T, values.T)
+    assert np.allclose(found, want)
+    assert np.isclose(penalty, (users ** 2).sum()) and np.isclose(gain, (want * ((values * seen).T @ users)).sum())
