@@ -282,6 +282,8 @@ def svm_primal(df: DataFrame, design: Column, label01: Column, d: int, c: float,
 
 #: Rows of an iterative fit that are worth a task of their own.
 ROWS_PER_TASK = 500
+#: More tasks for each core gain nothing, and each reports to the driver in every iteration.
+TASKS_PER_CORE = 2
 
 
 def settled_svm(rows: DataFrame, c: float, count: int, features: str, tolerance: float = 1e-5, max_iterations: int = 2000):
@@ -292,8 +294,9 @@ def settled_svm(rows: DataFrame, c: float, count: int, features: str, tolerance:
     """
     svm = LinearSVC(featuresCol=features, labelCol="label", regParam=1.0 / (c * count), standardization=False,
                     maxIter=max_iterations, tol=tolerance, fitIntercept=True)
-    # Every iteration is a job, so few rows are kept in few tasks.
-    model = svm.fit(rows.coalesce(count // ROWS_PER_TASK + 1))
+    # Every iteration is a job, so few rows are kept in few tasks, and many rows in no more than the cores need.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    model = svm.fit(rows.coalesce(min(count // ROWS_PER_TASK + 1, TASKS_PER_CORE * cores)))
     if model.summary().totalIterations >= max_iterations:
         warnings.warn(f"the SVM had not settled after {max_iterations} iterations")
     return model

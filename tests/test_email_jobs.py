@@ -42,3 +42,23 @@ def test_top_predictors_are_the_largest_weights(spark, sf0001):
     top = E.top_predictors(spark, sf0001, 5).orderBy("rank").collect()
     assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
     assert [r.weight for r in top] == sorted((r.weight for r in top), reverse=True)
+
+
+def test_tasks_of_the_spam_fit_do_not_grow_with_the_mail(spark, monkeypatch):
+    from pyspark.ml.linalg import Vectors
+
+    from corvid.operators import linear
+
+    parts = []
+
+    class Fit(linear.LinearSVC):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(linear, "LinearSVC", Fit)
+    monkeypatch.setattr(linear, "ROWS_PER_TASK", 1)
+    rows = [(Vectors.dense(float(i % 2), 1.0), float(i % 2)) for i in range(100)]
+    model = linear.settled_svm(spark.createDataFrame(rows, ["fv", "label"]).repartition(100), 1.0, 100, "fv")
+    assert parts == [linear.TASKS_PER_CORE * spark.sparkContext.defaultParallelism]
+    assert model.coefficients[0] > 0
