@@ -21,6 +21,8 @@ from corvid.session import checkpointed, ship_package
 
 #: Items on each side of a square: its sums take 8 MB.
 BLOCK = 1024
+#: Bytes of paired lists that are worth a task of their own.
+TASK_BYTES = 32 << 20
 
 
 def _squares(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +48,14 @@ def _squares(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(now, square)
 
 
+def _tasks(lists: DataFrame, least: int) -> int:
+    """Tasks for the pairs of ``lists``: more of them on more pairs, so that what one task reads does not grow."""
+    per_user = lists.groupBy("user_id").agg(F.sum(F.size("places")).alias("n"), F.count("*").alias("blocks"))
+    # A list is paired with those of all its user's blocks and with itself, at 12 bytes a value.
+    paired = per_user.agg(F.sum(12 * F.col("n") * (F.col("blocks") + 1))).first()[0] or 0
+    return max(least, -(-paired // TASK_BYTES))
+
+
 def similar_items(values: DataFrame, k: int) -> DataFrame:
     """(item_id, rank, similar_id, similarity): each item's ``k`` most similar others.
 
@@ -59,20 +69,20 @@ def similar_items(values: DataFrame, k: int) -> DataFrame:
     items = checkpointed(with_positions(norms, "item_id", "place"))
     place = F.col("place") - 1
     lists = values.where("value != 0").join(bounded_broadcast(items), "item_id").groupBy("user_id", F.floor(place / BLOCK).alias("block")).agg(
-        F.collect_list(F.struct((place % BLOCK).alias("place"), (F.col("value") / F.col("norm")).alias("value"))).alias("found")) \
+        F.collect_list(F.struct((place % BLOCK).cast("int").alias("place"), (F.col("value") / F.col("norm")).alias("value"))).alias("found")) \
         .select("user_id", "block", F.col("found.place").alias("places"), F.col("found.value").alias("values"))
     lists = checkpointed(lists)
     left, right = lists.toDF("user_id", "left", "left_places", "left_values"), lists.toDF("user_id", "right", "right_places", "right_values")
     pairs = left.join(right, "user_id").where("left <= right")
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _tasks(lists, int(spark.conf.get("spark.sql.shuffle.partitions")))
     squares = max(1, (items.count() // BLOCK + 1) * (items.count() // BLOCK + 2) // 2)
     # With few squares, each is summed in several parts.
     share = F.pmod(F.xxhash64("user_id"), F.lit(-(-parts // squares)))
     sums = pairs.withColumn("share", share).repartition(parts, "left", "right", "share").sortWithinPartitions("left", "right") \
         .select("left", "right", "left_places", "left_values", "right_places", "right_values") \
         .mapInArrow(_squares, "a long, b long, product double")
-    total = sums.where("a < b").groupBy("a", "b").agg(F.round(F.sum("product"), 6).alias("similarity")).where("similarity > 0")
+    total = sums.where("a < b").repartition(parts, "a", "b").groupBy("a", "b").agg(F.round(F.sum("product"), 6).alias("similarity")).where("similarity > 0")
     both = total.select(F.explode(F.array(F.struct(F.col("a").alias("place"), F.col("b").alias("other")),
                                           F.struct(F.col("b").alias("place"), F.col("a").alias("other")))).alias("pair"), "similarity").select("pair.*", "similarity")
     # Places rise with the ids, so ties are decided before the ids are looked up.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from corvid.operators import similar
 from corvid.operators.graph import page_rank
 from corvid.operators.similar import similar_items
 from corvid.plans import links, ratings
@@ -65,3 +66,13 @@ def test_similar_items_over_several_blocks(spark, monkeypatch):
     np.fill_diagonal(cosine, 0)
     want = {(i, rank + 1, int(j)) for i in range(90) for rank, j in enumerate(np.lexsort((np.arange(90), -cosine[i]))[:5]) if cosine[i, j] > 0}
     assert {(r["item_id"], r["rank"], r["similar_id"]) for r in found.collect()} == want
+
+
+def test_pairs_of_similar_items_get_tasks_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TASK_BYTES", 120)
+    lists = spark.createDataFrame([(u, b, [0, 1], [1.0, 1.0]) for u in range(40) for b in range(4)],
+                                  "user_id long, block long, places array<int>, values array<double>")
+    # Each of the 320 values is in five lists of pairs.
+    assert similar._tasks(lists, 8) == 160
+    assert similar._tasks(lists.where("user_id < 20"), 8) == 80
+    assert similar._tasks(lists.limit(0), 8) == 8
