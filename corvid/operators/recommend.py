@@ -27,9 +27,9 @@ from corvid.functions.joins import bounded_broadcast
 from corvid.session import checkpoint_root, checkpointed, scratch_path, ship_package
 
 # Items that are stored, read and scored together.
-ITEM_BLOCK = 50_000
-# Scores (user x item) that a task holds at once: 32 MB.
-SCORES_AT_ONCE = 4_000_000
+ITEM_BLOCK = 4096
+# Scores (user x item) that a task holds at once: 8 MB.
+SCORES_AT_ONCE = 1_000_000
 # Sweeps of a factor fit between two checkpoints.
 SWEEPS_PER_CUT = 3
 # Ratings of which a task holds the products of factors at once.
@@ -354,12 +354,12 @@ def store_item_blocks(items: DataFrame) -> tuple[str, list[tuple[int, int, float
     return folder, found[::-1]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=32)
 def _stored_block(folder: str, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(item ids, factors, biases) of one block, kept for a worker's next users."""
     store, base = fs.FileSystem.from_uri(folder)
     table = pq.read_table(posixpath.join(base, f"block={block}"), filesystem=store, partitioning=None).combine_chunks()
-    factors = np.array(table["factors"].to_pylist(), dtype=float)
+    factors = column_to_numpy(table["factors"])
     return table["item_id"].to_numpy(), factors, table["bias"].to_numpy()
 
 
@@ -369,33 +369,38 @@ def _slightly_less(scores: np.ndarray) -> np.ndarray:
 
 
 def _best_items(t: np.ndarray, want: np.ndarray, folder: str, blocks: list[tuple], scores_at_once: int):
-    """(item ids, scores) of each user's ``want`` best items, best first.
+    """(places of users in ``t``, item ids, scores, ranks) of each user's ``want`` best items, best first.
 
     ``t`` holds the users' factors.  A user is done when no later block can hold a better item.
     """
-    best = [(np.empty(0, np.int64), np.empty(0))] * len(t)
     least, length = np.where(want > 0, -np.inf, np.inf), np.sqrt((t * t).sum(axis=1))
+    # A few users at a time, so that the scores held do not grow with the block.
+    step = max(1, scores_at_once // max(n for _, n, *_ in blocks))
+    best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))] * -(-len(t) // step)
     for block, n, bias, longest in blocks:
         left = np.flatnonzero(_slightly_less(least) <= bias + length * longest)
         if not len(left):
             break
         ids, factors, biases = _stored_block(folder, block)
-        # A few users at a time, so that the scores held do not grow with the block.
-        for at in range(0, len(left), max(1, scores_at_once // n)):
-            some = left[at:at + max(1, scores_at_once // n)]
-            scores = t[some] @ factors.T + biases
-            most = min(int(want[some].max()), n)
-            floor = _slightly_less(np.maximum(least[some], np.partition(scores, n - most, axis=1)[:, n - most]))
-            for user, row, enough in zip(some, scores, floor):
-                hits = np.flatnonzero(row >= enough)
-                # A matrix product rounds by its shape; these sums make equal items tie in all blocks.
-                exact = (factors[hits] * t[user]).sum(axis=1) + biases[hits]
-                items, values = np.concatenate((best[user][0], ids[hits])), np.concatenate((best[user][1], exact))
-                order = np.lexsort((items, -values))[:want[user]]
-                best[user] = items[order], values[order]
-                if len(order) == want[user]:
-                    least[user] = values[order[-1]]
-    return best
+        for part in np.unique(left // step):
+            some = left[left // step == part]
+            scores, floor = t[some] @ factors.T + biases, least[some]
+            # Users whose list is not full yet take as many items of the block as they may need.
+            short = np.flatnonzero(floor == -np.inf)
+            if len(short):
+                most = min(int(want[some[short]].max()), n)
+                floor[short] = np.partition(scores[short], n - most, axis=1)[:, n - most]
+            rows, hits = np.nonzero(scores >= _slightly_less(floor)[:, None])
+            # A matrix product rounds by its shape; these sums make equal items tie in all blocks.
+            exact = (factors[hits] * t[some[rows]]).sum(axis=1) + biases[hits]
+            users, items, values = (np.concatenate(pair) for pair in zip(best[part][:3], (some[rows], ids[hits], exact)))
+            order = np.lexsort((items, -values, users))
+            users, items, values = users[order], items[order], values[order]
+            ranks = np.arange(1, len(users) + 1) - np.searchsorted(users, users)
+            kept, last = ranks <= want[users], ranks == want[users]
+            least[users[last]] = values[last]
+            best[part] = users[kept], items[kept], values[kept], ranks[kept]
+    return [np.concatenate(column) for column in zip(*best)]
 
 
 def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | None = None,
@@ -417,13 +422,14 @@ def top_k(users: DataFrame, items: DataFrame, k: int, user_factors: Column | Non
         for b in batches:
             if not b.num_rows or not blocks:
                 continue
-            best = _best_items(column_to_numpy(b.column(1)), k + column_to_numpy(b.column(2)).astype(np.int64), folder, blocks, at_once)
-            sizes = [len(ids) for ids, _ in best]
+            users, ids, scores, ranks = _best_items(column_to_numpy(b.column(1)), k + column_to_numpy(b.column(2)).astype(np.int64), folder, blocks, at_once)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(column_to_numpy(b.column(0)).astype(np.int64), sizes)), pa.array(np.concatenate([i for i, _ in best])),
-                 pa.array(np.concatenate([v for _, v in best])), pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]))],
+                [pa.array(column_to_numpy(b.column(0)).astype(np.int64)[users]), pa.array(ids), pa.array(scores), pa.array(ranks.astype(np.int32))],
                 names=["user_id", "item_id", "score", "rank"])
 
-    return users.select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"),
-                        (F.col(extra) if extra else F.lit(0)).cast("long").alias("extra")) \
+    # Users are few bytes but much work, so their tasks are not merged by size.
+    tasks = max(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), users.sparkSession.sparkContext.defaultParallelism)
+    return users.repartition(tasks) \
+        .select("user_id", (user_factors if user_factors is not None else F.col("factors")).alias("f"),
+                (F.col(extra) if extra else F.lit(0)).cast("long").alias("extra")) \
         .mapInArrow(run, "user_id long, item_id long, score double, rank int")

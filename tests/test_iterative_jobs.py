@@ -45,6 +45,12 @@ def test_top_items_do_not_depend_on_how_many_users_are_scored_at_once(spark, mon
     assert {(r["user_id"], r["item_id"], r["rank"]) for r in found} == want
 
 
+def test_users_are_scored_in_many_tasks(spark):
+    items = spark.createDataFrame([(i, [float(i)], 0.0) for i in range(9)], "item_id long, factors array<double>, bias double")
+    users = spark.range(100).coalesce(1).select(F.col("id").alias("user_id"), F.array(F.lit(1.0)).alias("factors"))
+    assert recommend.top_k(users, items, 2).select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_carriage_return_makes_a_line_malformed(spark):
     parsed = parse_adjacency(spark.createDataFrame([(1, "5: 6\r"), (2, "5: 7")], "line_id long, value string"))
     assert [r["dst"] for r in parsed.targets.collect()] == [7]
