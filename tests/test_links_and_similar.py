@@ -68,6 +68,16 @@ def test_similar_items_over_several_blocks(spark, monkeypatch):
     assert {(r["item_id"], r["rank"], r["similar_id"]) for r in found.collect()} == want
 
 
+def test_page_rank_copies_no_weights_to_all_tasks(spark, monkeypatch):
+    def copied(side):
+        raise AssertionError("the weights pass through the driver")
+
+    monkeypatch.setattr("corvid.operators.graph.F.broadcast", copied)
+    found = page_rank(spark.range(3).toDF("page_id"), spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "src long, dst long"))
+    want = solved_ranks([0, 1, 2], [(0, 1), (1, 0), (2, 0)])
+    assert all(abs(r["rank"] / want[r["page_id"]] - 1) < 1e-6 for r in found.collect())
+
+
 def test_pairs_of_similar_items_get_tasks_by_their_size(spark, monkeypatch):
     monkeypatch.setattr(similar, "TASK_BYTES", 120)
     lists = spark.createDataFrame([(u, b, [0, 1], [1.0, 1.0]) for u in range(40) for b in range(4)],
