@@ -165,19 +165,27 @@ def _hash_normal(id_col: Column, rank: int, seed: int) -> Column:
     return F.array(*vals)
 
 
+def _products(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The inner products of the columns of each group of ``rows``; groups of equal size are multiplied at once."""
+    found, order, ends = np.empty((len(sizes), rows.shape[1], rows.shape[1])), np.argsort(sizes, kind="stable"), np.cumsum(sizes)
+    kinds, first = np.unique(sizes[order], return_index=True)
+    for size, some in zip(kinds, np.split(order, first[1:])):
+        group = rows[(ends[some] - size)[:, None] + np.arange(size)]
+        found[some] = group.transpose(0, 2, 1) @ group
+    return found
+
+
 def _solved_users(places: pa.Array, values: pa.Array, factors: np.ndarray, lam: float) -> Iterator[tuple]:
     """(slice of users, their factors, items and values of their ratings, number of ratings each), some users at a time."""
     sizes = places.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     places, values = places.flatten().to_numpy(), values.flatten().to_numpy()
-    ends, rank, first, by_rank = np.concatenate(([0], np.cumsum(sizes))), factors.shape[1], 0, np.ascontiguousarray(factors.T)
+    ends, rank, first = np.concatenate(([0], np.cumsum(sizes))), factors.shape[1], 0
     while first < len(sizes):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + RATINGS_AT_ONCE, side="right")) - 1)
-        n, cells = last - first, slice(ends[first], ends[last])
-        x, v, user = by_rank[:, places[cells]], values[cells], np.repeat(np.arange(n), sizes[first:last])
-        normal, right = np.empty((n, rank, rank)), np.stack([np.bincount(user, row * v, n) for row in x], axis=1)
-        for i, j in zip(*np.triu_indices(rank)):
-            normal[:, i, j] = normal[:, j, i] = np.bincount(user, x[i] * x[j], n)
-        solved = np.linalg.solve(normal + lam * np.eye(rank), right[:, :, None])[:, :, 0]
+        cells = slice(ends[first], ends[last])
+        v = values[cells]
+        sums = _products(np.concatenate((factors[places[cells]], v[:, None]), axis=1), sizes[first:last])
+        solved = np.linalg.solve(sums[:, :rank, :rank] + lam * np.eye(rank), sums[:, :rank, rank:])[:, :, 0]
         yield slice(first, last), solved, places[cells], v, sizes[first:last]
         first = last
 
