@@ -61,3 +61,21 @@ def test_every_car_is_in_a_cluster_also_without_a_name(spark, odd):
     cars = spark.read.parquet(f"{odd}/points.parquet").where("dataset = 'cars' AND size(features) = 11") \
         .where(F.forall("features", lambda x: x.isNotNull())).count()
     assert sum(len(r["names"]) for r in unsupervised.car_clusters(spark, odd).collect()) == cars
+
+
+def test_components_of_few_links_take_few_tasks(spark):
+    """The links kept between rounds get tasks by their size, not one for every shuffle partition."""
+    before, context = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    context.setJobGroup("few-links", "connected components of a chain")
+    try:
+        pages = spark.range(20).withColumnRenamed("id", "page_id")
+        links = spark.range(19).selectExpr("id AS src", "id + 1 AS dst")
+        assert {r["component"] for r in graph.connected_components(pages, links).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few-links") for s in tracker.getJobInfo(job).stageIds}
+    ran = [tracker.getStageInfo(s) for s in stages]
+    assert 0 < sum(info.numCompletedTasks for info in ran if info) < 500
