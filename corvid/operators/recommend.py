@@ -58,11 +58,13 @@ def split_latest(ratings: DataFrame, items: DataFrame) -> tuple[DataFrame, DataF
     Held out is the latest rating of every user with at least two, of equal times that of
     the larger item_id.
     """
-    observed = checkpointed(_latest_ratings(ratings, items))
+    observed = checkpointed(_latest_ratings(ratings, items), cache=False)
     last = observed.groupBy("user_id").agg(F.max(F.struct("rated_at", "item_id", "rating")).alias("w"), F.count("*").alias("n"))
-    held_out = checkpointed(last.where("n > 1").select("user_id", "w.item_id", "w.rating"))
-    # Joined by user and item, so that one user's many ratings are spread.
-    return observed.drop("rated_at").join(held_out, ["user_id", "item_id"], "left_anti"), held_out
+    held_out = checkpointed(last.where("n > 1").select("user_id", "w.item_id", "w.rating"), cache=False)
+    # Joined by user and item, so that one user's many ratings are spread.  Means and factors
+    # read the training ratings again and again, so the join is made once.
+    train = observed.drop("rated_at").join(held_out, ["user_id", "item_id"], "left_anti")
+    return checkpointed(train, cache=False), held_out
 
 
 def item_means(observed: DataFrame) -> DataFrame:
@@ -250,7 +252,7 @@ def _fit_with_copied_items(cells: DataFrame, rank: int, lam: float, seed: int, s
     catalogue = F.broadcast(spark.createDataFrame(list(zip(ids, range(len(ids)))), "item_id long, place int"))
     # Every task sends sums of all items, so there are no more tasks than run at once.
     lists = checkpointed(cells.join(catalogue, "item_id").groupBy("user_id").agg(F.collect_list(F.struct("place", "v")).alias("r"))
-                         .select("user_id", F.col("r.place").alias("places"), F.col("r.v").alias("values"))) \
+                         .select("user_id", F.col("r.place").alias("places"), F.col("r.v").alias("values")), cache=False) \
         .coalesce(spark.sparkContext.defaultParallelism)
 
     before = float("inf")

@@ -40,3 +40,16 @@ def test_a_sweep_solves_items_in_blocks(spark, monkeypatch):
     want = solved(users, seen.T, values.T)
     assert np.allclose(found, want)
     assert np.isclose(penalty, (users ** 2).sum()) and np.isclose(gain, (want * ((values * seen).T @ users)).sum())
+
+
+def test_split_ratings_take_tasks_by_their_size(spark):
+    """A fit reads its training ratings many times, so a few of them are not spread over all shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        ratings = spark.range(60).selectExpr("id % 10 AS user_id", "id div 10 AS item_id", "1.0 + id % 5 AS rating", "timestamp_seconds(id) AS rated_at")
+        train, held_out = recommend.split_latest(ratings, spark.range(6).toDF("item_id"))
+        assert (train.count(), held_out.count()) == (50, 10)
+        assert train.rdd.getNumPartitions() < 20 and held_out.rdd.getNumPartitions() < 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
